@@ -48,3 +48,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
     """A small table from tuples and column names."""
     return spark.createDataFrame(rows, names)
+
+
+def export_files(df: DataFrame, folder: str, files: int) -> None:
+    """Write a table into ``folder`` as about ``files`` Parquet files, for a file stream to replay."""
+    df.repartition(files).write.mode("errorifexists").parquet(folder)
