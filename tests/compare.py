@@ -39,6 +39,10 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
+    if isinstance(v, list) and v and isinstance(v[0], tuple) and len(v[0]) == 2:
+        return tuple(sorted((str(k), _norm(x)) for k, x in v))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if hasattr(v, "item"):
