@@ -69,10 +69,15 @@ def write_csv_new(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headered CSV with a declared schema (no inference pass over the data)."""
+    """Read headered CSV with a declared schema (no inference pass over the data).
+
+    Only an unquoted empty field reads as null; a quoted ``""`` stays an empty
+    string, mirroring how :func:`write_csv_new` writes them.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("encoding", "UTF-8")
         .option("enforceSchema", False)
         .csv(path)
