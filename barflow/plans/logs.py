@@ -40,8 +40,13 @@ def split_oversized(df: DataFrame, posted_tags=POSTED_TAGS, limit: int = MAX_POS
 
 
 def write_routed(routed: DataFrame, store: str) -> None:
-    """Append routed records to the index store, one folder per index."""
-    sink.append(routed, store, partition_by=["index"])
+    """Append routed records to the index store, one folder per index.
+
+    Range partitioning on (index, time) gives each task a narrow slice of
+    indexes, so the store gets a few files per index instead of one per task
+    and index, and a busy day is still split across tasks by time.
+    """
+    sink.append(routed.repartitionByRange("index", "time"), store, partition_by=["index"])
 
 
 def read_index_store(spark: SparkSession, store: str) -> DataFrame:

@@ -25,8 +25,12 @@ from barflow.streaming import logs as SL
 from barflow.streaming.runner import run_with_restarts, stop_after_commits
 from barflow.streaming.tables import latest_rows, read_batches
 
-BAR_TRIGGER = {"processingTime": "10 seconds"}
-LOG_TRIGGER = {"processingTime": "5 seconds"}
+# A replay of recorded input is a bounded run: it processes what is there in
+# micro-batches and stops.  Continuous deployments start the same queries with
+# their processing-time triggers (10 seconds for bars, 5 seconds for logs).
+REPLAY = {"availableNow": True}
+BAR_TRIGGER = REPLAY
+LOG_TRIGGER = REPLAY
 
 
 def replay_topic(spark: SparkSession, tables_dir: str, segments: int = 4) -> str:

@@ -22,7 +22,7 @@ def start_routing(stream: DataFrame, store: str, checkpoint: str, echo_console:
     def load(batch: DataFrame, batch_id: int) -> None:
         routed = O.route(batch)
         sinks = [
-            lambda df: write_batch(df, store, batch_id, partition_by=["index"]),
+            lambda df: write_batch(df.repartitionByRange("index", "time"), store, batch_id, partition_by=["index"]),
             lambda df: write_batch(O.job_rejects(batch), f"{store}_errors", batch_id),
         ]
         if echo_console:

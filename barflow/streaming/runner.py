@@ -26,6 +26,7 @@ def run_with_restarts(start: Callable[[], StreamingQuery], attempts: int = 3, de
         try:
             if bounded:
                 query.processAllAvailable()
+                query.awaitTermination(1)
                 query.stop()
             else:
                 query.awaitTermination()
