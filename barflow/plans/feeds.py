@@ -119,26 +119,21 @@ def page_through(spark: SparkSession, endpoint: DataFrame, landing: str, max_rou
     (run_date, symbol) at once, lands the raw answers, and parses the landed
     copy to find the next offset: ``offset + count`` while ``offset + count <
     total`` and ``count > 0``.  A missing page ends that symbol's paging.
-    Every round is written out, so the plan never grows with the round count.
-    Returns the landed pages with their ``round`` and parsed pagination.
+    Each round reads only the previous round's landed pages, so the plan never
+    grows with the number of rounds.  Returns the landed pages with their
+    ``round`` and parsed pagination.
     """
     keys = ["run_date", "symbol", "page_offset"]
     requests = endpoint.where(F.col("page_offset") == 0).select(*keys)
     for round_no in range(max_rounds):
         answers_path = f"{landing}/round={round_no}"
         endpoint.join(requests, keys).write.mode("errorifexists").parquet(answers_path)
-        landed = spark.read.parquet(answers_path)
-        parsed = with_payload(landed, "body", ["symbol"])
-        following = parsed.select(
+        parsed = with_payload(spark.read.parquet(answers_path), "body", ["symbol"])
+        requests = parsed.select(
             "run_date",
             "symbol",
             (F.col("page_offset") + F.col("pagination.count")).alias("page_offset"),
-        ).where(
-            (F.col("page_offset") < F.col("pagination.total")) & (F.col("pagination.count") > 0)
-        )
-        requests_path = f"{landing}_requests/round={round_no + 1}"
-        following.write.mode("errorifexists").parquet(requests_path)
-        requests = spark.read.parquet(requests_path)
+        ).where((F.col("page_offset") < F.col("pagination.total")) & (F.col("pagination.count") > 0))
         if requests.isEmpty():
             break
     return with_payload(spark.read.parquet(landing), "body", ["symbol"])
@@ -150,8 +145,9 @@ def paged_history_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     Per (run_date, symbol): pages received, quotes in them, the first page's
     total, and whether the last page reached that total.
     """
-    endpoint = recorded_endpoint(responses(spark, tables_dir))
-    pages = page_through(spark, endpoint, fresh_dir(spark, "history_pages"))
+    served = fresh_dir(spark, "recorded_endpoint")
+    recorded_endpoint(responses(spark, tables_dir)).write.parquet(served)
+    pages = page_through(spark, spark.read.parquet(served), fresh_dir(spark, "history_pages"))
     reach = F.col("page_offset") + F.col("pagination.count")
     per_page = pages.select(
         "run_date",

@@ -12,7 +12,7 @@ from barflow.operators import bars as B
 from barflow.operators.envelopes import with_payload, explode_quotes, bar_columns, BAR_QUOTE_FIELDS
 from barflow.operators.nested import flatten
 from barflow.schemas import API_RESPONSES, BAR, BAR_COLUMNS, ENVELOPE
-from barflow.session import fresh_dir, read_table
+from barflow.session import fresh_dir, read_table, spread
 from barflow.sinks import tables as sink
 from barflow.sources.files import read_optional_parquet
 
@@ -21,7 +21,7 @@ _LOAD_ORDER = ["run_date", "response_id", "position"]
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recorded responses; an absent input folder reads as no responses."""
-    return read_optional_parquet(spark, f"{tables_dir.rstrip('/')}/api_responses.parquet", API_RESPONSES)
+    return spread(read_optional_parquet(spark, f"{tables_dir.rstrip('/')}/api_responses.parquet", API_RESPONSES))
 
 
 def appended_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores.
+
+    Parsing JSON text is CPU work per row; a table stored as one or two row
+    groups would otherwise be parsed by one or two tasks.  A table that already
+    has enough splits is returned untouched, so large inputs never pay a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def storage_root(spark: SparkSession) -> str:
