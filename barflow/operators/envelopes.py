@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from barflow.functions import metrics
 from barflow.functions.json import object_map
+from barflow.operators.parse import with_computed
 from barflow.schemas import BAR_COLUMNS, PAGINATION, QUOTE, QUOTE_FIELDS, QUOTE_TEXT_FIELDS
 
 # The quote fields a bar needs; parsing only these keeps the JSON reader lean.
@@ -41,24 +42,21 @@ def with_payload(df: DataFrame, text: str | Column, fields: Iterable[str] | None
     (typed struct, null when absent or unreadable).
     """
     text_col = F.col(text) if isinstance(text, str) else text
-    top = object_map(text_col)
+    parsed = with_computed(df, {"_payload": object_map(text_col)})
+    top = F.col("_payload")
     data_text = top.getItem("data")
     has_data = F.coalesce(data_text.startswith("["), F.lit(False))
     quotes = F.when(has_data, F.from_json(data_text, T.ArrayType(quote_schema(fields), True)))
     pag_text = top.getItem("pagination")
     pagination = F.when(pag_text.startswith("{"), F.from_json(pag_text, PAGINATION))
-    return (
-        df.withColumn("_payload", top)
-        .withColumns(
-            {
-                "readable": F.col("_payload").isNotNull(),
-                "has_data": has_data,
-                "quotes": quotes,
-                "pagination": pagination,
-            }
-        )
-        .drop("_payload")
-    )
+    return parsed.withColumns(
+        {
+            "readable": top.isNotNull(),
+            "has_data": has_data,
+            "quotes": quotes,
+            "pagination": pagination,
+        }
+    ).drop("_payload")
 
 
 def explode_quotes(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -110,7 +108,7 @@ def bars_from_payloads(df: DataFrame, text: str, keep: list[str] | None = None)
     ``keep`` names input columns carried next to the bar (for ordering or lineage).
     """
     keep = keep or []
-    parsed = with_payload(df.select(*keep, text), text, BAR_QUOTE_FIELDS).where("has_data")
+    parsed = with_payload(df.select(*keep, text), text, BAR_QUOTE_FIELDS)
     exploded = explode_quotes(parsed, keep)
     return exploded.select(*keep, "position", *bar_columns())
 

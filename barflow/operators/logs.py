@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions import logs as L
 from barflow.functions.json import object_map
 from barflow.functions.time import utc_hour
+from barflow.operators.parse import with_computed
 
 TASK_KEYS = ["dag_id", "task_id", "execution_date", "try_number"]
 
@@ -17,6 +18,13 @@ def parsed_log(record: Column) -> Column:
     return object_map(record.getItem("log"))
 
 
+def with_log_json(df: DataFrame) -> DataFrame:
+    """Add ``_log``: the record's ``log`` parsed once as a JSON object map (or null)."""
+    if "_log" in df.columns:
+        return df
+    return with_computed(df, {"_log": parsed_log(F.col("record"))})
+
+
 def merge_into_record(record: Column, parsed: Column) -> Column:
     """The record with the parsed keys added; a parsed key replaces a record key."""
     keep = F.map_filter(record, lambda k, v: ~F.array_contains(F.map_keys(parsed), k))
@@ -25,8 +33,8 @@ def merge_into_record(record: Column, parsed: Column) -> Column:
 
 def merge_log_json(df: DataFrame) -> DataFrame:
     """Every record with its ``log`` JSON merged in, and whether that parse succeeded."""
-    p = parsed_log(F.col("record"))
-    return df.select(
+    p = F.col("_log")
+    return with_log_json(df).select(
         "tag", "time", p.isNotNull().alias("parsed"), merge_into_record(F.col("record"), p).alias("record")
     )
 
@@ -47,7 +55,8 @@ def route(df: DataFrame) -> DataFrame:
     every other tag gets ``@log_name`` set to the tag (``parsed`` null).
     """
     job = L.is_job_tag(F.col("tag"))
-    p = parsed_log(F.col("record"))
+    p = F.col("_log")
+    df = with_computed(df, {"_log": F.when(job, parsed_log(F.col("record")))})
     named = F.map_concat(
         F.map_filter("record", lambda k, v: k != F.lit("@log_name")),
         F.create_map(F.lit("@log_name"), F.col("tag")),
@@ -64,9 +73,9 @@ def route(df: DataFrame) -> DataFrame:
 def job_rejects(df: DataFrame) -> DataFrame:
     """Job-route records whose log is missing or is not a JSON object, unchanged."""
     log = F.col("record").getItem("log")
-    reason = F.when(log.isNull(), F.lit("no_log")).when(parsed_log(F.col("record")).isNull(), F.lit("not_json"))
+    reason = F.when(log.isNull(), F.lit("no_log")).when(F.col("_log").isNull(), F.lit("not_json"))
     return (
-        df.where(L.is_job_tag(F.col("tag")))
+        with_log_json(df.where(L.is_job_tag(F.col("tag"))))
         .select("tag", "time", reason.alias("reason"), "record")
         .where(F.col("reason").isNotNull())
     )
@@ -74,8 +83,9 @@ def job_rejects(df: DataFrame) -> DataFrame:
 
 def with_health_fields(df: DataFrame) -> DataFrame:
     """Add the UTC ``hour`` and ``is_error`` (parsed levelname ERROR/CRITICAL, trimmed)."""
-    lvl = parsed_log(F.col("record")).getItem("levelname")
-    return df.withColumns({"hour": utc_hour(F.col("time")), "is_error": L.is_error_level(lvl, trim=True)})
+    lvl = F.col("_log").getItem("levelname")
+    out = with_log_json(df).withColumns({"hour": utc_hour(F.col("time")), "is_error": L.is_error_level(lvl, trim=True)})
+    return out.drop("_log")
 
 
 def health(df: DataFrame) -> DataFrame:
@@ -94,9 +104,9 @@ def task_lines(df: DataFrame, need_offset: bool = True) -> DataFrame:
     Adds the attempt's parts as written, ``log_id``, ``offset`` (BIGINT),
     ``levelname`` and ``message``.
     """
-    p = parsed_log(F.col("record"))
+    p = F.col("_log")
     fields = {k: p.getItem(k) for k in TASK_KEYS + ["offset", "levelname", "message"]}
-    out = df.select("tag", "time", *[v.alias(k) for k, v in fields.items()])
+    out = with_log_json(df).select("tag", "time", *[v.alias(k) for k, v in fields.items()])
     present = F.lit(True)
     for k in TASK_KEYS + (["offset"] if need_offset else []):
         present = present & F.col(k).isNotNull()
@@ -109,9 +119,11 @@ def task_lines(df: DataFrame, need_offset: bool = True) -> DataFrame:
     )
 
 
-def log_message(record: Column) -> tuple[Column, Column]:
-    """(message, log_id): the parsed message, else the log text; the attempt id if named."""
-    p = parsed_log(record)
+def log_message(record: Column, p: Column) -> tuple[Column, Column]:
+    """(message, log_id): the parsed message, else the log text; the attempt id if named.
+
+    ``p`` is the record's parsed log (see :func:`with_log_json`).
+    """
     log = record.getItem("log")
     holds = F.coalesce(F.map_contains_key(p, "message"), F.lit(False))
     message = F.when(holds, p.getItem("message")).otherwise(log)

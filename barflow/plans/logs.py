@@ -132,8 +132,8 @@ def failure_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5, tab
 
 def log_text_search(spark: SparkSession, tables_dir: str, term: str = "traceback") -> DataFrame:
     """Records whose message contains ``term``, both lower-cased, across all tags."""
-    message, log_id = O.log_message(F.col("record"))
-    found = records(spark, tables_dir).select("tag", "time", log_id.alias("log_id"), message.alias("message"))
+    message, log_id = O.log_message(F.col("record"), F.col("_log"))
+    found = O.with_log_json(records(spark, tables_dir)).select("tag", "time", log_id.alias("log_id"), message.alias("message"))
     return found.where(F.contains(F.lower("message"), F.lower(F.lit(term))))
 
 
