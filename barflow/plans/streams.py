@@ -25,12 +25,15 @@ from barflow.streaming import logs as SL
 from barflow.streaming.runner import run_with_restarts, stop_after_commits
 from barflow.streaming.tables import latest_rows, read_batches
 
-# A replay of recorded input is a bounded run: it processes what is there in
-# micro-batches and stops.  Continuous deployments start the same queries with
-# their processing-time triggers (10 seconds for bars, 5 seconds for logs).
-REPLAY = {"availableNow": True}
-BAR_TRIGGER = REPLAY
-LOG_TRIGGER = REPLAY
+BAR_TRIGGER = {"processingTime": "10 seconds"}
+LOG_TRIGGER = {"processingTime": "5 seconds"}
+# Draining what a stopped query left behind, as fast as micro-batches allow.
+DRAIN = {"availableNow": True}
+
+
+def _rows(spark: SparkSession, folder: str) -> int:
+    """Rows in a replay folder (Parquet footers only), the input a bounded run must consume."""
+    return spark.read.parquet(folder).count()
 
 
 def replay_topic(spark: SparkSession, tables_dir: str, segments: int = 4) -> str:
@@ -62,7 +65,8 @@ def stream_bar_load(spark: SparkSession, tables_dir: str, attempts: int = 3, del
     source = replay_topic(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "stream_bars"), fresh_dir(spark, "checkpoints")
     stream = read_message_stream(spark, source, MESSAGE)
-    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, BAR_TRIGGER), attempts, delay_s)
+    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, BAR_TRIGGER), attempts, delay_s,
+                      expected_rows=_rows(spark, source))
     return _bars_table(spark, table)
 
 
@@ -77,7 +81,7 @@ def stream_resume_after_stop(spark: SparkSession, tables_dir: str, attempts: int
     stream = read_message_stream(spark, source, MESSAGE, max_files_per_trigger=1)
     first = SB.start_bar_load(stream, table, ckpt, BAR_TRIGGER)
     stop_after_commits(first, batches=1)
-    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, {"availableNow": True}), attempts, delay_s)
+    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, DRAIN), attempts, delay_s)
     return _bars_table(spark, table)
 
 
@@ -92,7 +96,8 @@ def stream_latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_message_stream(spark, source, MESSAGE)
     cols = ["Symbol", "Date", *SB.ORDER, "Open", "Close", "Low", "High", "Volume"]
     run_with_restarts(
-        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol"], ["Date", *SB.ORDER], cols, BAR_TRIGGER)
+        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol"], ["Date", *SB.ORDER], cols, BAR_TRIGGER),
+        expected_rows=_rows(spark, source),
     )
     changes = read_batches(spark, table)
     latest = latest_rows(changes, ["Symbol"], ["Date", *SB.ORDER])
@@ -107,7 +112,8 @@ def stream_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = read_message_stream(spark, source, MESSAGE)
     cols = [*BAR_COLUMNS, *SB.ORDER]
     run_with_restarts(
-        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol", "Date"], SB.ORDER, cols, BAR_TRIGGER)
+        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol", "Date"], SB.ORDER, cols, BAR_TRIGGER),
+        expected_rows=_rows(spark, source),
     )
     return latest_rows(read_batches(spark, table), ["Symbol", "Date"], SB.ORDER).select(*BAR_COLUMNS)
 
@@ -134,7 +140,8 @@ def log_routing_stream(spark: SparkSession, tables_dir: str, echo_console: bool
     source = replay_records(spark, tables_dir)
     store, ckpt = fresh_dir(spark, "log_indexes"), fresh_dir(spark, "checkpoints")
     stream = spark.readStream.schema(LOG_RECORD).parquet(source)
-    run_with_restarts(lambda: SL.start_routing(stream, store, ckpt, echo_console, LOG_TRIGGER))
+    run_with_restarts(lambda: SL.start_routing(stream, store, ckpt, echo_console, LOG_TRIGGER),
+                      expected_rows=_rows(spark, source))
     return spark.read.schema(ROUTED).parquet(store).select("tag", "time", "index", "parsed", "record")
 
 
@@ -143,7 +150,7 @@ def log_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = replay_records(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "log_health"), fresh_dir(spark, "checkpoints")
     stream = spark.readStream.schema(LOG_RECORD).parquet(source)
-    run_with_restarts(lambda: SL.start_health(stream, table, ckpt, LOG_TRIGGER))
+    run_with_restarts(lambda: SL.start_health(stream, table, ckpt, LOG_TRIGGER), expected_rows=_rows(spark, source))
     current = latest_rows(read_batches(spark, table), ["tag", "hour"], ["batch_id"])
     return current.select("tag", "hour", "records", "errors", "error_rate")
 
@@ -153,7 +160,8 @@ def failure_alerts_stream(spark: SparkSession, tables_dir: str, threshold: int =
     source = replay_records(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "log_alerts"), fresh_dir(spark, "checkpoints")
     stream = spark.readStream.schema(LOG_RECORD).parquet(source)
-    run_with_restarts(lambda: SL.start_alerts(stream, table, ckpt, threshold, LOG_TRIGGER))
+    run_with_restarts(lambda: SL.start_alerts(stream, table, ckpt, threshold, LOG_TRIGGER),
+                      expected_rows=_rows(spark, source))
     alerts = read_batches(spark, table)
     if alerts is None:
         return spark.createDataFrame([], "tag string, hour timestamp, raised_at timestamp")
