@@ -59,12 +59,12 @@ def log_json_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.merge_log_json(records(spark, tables_dir))
 
 
-def log_routing(spark: SparkSession, tables_dir: str, store: str | None = None, echo_console: bool = False) -> DataFrame:
+def log_routing(spark: SparkSession, tables_dir: str, store: str | None = None, echo_console: bool = True) -> DataFrame:
     """Route every record to its daily index and store it there.
 
     Job-route records whose log cannot be parsed are also copied to an error
     table, and posted bodies over 32 MB to a reject table.  With
-    ``echo_console`` every routed record is also printed by the executors.
+    ``echo_console`` (the default) every routed record is also printed by the executors.
     Returns the index store as written.
     """
     target = store or fresh_dir(spark, "log_indexes")

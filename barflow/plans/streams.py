@@ -135,7 +135,7 @@ def bar_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
                        "batch_close", "stream_close", same.alias("same_close"))
 
 
-def log_routing_stream(spark: SparkSession, tables_dir: str, echo_console: bool = False) -> DataFrame:
+def log_routing_stream(spark: SparkSession, tables_dir: str, echo_console: bool = True) -> DataFrame:
     """Route the collector's records continuously (5 second trigger) into the daily indexes."""
     source = replay_records(spark, tables_dir)
     store, ckpt = fresh_dir(spark, "log_indexes"), fresh_dir(spark, "checkpoints")

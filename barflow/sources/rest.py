@@ -14,14 +14,20 @@ recorded pages under ``file://`` can stand in for the live service.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 from datetime import datetime, timezone
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Executors run this module's code; ship it with the task instead of requiring
+# the package to be installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SCHEMA = (
     "symbol string, page_offset bigint, page_limit int, status int, body string, requested_at timestamp"
 )
