@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barflow.operators import bars as B
 from barflow.operators.envelopes import with_payload, explode_quotes, bar_columns, BAR_QUOTE_FIELDS
 from barflow.operators.nested import flatten
-from barflow.schemas import API_RESPONSES, BAR, BAR_COLUMNS, ENVELOPE
+from barflow.schemas import API_RESPONSES, BAR, BAR_COLUMNS
 from barflow.session import fresh_dir, read_table, spread
 from barflow.sinks import tables as sink
 from barflow.sources.files import read_optional_parquet
@@ -235,13 +235,11 @@ def bar_archive_load(spark: SparkSession, tables_dir: str, database: str | None
 
 
 def flatten_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readable accepted response envelopes with every struct and array flattened away."""
-    from barflow.functions.json import is_object
-
-    env = (
-        B.accepted(responses(spark, tables_dir))
-        .where(is_object(F.col("body")))
-        .select("response_id", F.from_json("body", ENVELOPE).alias("e"))
-        .select("response_id", "e.data", "e.pagination")
-    )
+    """Readable accepted response envelopes with every struct and array flattened away.
+
+    The envelope is typed by the declared schema (quote fields in alphabetical
+    order, numbers as doubles); ``data`` that is not an array counts as absent.
+    """
+    parsed = with_payload(B.accepted(responses(spark, tables_dir)).select("response_id", "body"), "body")
+    env = parsed.where("readable").select("response_id", F.col("quotes").alias("data"), "pagination")
     return flatten(env)
