@@ -186,3 +186,31 @@ def preview(bars: DataFrame, n: int = 20) -> DataFrame:
 def latest_per_symbol(bars: DataFrame, order: list[str]) -> DataFrame:
     """Each symbol's bar with the greatest Date, ties broken by ``order``."""
     return pick_per_key(keyed(bars), ["Symbol"], ["Date", *order], latest=True)
+
+
+def weekday_gaps(bars: DataFrame) -> DataFrame:
+    """Weekdays between each symbol's first and last bar that hold no bar.
+
+    The expected days come from each symbol's own date range (one row per
+    symbol before the explode), so the work grows with the history length;
+    exchange holidays are not known here and show up as gaps.
+    """
+    spans = keyed(bars).groupBy("Symbol").agg(F.min("Date").alias("_lo"), F.max("Date").alias("_hi"))
+    days = spans.select("Symbol", F.explode(F.sequence("_lo", "_hi")).alias("Date")).where(
+        ~F.dayofweek("Date").isin(1, 7)
+    )
+    present = keyed(bars).select("Symbol", "Date").distinct()
+    return days.join(present, ["Symbol", "Date"], "left_anti").select("Symbol", F.col("Date").alias("missing_date"))
+
+
+def monthly(bars: DataFrame) -> DataFrame:
+    """Monthly bars per symbol: first open, last close, extreme prices, total volume."""
+    b = keyed(bars).withColumn("month", F.trunc("Date", "month"))
+    return b.groupBy("Symbol", "month").agg(
+        F.min_by("Open", "Date").alias("Open"),
+        F.max_by("Close", "Date").alias("Close"),
+        F.min("Low").alias("Low"),
+        F.max("High").alias("High"),
+        F.sum("Volume").alias("Volume"),
+        F.count(F.lit(1)).alias("trading_days"),
+    )

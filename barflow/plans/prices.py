@@ -243,3 +243,13 @@ def flatten_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = with_payload(B.accepted(responses(spark, tables_dir)).select("response_id", "body"), "body")
     env = parsed.where("readable").select("response_id", F.col("quotes").alias("data"), "pagination")
     return flatten(env)
+
+
+def bar_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays inside each symbol's stored history that have no bar, for backfill planning."""
+    return B.weekday_gaps(incremental_bars(spark, tables_dir))
+
+
+def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly open, close, low, high, volume and trading days per symbol."""
+    return B.monthly(incremental_bars(spark, tables_dir))
