@@ -51,16 +51,27 @@ def batch_bar_load(spark: SparkSession, tables_dir: str, table_path: str | None
 
     Non-200, unreadable and data-less responses go to ``<table>_rejects`` with
     the reason and the raw body.  Bars are appended, ordered by Symbol then
-    Date.  Returns the bar table as stored.
+    Date.  Each body is parsed once: the parse yields one row per quote, or
+    one reject row per refused response, and only those compact rows are kept
+    for the two writes (the raw body travels only with rejects).  Returns the
+    bar table as stored.
     """
     table = table_path or fresh_dir(spark, "bars")
     parsed = classify_responses(responses(spark, tables_dir))
-    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "response_id", "run_date", "symbol", "status", "reject_reason", "body"
+    rejected = F.col("reject_reason").isNotNull()
+    rows = parsed.select(
+        "response_id",
+        "run_date",
+        "symbol",
+        "status",
+        "reject_reason",
+        F.when(rejected, F.col("body")).alias("body"),
+        F.posexplode_outer(F.when(~rejected, F.col("quotes"))).alias("position", "quote"),
     )
-    bars = explode_quotes(parsed.where(F.col("reject_reason").isNull()), []).select(*bar_columns())
+    rejects = rows.where(rejected).select("response_id", "run_date", "symbol", "status", "reject_reason", "body")
+    bars = rows.where(~rejected & F.col("position").isNotNull()).select(*bar_columns())
     sink.fan_out(
-        parsed,
+        rows,
         [
             lambda _: sink.append(rejects, f"{table}_rejects"),
             lambda _: sink.write_sorted(bars, table, mode="append"),

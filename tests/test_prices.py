@@ -104,11 +104,12 @@ def test_batch_load_writes_rejects_with_reasons(spark, scratch):
         (3, None, None, "A", 0, 100, 200, '{"data":[{"symbol"'),
         (4, None, None, "A", 0, 100, 200, '{"symbol":"A"}'),
         (5, None, None, "A", 0, 100, 200, '{"data":[]}'),
+        (6, None, None, "A", 0, 100, 200, '{"data":[null]}'),
     ]
     folder = f"{scratch}/tables"
     spark.createDataFrame(rows, API_RESPONSES).write.parquet(f"{folder}/api_responses.parquet")
     table = f"{scratch}/bars"
-    assert prices.batch_bar_load(spark, folder, table_path=table).count() == 1
+    assert prices.batch_bar_load(spark, folder, table_path=table).count() == 2
     reasons = {r.response_id: r.reject_reason for r in spark.read.parquet(f"{table}_rejects").collect()}
     assert reasons == {2: "http_status", 3: "malformed", 4: "missing_data"}
 
