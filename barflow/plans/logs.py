@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from barflow.functions import logs as L
 from barflow.functions.time import utc_date
 from barflow.operators import logs as O
-from barflow.schemas import LOG_RECORD
 from barflow.session import fresh_dir, read_table
 from barflow.sinks import tables as sink
 from barflow.sinks.console import echo

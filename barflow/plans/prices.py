@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import bars as B
-from barflow.operators.envelopes import with_payload, explode_quotes, bar_columns, BAR_QUOTE_FIELDS
+from barflow.operators.envelopes import BAR_QUOTE_FIELDS, bar_columns, with_payload
 from barflow.operators.nested import flatten
 from barflow.schemas import API_RESPONSES, BAR, BAR_COLUMNS
 from barflow.session import fresh_dir, read_table, spread
@@ -114,8 +114,13 @@ def latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_responses(df: DataFrame, folder: str) -> None:
-    """Land raw responses as Parquet partitioned by run date, before any parsing."""
-    sink.append(df, folder, partition_by=["run_date"])
+    """Land raw responses as Parquet partitioned by run date, before any parsing.
+
+    Range partitioning on (run_date, response_id) gives each task a narrow
+    slice of run dates, so each date folder gets few files, and a busy run
+    still spreads over several tasks.
+    """
+    sink.append(df.repartitionByRange("run_date", "response_id"), folder, partition_by=["run_date"])
 
 
 def load_day(spark: SparkSession, table_path: str, day_responses: DataFrame) -> int:
