@@ -38,3 +38,21 @@ def read_batches(spark: SparkSession, path: str, below: int | None = None) -> Da
 def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The current table of a change log: per key, the row greatest in ``order``."""
     return pick_per_key(changes, list(keys), list(order), latest=True)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], target: str,
+            upto_batch: int | None = None) -> DataFrame:
+    """Rewrite a change log as its current table (one row per key) in a new folder.
+
+    Only batches up to ``upto_batch`` are folded in, so a stream still writing
+    later batches is not raced; readers switch to the compacted folder plus the
+    later batches.  Returns the compacted table as written.
+    """
+    changes = read_batches(spark, path)
+    if changes is None:
+        raise FileNotFoundError(path)
+    if upto_batch is not None:
+        changes = changes.where(F.col("batch_id") <= upto_batch)
+    current = latest_rows(changes, keys, order)
+    current.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

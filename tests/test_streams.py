@@ -71,3 +71,14 @@ def test_restarts_three_times_then_raises():
     with pytest.raises(StreamingQueryException):
         run_with_restarts(start, attempts=3, delay_s=10, sleep=sleeps.append)
     assert len(starts) == 3 and sleeps == [10, 10]
+
+
+def test_compacting_a_change_log_keeps_the_current_rows(spark, scratch):
+    from barflow.streaming.tables import compact, write_batch
+
+    rows = [("A", 1, 10.0), ("B", 1, 5.0)]
+    write_batch(spark.createDataFrame(rows, "k string, v int, x double"), f"{scratch}/log", 0)
+    write_batch(spark.createDataFrame([("A", 2, 11.0)], "k string, v int, x double"), f"{scratch}/log", 1)
+    write_batch(spark.createDataFrame([("A", 3, 12.0)], "k string, v int, x double"), f"{scratch}/log", 2)
+    out = compact(spark, f"{scratch}/log", ["k"], ["batch_id"], f"{scratch}/compact", upto_batch=1)
+    assert sorted((r.k, r.v) for r in out.collect()) == [("A", 2), ("B", 1)]
