@@ -81,6 +81,17 @@ def job_rejects(df: DataFrame) -> DataFrame:
     )
 
 
+def rejects_of_routed(routed: DataFrame) -> DataFrame:
+    """The job-route error output taken from routed records: those that failed to parse.
+
+    A record that failed to parse is stored unchanged, so the error row carries
+    the original record.
+    """
+    log = F.col("record").getItem("log")
+    reason = F.when(log.isNull(), F.lit("no_log")).otherwise(F.lit("not_json"))
+    return routed.where(F.col("parsed") == F.lit(False)).select("tag", "time", reason.alias("reason"), "record")
+
+
 def with_health_fields(df: DataFrame) -> DataFrame:
     """Add the UTC ``hour`` and ``is_error`` (parsed levelname ERROR/CRITICAL, trimmed)."""
     lvl = F.col("_log").getItem("levelname")

@@ -62,22 +62,21 @@ def log_routing(spark: SparkSession, tables_dir: str, store: str | None = None,
     """Route every record to its daily index and store it there.
 
     Job-route records whose log cannot be parsed are also copied to an error
-    table, and posted bodies over 32 MB to a reject table.  With
-    ``echo_console`` (the default) every routed record is also printed by the executors.
-    Returns the index store as written.
+    table, and posted bodies over 32 MB go to a reject table instead of an
+    index.  With ``echo_console`` (the default) every routed record is also
+    printed by the executors.  The error table and the console copy are read
+    from the written store, so no cache of the records is needed.  Returns the
+    index store as written.
     """
     target = store or fresh_dir(spark, "log_indexes")
     accepted, oversized = split_oversized(records(spark, tables_dir))
-    routed = O.route(accepted)
-    sinks = [
-        lambda df: write_routed(df, target),
-        lambda df: sink.append(O.job_rejects(accepted), f"{target}_errors"),
-        lambda df: sink.append(oversized, f"{target}_oversized"),
-    ]
+    write_routed(O.route(accepted), target)
+    stored = read_index_store(spark, target)
+    sink.append(O.rejects_of_routed(stored), f"{target}_errors")
+    sink.append(oversized, f"{target}_oversized")
     if echo_console:
-        sinks.append(echo)
-    sink.fan_out(routed, sinks)
-    return read_index_store(spark, target)
+        echo(stored)
+    return stored
 
 
 def log_rejects(spark: SparkSession, tables_dir: str, errors_path: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def start_routing(stream: DataFrame, store: str, checkpoint: str, echo_console:
         routed = O.route(batch)
         sinks = [
             lambda df: write_batch(df.repartitionByRange("index", "time"), store, batch_id, partition_by=["index"]),
-            lambda df: write_batch(O.job_rejects(batch), f"{store}_errors", batch_id),
+            lambda df: write_batch(O.rejects_of_routed(df), f"{store}_errors", batch_id),
         ]
         if echo_console:
             sinks.append(echo)

@@ -77,3 +77,11 @@ def test_text_search_ignores_case_across_scripts(spark, tables):
     for term in ["traceback", "処理"]:
         rows = plans.log_text_search(spark, tables, term).collect()
         assert all(term.lower() in r.message.lower() for r in rows)
+
+
+def test_routing_error_table_equals_the_job_rejects(spark, tables, scratch):
+    store = f"{scratch}/store"
+    plans.log_routing(spark, tables, store=store, echo_console=False)
+    errors = spark.read.parquet(f"{store}_errors")
+    want = plans.log_rejects(spark, tables, errors_path=f"{scratch}/errors")
+    assert sorted(map(tuple, errors.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
