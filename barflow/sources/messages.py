@@ -85,22 +85,17 @@ def read_broker_stream(spark: SparkSession, servers: str, topic: str, starting:
 def land_topic_segments(messages: DataFrame, folder: str, segments_per_partition: int = 4) -> None:
     """Export recorded messages as segment files, in offset order per partition.
 
-    Each broker partition's offset range is cut into ``segments_per_partition``
-    equal spans, one file each, so a file stream replays the topic in several
-    micro-batches as the broker would.  Spans come from each partition's
-    min/max offset, so no task ever orders a whole partition.
+    The messages are range-partitioned on (topic, partition, offset) into
+    ``segments_per_partition`` files per broker partition, each covering a run
+    of consecutive offsets, so a file stream replays the topic in several
+    micro-batches as the broker would.  Range boundaries come from a sample,
+    so no task ever orders a whole broker partition.
     """
-    bounds = messages.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), (F.max("offset") - F.min("offset") + 1).alias("_span")
-    )
-    k = segments_per_partition
-    segment = F.floor((F.col("offset") - F.col("_lo")) * F.lit(k) / F.col("_span")).cast("int")
+    partitions = messages.select("topic", "partition").distinct().count()
+    files = max(1, partitions * segments_per_partition)
     (
-        messages.join(F.broadcast(bounds), ["topic", "partition"])
-        .withColumn("_segment", segment)
-        .repartition("topic", "partition", "_segment")
+        messages.repartitionByRange(files, "topic", "partition", "offset")
         .sortWithinPartitions("topic", "partition", "offset")
-        .drop("_lo", "_span", "_segment")
         .write.mode("errorifexists")
         .parquet(folder)
     )

@@ -82,3 +82,30 @@ def test_compacting_a_change_log_keeps_the_current_rows(spark, scratch):
     write_batch(spark.createDataFrame([("A", 3, 12.0)], "k string, v int, x double"), f"{scratch}/log", 2)
     out = compact(spark, f"{scratch}/log", ["k"], ["batch_id"], f"{scratch}/compact", upto_batch=1)
     assert sorted((r.k, r.v) for r in out.collect()) == [("A", 2), ("B", 1)]
+
+
+def test_a_replayed_micro_batch_replaces_its_own_output(spark, scratch):
+    from barflow.streaming.tables import read_batches, write_batch
+
+    first = spark.createDataFrame([("A", 1), ("B", 2)], "k string, v int")
+    write_batch(first, f"{scratch}/t", 0)
+    write_batch(spark.createDataFrame([("C", 3)], "k string, v int"), f"{scratch}/t", 1)
+    write_batch(first, f"{scratch}/t", 0)
+    rows = sorted((r.k, r.v, r.batch_id) for r in read_batches(spark, f"{scratch}/t").collect())
+    assert rows == [("A", 1, 0), ("B", 2, 0), ("C", 3, 1)]
+
+
+def test_stop_happens_before_the_end_of_the_topic(spark, tables):
+    from barflow.schemas import MESSAGE
+    from barflow.session import fresh_dir
+    from barflow.sources.messages import read_message_stream
+    from barflow.streaming import bars as SB
+    from barflow.streaming.runner import stop_after_commits
+    from barflow.streaming.tables import read_batches
+
+    source = streams.replay_topic(spark, tables, segments=4)
+    table, ckpt = fresh_dir(spark, "t_bars"), fresh_dir(spark, "t_ckpt")
+    stream = read_message_stream(spark, source, MESSAGE, max_files_per_trigger=1)
+    stop_after_commits(SB.start_bar_load(stream, table, ckpt, streams.BAR_TRIGGER), batches=1)
+    partial = read_batches(spark, table).count()
+    assert 0 < partial < _batch_bars(spark, tables).count()
