@@ -76,7 +76,31 @@ def upsert(registry: DataFrame, patches: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def change_log(registry: DataFrame, patches: DataFrame) -> DataFrame:
+def previous_values(values: DataFrame, bucket_size: int = 1_000_000) -> DataFrame:
+    """Add each supplied value's predecessor: the value of the same (conn_id, field)
+    from the latest earlier patch, with ``_prev_patch`` null when there is none.
+
+    Rows are ordered within buckets of ``bucket_size`` consecutive patch ids, so
+    no window holds more than a bucket's worth of one connection's edits; the
+    first row of a bucket takes its predecessor from the last row of the
+    nearest earlier bucket, found on the one-row-per-bucket summary.
+    """
+    keys = ["conn_id", "field"]
+    b = values.withColumn("_bucket", F.floor(F.col("patch_id") / F.lit(bucket_size)))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("patch_id")
+    b = b.withColumns({"_lag_patch": F.lag("patch_id").over(inside), "_lag_value": F.lag("value").over(inside)})
+    last = b.groupBy(*keys, "_bucket").agg(F.max(F.struct("patch_id", "value")).alias("_last"))
+    carry = last.select(*keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
+    joined = b.join(carry, [*keys, "_bucket"])
+    in_bucket = F.col("_lag_patch").isNotNull()
+    return joined.select(
+        *[c for c in values.columns],
+        F.when(in_bucket, F.col("_lag_patch")).otherwise(F.col("_carry.patch_id")).alias("_prev_patch"),
+        F.when(in_bucket, F.col("_lag_value")).otherwise(F.col("_carry.value")).alias("_prev_value"),
+    )
+
+
+def change_log(registry: DataFrame, patches: DataFrame, bucket_size: int = 1_000_000) -> DataFrame:
     """Every field value an applied patch actually changed, with old and new value."""
     applied = classify(patches).where(F.col("reason").isNull())
     values = supplied_values(applied).withColumn(
@@ -87,10 +111,7 @@ def change_log(registry: DataFrame, patches: DataFrame) -> DataFrame:
         F.create_map(*[x for f in REGISTRY_FIELDS for x in (F.lit(f), F.col(f).cast("string"))]).alias("_current"),
     )
     first_patch = applied.groupBy("conn_id").agg(F.min("patch_id").alias("_first"))
-    w = Window.partitionBy("conn_id", "field").orderBy("patch_id")
-    seq = values.withColumns(
-        {"_prev_patch": F.lag("patch_id").over(w), "_prev_value": F.lag("value").over(w)}
-    )
+    seq = previous_values(values, bucket_size)
     joined = seq.join(current, "conn_id", "left").join(first_patch, "conn_id")
     old = F.when(F.col("_prev_patch").isNotNull(), F.col("_prev_value")).otherwise(
         F.element_at(F.col("_current"), F.col("field"))

@@ -93,3 +93,10 @@ def test_odd_patches(spark):
     want, _ = sequential([r.asDict() for r in registry.collect()], bodies)
     assert got == want
     assert got["a"]["extra"] == '{"k":[1,2]}' and got["a"]["description"] is None and got["a"]["host"] == "h2"
+
+
+def test_change_log_is_the_same_with_tiny_patch_buckets(spark, tables):
+    reg, pat, registry, patches = _inputs(spark, tables)
+    _, want = sequential(registry, patches)
+    got = [tuple(r) for r in R.change_log(reg, pat, bucket_size=3).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
