@@ -78,10 +78,11 @@ def stream_resume_after_stop(spark: SparkSession, tables_dir: str, attempts: int
     """
     source = replay_topic(spark, tables_dir, segments=4)
     table, ckpt = fresh_dir(spark, "stream_bars"), fresh_dir(spark, "checkpoints")
-    stream = read_message_stream(spark, source, MESSAGE, max_files_per_trigger=1)
-    first = SB.start_bar_load(stream, table, ckpt, BAR_TRIGGER)
+    first = SB.start_bar_load(read_message_stream(spark, source, MESSAGE, max_files_per_trigger=1), table, ckpt,
+                              BAR_TRIGGER)
     stop_after_commits(first, batches=1)
-    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, DRAIN), attempts, delay_s)
+    rest = read_message_stream(spark, source, MESSAGE)
+    run_with_restarts(lambda: SB.start_bar_load(rest, table, ckpt, DRAIN), attempts, delay_s)
     return _bars_table(spark, table)
 
 
