@@ -214,3 +214,22 @@ def monthly(bars: DataFrame) -> DataFrame:
         F.sum("Volume").alias("Volume"),
         F.count(F.lit(1)).alias("trading_days"),
     )
+
+
+def bars_from_flat(flat: DataFrame) -> DataFrame:
+    """The ten bar columns from flattened envelopes (``data_*`` columns), rows without a quote dropped."""
+    from barflow.functions import metrics
+
+    o, c, lo, hi = (F.col(f"data_{x}") for x in ("open", "close", "low", "high"))
+    return flat.where(F.col("data_symbol").isNotNull() | F.col("data_date").isNotNull() | o.isNotNull()).select(
+        F.col("data_symbol").alias("Symbol"),
+        metrics.trade_date(F.col("data_date")).alias("Date"),
+        o.alias("Open"),
+        c.alias("Close"),
+        lo.alias("Low"),
+        hi.alias("High"),
+        metrics.integral_bigint(F.col("data_volume")).alias("Volume"),
+        metrics.growth(o, c).alias("Growth"),
+        metrics.growth_pct(o, c).alias("GrowthPct"),
+        metrics.fluctuation(lo, hi).alias("Fluctuation"),
+    )

@@ -143,3 +143,30 @@ def log_message(record: Column, p: Column) -> tuple[Column, Column]:
     for c in parts:
         all_present = all_present & c.isNotNull()
     return message, F.when(all_present, L.task_log_id(*parts))
+
+
+def posted_records(requests: DataFrame, path: str = "path", body: str = "body", time: str = "time",
+                   max_bytes: int = 32 * 1024 * 1024) -> tuple[DataFrame, DataFrame]:
+    """Log events from landed HTTP posts: the URL path is the tag, the JSON body the record.
+
+    ``/jobs/logs/http`` becomes tag ``jobs.logs.http``.  Bodies over ``max_bytes``
+    or that are not JSON objects are returned as rejects with a reason.
+    Returns ``(records, rejects)``.
+    """
+    tag = F.regexp_replace(F.regexp_extract(F.col(path), r"^/*([^?#]*?)/*(?:[?#].*)?$", 1), "/+", ".")
+    size = F.octet_length(F.col(body))
+    df = with_computed(requests, {"_rec": F.when(size <= max_bytes, F.from_json(F.col(body), "map<string,string>"))})
+    reason = F.when(size > max_bytes, F.lit("too_large")).when(F.col("_rec").isNull(), F.lit("not_json"))
+    out = df.select(tag.alias("tag"), F.col(time).alias("time"), F.col("_rec").alias("record"), reason.alias("reason"), body)
+    return (
+        out.where(F.col("reason").isNull()).select("tag", "time", "record"),
+        out.where(F.col("reason").isNotNull()).select("tag", "time", "reason", body),
+    )
+
+
+def merge_sources(*inputs: DataFrame) -> DataFrame:
+    """One log input from several, columns matched by name, duplicates kept."""
+    first, *rest = inputs
+    for df in rest:
+        first = first.unionByName(df, allowMissingColumns=True)
+    return first

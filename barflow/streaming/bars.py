@@ -66,3 +66,19 @@ def start_keyed_upsert(stream: DataFrame, table: str, checkpoint: str, keys: lis
     writer = state.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.start()
+
+
+def start_jdbc_load(stream: DataFrame, url: str, table: str, checkpoint: str, properties: dict[str, str] | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Append every message's bars to a database table, one insert job per micro-batch.
+
+    A database append is not idempotent: a micro-batch replayed after a crash
+    inserts again, so readers de-duplicate by key or the table has a unique key.
+    """
+    from barflow.sinks.tables import jdbc_append
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        jdbc_append(M.message_bars(batch).select(*BAR_COLUMNS), url, table, properties)
+
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

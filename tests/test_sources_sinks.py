@@ -51,3 +51,62 @@ def test_jdbc_append_adds_rows_each_time(spark):
     back = spark.read.format("jdbc").option("url", url).option("dbtable", "BARS").option(
         "driver", "org.apache.derby.jdbc.EmbeddedDriver").load()
     assert back.count() == 2 and back.first().Volume == 10
+
+
+def test_posted_bodies_become_tagged_records(spark):
+    import datetime as dt
+
+    from barflow.operators.logs import merge_sources, posted_records
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Request bodies made up for the test.
+    posts = spark.createDataFrame(
+        [("/jobs/logs/http", '{"log": "x", "host": "h"}', t), ("jobs.logs.http", "not json", t),
+         ("/app?x=1", '{"a": 1}', t), ("/big", '{"a": "' + "x" * 100 + '"}', t)],
+        "path string, body string, time timestamp",
+    )
+    records, rejects = posted_records(posts, max_bytes=64)
+    assert [(r.tag, r.record) for r in records.collect()] == [("jobs.logs.http", {"log": "x", "host": "h"}), ("app", {"a": "1"})]
+    assert sorted(r.reason for r in rejects.collect()) == ["not_json", "too_large"]
+    other = spark.createDataFrame([("spark.logs", t, {"log": "y"})], "tag string, time timestamp, record map<string,string>")
+    assert merge_sources(records, other).count() == 3
+
+
+def test_flat_projection_equals_the_typed_bars(spark, tables):
+    from barflow.operators.bars import bars_from_flat
+    from barflow.plans import prices
+
+    flat = bars_from_flat(prices.flatten_envelopes(spark, tables))
+    want = prices.appended_bars(spark, tables).where(
+        F.col("Symbol").isNotNull() | F.col("Date").isNotNull() | F.col("Open").isNotNull()
+    )
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_stream_appends_bars_to_a_database_table(spark, tables):
+    from barflow.plans import streams
+    from barflow.schemas import MESSAGE
+    from barflow.session import fresh_dir
+    from barflow.sources.messages import read_message_stream
+    from barflow.streaming.bars import start_jdbc_load
+    from barflow.streaming.runner import run_with_restarts
+
+    # An embedded in-memory database that lives only inside this test's JVM.
+    url = "jdbc:derby:memory:barflow_stream;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    source = streams.replay_topic(spark, tables)
+    stream = read_message_stream(spark, source, MESSAGE)
+    run_with_restarts(lambda: start_jdbc_load(stream, url, "STREAM_BARS", fresh_dir(spark, "ck"), props, {"availableNow": True}))
+    back = spark.read.format("jdbc").option("url", url).option("dbtable", "STREAM_BARS").options(**props).load()
+    m = spark.read.parquet(f"{tables}/quote_messages.parquet")
+    from barflow.operators.messages import message_bars
+
+    assert back.count() == message_bars(m).count()
+
+
+def test_scaled_moving_averages_replace_the_helpers(spark):
+    from barflow.operators.bars import scale_columns
+
+    df = spark.createDataFrame([(1.0, 2.0)], "ma20 double, ma60 double")
+    out = scale_columns(df, 2, {"ma20": "20-DayMA", "ma60": "60-DayMA"})
+    assert out.columns == ["20-DayMA", "60-DayMA"] and tuple(out.first()) == (2.0, 4.0)
