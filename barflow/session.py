@@ -20,8 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     groups would otherwise be parsed by one or two tasks.  A table that already
     has enough splits is returned untouched, so large inputs never pay a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) plan the scan remotely.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
@@ -34,11 +39,16 @@ def storage_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared folder; its own temporary folder serves.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barflow-"))
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            sc = spark.sparkContext
+        except Exception:
+            sc = None
+        if sc is not None:
+            root = sc.getCheckpointDir()
+            if not root and sc.master.startswith("local"):
+                # A single-machine session has no shared folder; its own temporary folder serves.
+                sc.setCheckpointDir(tempfile.mkdtemp(prefix="barflow-"))
+                root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
