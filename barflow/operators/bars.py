@@ -204,11 +204,11 @@ def weekday_gaps(bars: DataFrame) -> DataFrame:
 
 
 def monthly(bars: DataFrame) -> DataFrame:
-    """Monthly bars per symbol: first open, last close, extreme prices, total volume."""
+    """Monthly bars per symbol: first known open, last known close, extreme prices, total volume."""
     b = keyed(bars).withColumn("month", F.trunc("Date", "month"))
     return b.groupBy("Symbol", "month").agg(
-        F.min_by("Open", "Date").alias("Open"),
-        F.max_by("Close", "Date").alias("Close"),
+        F.min_by("Open", F.when(F.col("Open").isNotNull(), F.col("Date"))).alias("Open"),
+        F.max_by("Close", F.when(F.col("Close").isNotNull(), F.col("Date"))).alias("Close"),
         F.min("Low").alias("Low"),
         F.max("High").alias("High"),
         F.sum("Volume").alias("Volume"),

@@ -267,5 +267,5 @@ def bar_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly open, close, low, high, volume and trading days per symbol."""
+    """Monthly first known open, last known close, low, high, volume and trading days per symbol."""
     return B.monthly(incremental_bars(spark, tables_dir))
