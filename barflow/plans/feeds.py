@@ -182,8 +182,11 @@ def quote_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def land_raw(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Land responses as JSON Lines: one line per response, keys sorted, UTF-8.
+def land_raw(df: DataFrame, folder: str) -> None:
+    """Land responses as JSON Lines in a new folder: one line per response, keys sorted, UTF-8.
+
+    Each run lands into a folder of its own and never replaces an earlier
+    landing; retiring old landings is left to their owner.
 
     Each line is ``{"body": <the response JSON>, "response_id": .., "run_date": ..}``
     so a landed response keeps its identity; the body is the same JSON value,
@@ -196,7 +199,7 @@ def land_raw(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
             F.col("run_date").cast("string").alias("run_date"),
         )
     )
-    df.select(line.alias("value")).write.mode(mode).option("encoding", "UTF-8").text(folder)
+    df.select(line.alias("value")).write.mode("errorifexists").option("encoding", "UTF-8").text(folder)
 
 
 def read_landed_raw(spark: SparkSession, folder: str) -> DataFrame:
