@@ -143,7 +143,10 @@ def log_routing_stream(spark: SparkSession, tables_dir: str, echo_console: bool
     stream = spark.readStream.schema(LOG_RECORD).parquet(source)
     run_with_restarts(lambda: SL.start_routing(stream, store, ckpt, echo_console, LOG_TRIGGER),
                       expected_rows=_rows(spark, source))
-    return spark.read.schema(ROUTED).parquet(store).select("tag", "time", "index", "parsed", "record")
+    routed = read_batches(spark, store)
+    if routed is None:
+        return spark.createDataFrame([], ROUTED).select("tag", "time", "index", "parsed", "record")
+    return routed.select("tag", "time", "index", "parsed", "record")
 
 
 def log_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,20 +33,6 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions ``df`` holds rows for; other partitions stay.
-
-    A micro-batch written under its own batch-id partition can be written again
-    after a crash without duplicating or touching any other batch.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with a declared schema; an absent folder reads as no rows."""
     from pyspark.errors import AnalysisException

@@ -1,38 +1,62 @@
 """Tables written by micro-batches.
 
-Every micro-batch writes under its own ``batch_id`` partition with dynamic
-partition overwrite, so a batch replayed after a crash replaces exactly its own
-earlier output: the sink is effectively exactly-once without a transaction log.
-Keyed tables are change logs: a batch appends the new values of the keys it
-changed, and readers take each key's newest row (merge on read), so a
+Every attempt at a micro-batch writes into its own ``batch_id=N/attempt=A``
+folder and, once that write has finished, records a commit marker under
+``_commits``.  Readers take exactly one committed attempt per batch id, so a
+batch replayed after a crash neither duplicates rows nor needs to delete what
+the earlier attempt wrote: the sink is effectively exactly-once and removes
+nothing.  Keyed tables are change logs: a batch appends the new values of the
+keys it changed, and readers take each key's newest row (merge on read), so a
 micro-batch costs what it changes, not the size of the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import pick_per_key
-from barflow.sinks.tables import replace_partitions
+
+COMMITS = "_commits"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows under its batch id (replacing an earlier attempt)."""
-    replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id", *partition_by])
+    """Write one micro-batch attempt, then mark it committed."""
+    attempt = f"a{uuid.uuid4().hex}"
+    folder = f"{path}/batch_id={batch_id}/attempt={attempt}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    marker = df.sparkSession.createDataFrame([(True,)], "committed boolean").coalesce(1)
+    marker.write.mode("errorifexists").parquet(f"{path}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
+
+
+def _missing(err: Exception) -> bool:
+    text = str(err)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
 def read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """All rows written by micro-batches (optionally only batches before ``below``)."""
+    """Rows of the committed micro-batches (optionally only batches before ``below``).
+
+    One committed attempt is taken per batch id; the commit list holds one
+    small row per batch, so it is broadcast to the scan.
+    """
     try:
-        df = spark.read.parquet(path)
+        commits = spark.read.parquet(f"{path}/{COMMITS}")
+        rows = spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if _missing(err):
             return None
         raise
-    return df.where(F.col("batch_id") < below) if below is not None else df
+    chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    if below is not None:
+        chosen = chosen.where(F.col("batch_id") < below)
+    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
