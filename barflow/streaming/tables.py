@@ -23,16 +23,57 @@ from barflow.operators.bars import pick_per_key
 COMMITS = "_commits"
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the JVM view, or (None, None) without a local JVM."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return None, None
+    return jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf), jvm
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch attempt, then mark it committed."""
+    spark = df.sparkSession
     attempt = f"a{uuid.uuid4().hex}"
-    folder = f"{path}/batch_id={batch_id}/attempt={attempt}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    marker = df.sparkSession.createDataFrame([(True,)], "committed boolean").coalesce(1)
-    marker.write.mode("errorifexists").parquet(f"{path}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
+    writer.parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
+    marker = f"{path}/{COMMITS}/batch_id={batch_id}/attempt={attempt}"
+    fs, jvm = _filesystem(spark, marker)
+    if fs is not None:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(marker))
+    else:
+        spark.createDataFrame([(True,)], "committed boolean").coalesce(1).write.mode("errorifexists").parquet(marker)
+
+
+def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> the committed attempt to read (one per batch id)."""
+    commits = f"{path}/{COMMITS}"
+    fs, jvm = _filesystem(spark, commits)
+    chosen: dict[int, str] = {}
+    if fs is not None:
+        root = jvm.org.apache.hadoop.fs.Path(commits)
+        if not fs.exists(root):
+            return chosen
+        for batch in fs.listStatus(root):
+            name = batch.getPath().getName()
+            if not name.startswith("batch_id="):
+                continue
+            attempts = [a.getPath().getName().split("=", 1)[1] for a in fs.listStatus(batch.getPath())
+                        if a.getPath().getName().startswith("attempt=")]
+            if attempts:
+                chosen[int(name.split("=", 1)[1])] = max(attempts)
+        return chosen
+    try:
+        rows = spark.read.parquet(commits).groupBy("batch_id").agg(F.max("attempt").alias("attempt")).collect()
+    except Exception as err:
+        if _missing(err):
+            return chosen
+        raise
+    return {int(r.batch_id): r.attempt for r in rows}
 
 
 def _missing(err: Exception) -> bool:
@@ -43,20 +84,20 @@ def _missing(err: Exception) -> bool:
 def read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     """Rows of the committed micro-batches (optionally only batches before ``below``).
 
-    One committed attempt is taken per batch id; the commit list holds one
-    small row per batch, so it is broadcast to the scan.
+    Only the committed attempt folders are read, one per batch id; the list
+    holds one entry per micro-batch.
     """
+    chosen = {b: a for b, a in committed_attempts(spark, path).items() if below is None or b < below}
+    if not chosen:
+        return None
+    folders = [f"{path}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
     try:
-        commits = spark.read.parquet(f"{path}/{COMMITS}")
-        rows = spark.read.parquet(path)
+        rows = spark.read.option("basePath", path).parquet(*folders)
     except Exception as err:
         if _missing(err):
             return None
         raise
-    chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    if below is not None:
-        chosen = chosen.where(F.col("batch_id") < below)
-    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.drop("attempt")
 
 
 def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
