@@ -103,12 +103,20 @@ def daily_index_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def index_pattern_search(spark: SparkSession, tables_dir: str, pattern: str = "logs-jobs-2024.03*") -> DataFrame:
-    """Routed records of the indexes matching a prefix wildcard, reading only those indexes."""
+def index_pattern_search(spark: SparkSession, tables_dir: str, pattern: str = "logs-jobs-2024.03*",
+                         store: str | None = None) -> DataFrame:
+    """Routed records of the indexes matching a prefix wildcard, reading only those indexes.
+
+    ``store`` names an existing index store (as written by :func:`log_routing`);
+    without it, the records in ``tables_dir`` are routed into a new store first.
+    The prefix test runs on the index folder names, so other indexes are never
+    opened.
+    """
     if not pattern.endswith("*") or "*" in pattern[:-1]:
         raise ValueError("pattern must be a prefix followed by a single '*'")
-    store = fresh_dir(spark, "log_indexes")
-    write_routed(O.route(records(spark, tables_dir)), store)
+    if store is None:
+        store = fresh_dir(spark, "log_indexes")
+        write_routed(O.route(records(spark, tables_dir)), store)
     return read_index_store(spark, store).where(F.col("index").startswith(pattern[:-1]))
 
 

@@ -85,3 +85,12 @@ def test_routing_error_table_equals_the_job_rejects(spark, tables, scratch):
     errors = spark.read.parquet(f"{store}_errors")
     want = plans.log_rejects(spark, tables, errors_path=f"{scratch}/errors")
     assert sorted(map(tuple, errors.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_search_reads_an_existing_store(spark, tables, scratch):
+    store = f"{scratch}/store"
+    plans.log_routing(spark, tables, store=store, echo_console=False)
+    found = plans.index_pattern_search(spark, tables, "logs-2024010*", store=store)
+    rows = found.collect()
+    assert rows and all(r["index"].startswith("logs-2024010") for r in rows)
+    assert "PartitionFilters" in found._jdf.queryExecution().executedPlan().toString()
