@@ -6,8 +6,8 @@ risk on clean texts is estimated as that on unlabelled ones minus the share that
 texts cause, and never taken below zero.
 
 Its features are the presence of words and word beginnings that many confirmed toxic
-texts share.  They are counted over all confirmed texts.  Each must occur in a stated
-share of them, so their number is bounded by the words per text and not by the corpus.
+texts share.  Each must occur in a stated share of the confirmed texts that the fit
+reads, so their number is bounded by the words per text and not by the corpus.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.language import held_out
@@ -129,12 +129,19 @@ def fit(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) ->
     if not confirmed:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     prior = min(max(confirmed / rated, 1e-4), 0.9)
-    toxic = docs.join(marks.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    toxic_ids = marks.where("toxic = 1").select("doc_id")
+
+    def drawn(rows: int) -> Column:
+        part = min(1.0, sample_texts / max(rows, 1))
+        return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(5)), 11) <= int(part * (1 << 53))
+
+    # Both broadcasts hold a drawn part of the ids: about sample_texts at most.
+    toxic = docs.join(F.broadcast(toxic_ids.where(drawn(confirmed))), "doc_id", "left_semi")
+    one_of = drawn(docs.count())
+    unlabelled = docs.where(one_of).join(F.broadcast(toxic_ids.where(one_of)), "doc_id", "left_anti")
     vocabulary = shared_words(toxic, LEAST_SHARE)
-    unlabelled = docs.join(marks.where("toxic = 1").select("doc_id"), "doc_id", "left_anti")
 
-    def matrix(texts: DataFrame, rows: int) -> np.ndarray:
-        drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(5)), 11) < int(min(1, sample_texts / max(rows, 1)) * ((1 << 53) - 1)) + 1
+    def matrix(texts: DataFrame) -> np.ndarray:
 
         def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches):
@@ -142,7 +149,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) ->
                 table[present(piece.column("text"), vocabulary)] = True
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in np.packbits(table, axis=1)], pa.binary())], names=["bits"])
 
-        bits = [r["bits"] for r in texts.where(drawn).select("text").mapInArrow(rows_of, "bits binary").collect()]
+        bits = [r["bits"] for r in texts.select("text").mapInArrow(rows_of, "bits binary").collect()]
         return np.frombuffer(b"".join(sorted(bits)), np.uint8).reshape(len(bits), -1)
 
     def columns(packed: np.ndarray, reduce) -> list[np.ndarray]:
@@ -152,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) ->
     nothing = Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
     if not len(vocabulary):
         return nothing
-    known, other = matrix(toxic, confirmed), matrix(unlabelled, docs.count())
+    known, other = matrix(toxic), matrix(unlabelled)
     if not len(known) or not len(other):
         return nothing
     hits = np.sum(columns(known, lambda x: x.sum(axis=0, dtype=np.int64)), axis=0)
