@@ -6,7 +6,8 @@ first scores its most promising blocks.  The k-th best score then rules out ever
 whose bound is lower, and only the rest is scored.  Document frequencies and the mean
 length are those of the whole corpus, so the best of all shards are the best overall.
 
-Queries are taken in blocks of bounded number, which every shard answers in one pass.
+Queries are taken in blocks of bounded number, which every shard answers in one pass.  The
+k-th best score that a task has found carries over to its next shard.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SHARD_BYTES = 16 << 20
 BLOCK = 64
 #: Queries that are sent to the shards at once (on average).
 QUERIES_AT_ONCE = 4096
+TASKS_PER_CORE = 3
 K1, B = 1.2, 0.75
 
 INDEX = "docs binary, lengths binary, terms binary, starts binary, postings binary, counts binary"
@@ -110,8 +112,8 @@ class Shard:
         self.bound = np.maximum.reduceat(self.scores, self.begin) if len(self.begin) else np.zeros(0)
         self.first = np.searchsorted(term[self.begin], np.arange(len(wanted) + 1))
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents; ties go to the smaller id."""
+    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best documents that score ``floor`` or more; ties go to the smaller id."""
         sizes = self.first[terms + 1] - self.first[terms]
         entries = np.repeat(self.first[terms], sizes) + runs(sizes)
         if not len(entries):
@@ -126,13 +128,15 @@ class Shard:
             at = np.repeat(self.begin[entries[use]], size) + runs(size)
             return np.bincount(self.places[at], self.scores[at] * np.repeat(weight[use], size), minlength=len(self.ids))
 
+        # The margin keeps rounding in the bounds from excluding an equal score.
+        if bounds.max() < floor * (1 - 1e-9):
+            return np.zeros(0, np.int64), np.zeros(0)
         promising = np.zeros(blocks, bool)
         promising[np.argsort(-bounds)[: 1 + k // BLOCK]] = True
         found = score(promising)
-        least = np.partition(found, -k)[-k] if len(found) > k else 0.0
-        # The margin keeps rounding in the bounds from excluding an equal score.
+        least = max(floor, np.partition(found, -k)[-k] if len(found) > k else 0.0)
         found += score((bounds > 0) & (bounds >= least * (1 - 1e-9)) & ~promising)
-        least = np.partition(found, -k)[-k] if len(found) > k else 0.0
+        least = max(floor, np.partition(found, -k)[-k] if len(found) > k else 0.0)
         hits = np.flatnonzero((found >= least) & (found > 0))
         hits = hits[np.lexsort((self.ids[hits], -found[hits]))][:k]
         return self.ids[hits], found[hits]
@@ -187,13 +191,20 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             placed, rarity, mean_length = shared.value
+            best = [(np.zeros(0, np.int64), np.zeros(0))] * len(placed)
             for arrays in shards(batches):
                 shard = Shard(arrays, shared_terms.value, rarity, mean_length)
-                for query, terms, counts in placed:
-                    ids, scores = shard.best(terms, counts, k)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(scores)], names=["query_id", "doc_id", "score"])
-
-        return index.mapInArrow(answer, "query_id bigint, doc_id bigint, score double")
+                for i, (_, terms, counts) in enumerate(placed):
+                    floor = best[i][1][-1] if len(best[i][1]) == k else 0.0
+                    ids, scores = (np.concatenate(x) for x in zip(best[i], shard.best(terms, counts, k, floor)))
+                    order = np.lexsort((ids, -scores))[:k]
+                    best[i] = ids[order], scores[order]
+            for (query, _, _), (ids, scores) in zip(placed, best):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query)), pa.array(ids), pa.array(scores)], names=["query_id", "doc_id", "score"])
+
+        # A task keeps one list per query over all its shards.  Their number follows the
+        # cluster, not the corpus, and so does the number of lists that are merged.
+        return index.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism).mapInArrow(answer, "query_id bigint, doc_id bigint, score double")
 
     found = answers(0)
     for block in range(1, blocks):
