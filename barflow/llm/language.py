@@ -79,7 +79,7 @@ def text_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 def sample_vectors(docs: DataFrame, fraction: float) -> list:
     """Label and bucket counts (bucket numbers, shares) of a hash-drawn part of the texts."""
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) < int(fraction * (1 << 53))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) <= int(min(fraction, 1.0) * (1 << 53))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -92,8 +92,7 @@ def sample_vectors(docs: DataFrame, fraction: float) -> list:
                 shares.append((counts[own] / counts.sum()).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([piece.column("lang"), pa.array(at, pa.binary()), pa.array(shares, pa.binary())], names=["lang", "buckets", "shares"])
 
-    sampled = docs.where(drawn) if fraction < 1 else docs
-    rows = sampled.select("lang", "text").mapInArrow(vectors, "lang string, buckets binary, shares binary").collect()
+    rows = docs.where(drawn).select("lang", "text").mapInArrow(vectors, "lang string, buckets binary, shares binary").collect()
     pairs = [(r["lang"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
     return sorted(pairs, key=lambda r: (int(mixed(np.array([r[1].sum()], np.uint64))[0]), r[0]))
 

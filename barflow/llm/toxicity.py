@@ -91,14 +91,15 @@ def shared_words(toxic: DataFrame, least_share: float) -> np.ndarray:
 
 
 def fit_unlabelled(
-    toxic: np.ndarray, other: np.ndarray, prior: float, rounds: int = 400, rate: float = 0.05, decay: float = 1e-3
+    toxic: np.ndarray, other: np.ndarray, prior: float, rounds: int = 600, rate: float = 0.05, decay: float = 1e-5
 ) -> tuple[np.ndarray, float]:
     """Weights and bias from presence rows of confirmed and unlabelled texts.
 
     Minimises ``prior * R(toxic as toxic) + max(0, R(unlabelled as clean) - prior *
-    R(toxic as clean))`` under the logistic loss with Adam steps.  While the second term is
-    negative the fit has begun to explain away unlabelled texts; the step then goes back
-    up that term alone.
+    R(toxic as clean))`` with Adam steps.  While the second term is negative the fit has
+    begun to explain away unlabelled texts; the step then goes back up that term alone.
+    The loss is the sigmoid, which is bounded: a prior set too high cannot lift the score
+    of clean texts beyond it.
     """
     sides = [np.hstack([x, np.ones((len(x), 1))]).astype(np.float32) for x in (toxic, other)]
     weights = np.zeros(sides[0].shape[1])
@@ -106,9 +107,9 @@ def fit_unlabelled(
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, rounds + 1):
         chance = [1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) for x in sides]
-        clean_risk = -np.log(1 - chance[1] + 1e-9).mean() + prior * np.log(1 - chance[0] + 1e-9).mean()
-        clean = sides[1].T @ chance[1] / len(chance[1]) - prior * (sides[0].T @ chance[0]) / len(chance[0])
-        gradient = -clean if clean_risk < 0 else clean + prior * (sides[0].T @ (chance[0] - 1)) / len(chance[0])
+        slope = [x.T @ (p * (1 - p)) / len(p) for x, p in zip(sides, chance)]
+        clean = slope[1] - prior * slope[0]
+        gradient = -clean if chance[1].mean() < prior * chance[0].mean() else clean - prior * slope[0]
         gradient[:-1] += decay * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
