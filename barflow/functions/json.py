@@ -10,9 +10,19 @@ def object_map(text: Column) -> Column:
     """Top-level keys of a JSON object as a string map, or null if ``text`` is not one.
 
     String values come back as their text, nested values as compact JSON text and
-    JSON null as null, so omitted keys and explicit nulls stay distinguishable.
+    JSON null as null, so omitted keys and explicit nulls stay distinguishable.  The last
+    of repeated keys counts.  Text behind the object, a second object, single quotes and
+    ``NaN`` are not JSON: the text is read as the only element of an array.
     """
-    return F.from_json(text, "map<string,string>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    found = F.when((F.size(alone) == 1) & F.rtrim(F.translate(text, "\r\n\t", "   ")).endswith("}"), alone[0])
+    keys = F.map_keys(found)
+    last = F.filter(
+        F.map_entries(found),
+        lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]),
+    )
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(found)
 
 
 def is_object(text: Column) -> Column:
@@ -33,8 +43,3 @@ def json_type(v: Column, path: str) -> Column:
 def canonical(text: Column) -> Column:
     """Compact JSON text of the same value with keys sorted at every level, nulls kept."""
     return F.to_json(F.try_parse_json(text))
-
-
-def raw_field(text: Column, field: str) -> Column:
-    """The raw JSON text of one top-level field (strings unquoted), null if absent."""
-    return F.from_json(text, f"`{field}` string").getField(field)

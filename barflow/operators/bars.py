@@ -85,24 +85,21 @@ def scale_columns(df: DataFrame, factor: float, mapping: dict[str, str]) -> Data
     return out.drop(*mapping.keys())
 
 
-def row_index(bars: DataFrame, max_dates_to_broadcast: int = 1_000_000) -> DataFrame:
+def row_index(bars: DataFrame) -> DataFrame:
     """A 1-based position over the whole table in Date order, without a global sort.
 
     Each date's bars are numbered within the date; a running count of the
     earlier dates' bars, computed on the one-row-per-date summary, is added.
-    The summary is broadcast only when its row count is within the bound.
     """
     per_date = bars.groupBy("Date").agg(F.count(F.lit(1)).alias("_n"))
     before = per_date.select(
         "Date",
         (F.sum("_n").over(Window.orderBy("Date").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     ).fillna(0, ["_before"])
-    n_dates = per_date.count()
-    side = F.broadcast(before) if n_dates <= max_dates_to_broadcast else before
     within = F.row_number().over(Window.partitionBy("Date").orderBy("Symbol"))
     return (
         bars.select("Symbol", "Date", within.alias("_k"))
-        .join(side, "Date")
+        .join(before, "Date")
         .select("Symbol", "Date", (F.col("_before") + F.col("_k")).cast("bigint").alias("index"))
     )
 

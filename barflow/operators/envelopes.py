@@ -17,21 +17,28 @@ from pyspark.sql import types as T
 from barflow.functions import metrics
 from barflow.functions.json import object_map
 from barflow.operators.parse import with_computed
-from barflow.schemas import BAR_COLUMNS, PAGINATION, QUOTE, QUOTE_FIELDS, QUOTE_TEXT_FIELDS
+from barflow.schemas import PAGINATION, QUOTE, QUOTE_FIELDS, QUOTE_TEXT_FIELDS
 
 # The quote fields a bar needs; parsing only these keeps the JSON reader lean.
 BAR_QUOTE_FIELDS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 
 
 def quote_schema(fields: Iterable[str] | None = None) -> T.StructType:
-    """The declared quote struct, or the part of it holding ``fields``."""
-    if fields is None:
-        return QUOTE
-    wanted = set(fields)
+    """The declared quote struct, or the part of it holding ``fields``.
+
+    Volume is read as a decimal: a double would round integers above 2^53.
+    """
+    wanted = set(QUOTE_FIELDS if fields is None else fields)
     unknown = wanted - set(QUOTE_FIELDS)
     if unknown:
         raise ValueError(f"not quote fields: {sorted(unknown)}")
-    return T.StructType([f for f in QUOTE.fields if f.name in wanted])
+    exact = T.StructField("volume", T.DecimalType(38, 6))
+    return T.StructType([exact if f.name == "volume" else f for f in QUOTE.fields if f.name in wanted])
+
+
+def data_elements(text: Column) -> Column:
+    """The JSON text of each element of the ``data`` array, null if ``data`` is no array."""
+    return F.from_json(text, "data array<string>").getField("data")
 
 
 def with_payload(df: DataFrame, text: str | Column, fields: Iterable[str] | None = None) -> DataFrame:
@@ -44,9 +51,10 @@ def with_payload(df: DataFrame, text: str | Column, fields: Iterable[str] | None
     text_col = F.col(text) if isinstance(text, str) else text
     parsed = with_computed(df, {"_payload": object_map(text_col)})
     top = F.col("_payload")
-    data_text = top.getItem("data")
-    has_data = F.coalesce(data_text.startswith("["), F.lit(False))
-    quotes = F.when(has_data, F.from_json(data_text, T.ArrayType(quote_schema(fields), True)))
+    # Elements are parsed one by one, so one that is no object costs only its own values.
+    elements = F.when(top.isNotNull(), data_elements(text_col))
+    has_data = elements.isNotNull()
+    quotes = F.transform(elements, lambda e: F.from_json(e, quote_schema(fields)))
     pag_text = top.getItem("pagination")
     pagination = F.when(pag_text.startswith("{"), F.from_json(pag_text, PAGINATION))
     return parsed.withColumns(
@@ -111,8 +119,3 @@ def bars_from_payloads(df: DataFrame, text: str, keep: list[str] | None = None)
     parsed = with_payload(df.select(*keep, text), text, BAR_QUOTE_FIELDS)
     exploded = explode_quotes(parsed, keep)
     return exploded.select(*keep, "position", *bar_columns())
-
-
-def bars_only(df: DataFrame) -> DataFrame:
-    """Just the ten bar columns, in table order."""
-    return df.select(*BAR_COLUMNS)

@@ -125,7 +125,7 @@ def task_lines(df: DataFrame, need_offset: bool = True) -> DataFrame:
     return out.withColumns(
         {
             "log_id": L.task_log_id(*[F.col(k) for k in TASK_KEYS]),
-            "offset": F.col("offset").cast("bigint"),
+            "offset": F.col("offset").try_cast("bigint"),
         }
     )
 

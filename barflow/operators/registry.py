@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.functions.json import json_type, object_map, variant
+from barflow.functions.json import json_type, object_map
 from barflow.schemas import REGISTRY_FIELDS
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -22,12 +22,12 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 def reject_reason(body: Column) -> Column:
     """Why a patch cannot be applied (malformed, no_conn_id, bad_port), or null."""
     top = object_map(body)
-    v = variant(body)
-    conn_type = json_type(v, "$.conn_id")
-    port_type = json_type(v, "$.port")
+    typed = F.from_json(body, "conn_id variant, port variant")
+    conn_type = json_type(typed["conn_id"], "$")
+    port_type = json_type(typed["port"], "$")
     has_port = F.coalesce(F.map_contains_key(top, "port"), F.lit(False))
     port_ok = (port_type == "VOID") | (
-        port_type.isin(_INTEGER_TYPES) & F.try_variant_get(v, "$.port", "int").isNotNull()
+        port_type.isin(_INTEGER_TYPES) & F.try_variant_get(typed["port"], "$", "int").isNotNull()
     )
     return (
         F.when(top.isNull(), F.lit("malformed"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.json import canonical, is_object, json_type, object_map, variant
 from barflow.functions.text import form_encode, utf8_text
 from barflow.operators.bars import pick_per_key
-from barflow.operators.envelopes import with_payload
+from barflow.operators.envelopes import data_elements, with_payload
 from barflow.operators.pages import expected_offsets, ok_pages, requested_symbol
 from barflow.plans.prices import responses
 from barflow.schemas import QUOTE_FIELDS
@@ -80,7 +82,7 @@ def page_completeness(spark: SparkSession, tables_dir: str, page_size: int = 100
         "symbol",
         "requests",
         "failures",
-        F.coalesce(F.size("_offsets"), F.lit(0)).cast("bigint").alias("pages_ok"),
+        F.when(F.col("_offsets").isNull(), 0).otherwise(F.size("_offsets")).cast("bigint").alias("pages_ok"),
         "total",
         complete.alias("complete"),
     )
@@ -112,7 +114,7 @@ def recorded_endpoint(df: DataFrame) -> DataFrame:
     return pick_per_key(good, ["run_date", "symbol", "page_offset"], ["response_id"], latest=False)
 
 
-def page_through(spark: SparkSession, endpoint: DataFrame, landing: str, max_rounds: int = 10_000) -> DataFrame:
+def page_through(spark: SparkSession, endpoint: DataFrame, landing: str) -> DataFrame:
     """Follow every symbol's history pages from offset 0 until the total is reached.
 
     Each round asks the endpoint for the next page of every unfinished
@@ -125,7 +127,7 @@ def page_through(spark: SparkSession, endpoint: DataFrame, landing: str, max_rou
     """
     keys = ["run_date", "symbol", "page_offset"]
     requests = endpoint.where(F.col("page_offset") == 0).select(*keys)
-    for round_no in range(max_rounds):
+    for round_no in count():
         answers_path = f"{landing}/round={round_no}"
         endpoint.join(requests, keys).write.mode("errorifexists").parquet(answers_path)
         parsed = with_payload(spark.read.parquet(answers_path), "body", ["symbol"])
@@ -168,8 +170,7 @@ def paged_history_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote keys beyond the declared fifteen: how many quotes carry each, and when."""
     df = responses(spark, tables_dir).where(F.col("status") == 200)
-    data_text = object_map(F.col("body")).getItem("data")
-    elements = F.from_json(data_text, "array<string>")
+    elements = F.when(is_object(F.col("body")), data_elements(F.col("body")))
     declared = F.array(*[F.lit(f) for f in QUOTE_FIELDS])
     quotes = df.select("run_date", F.explode(elements).alias("q"))
     extra = quotes.select(
@@ -267,15 +268,16 @@ def publish_quote_messages(spark: SparkSession, tables_dir: str, topic: str = "e
     target = folder or fresh_dir(spark, "topics")
     ok = responses(spark, tables_dir).where((F.col("status") == 200) & is_object(F.col("body")))
     messages = ok.select(
+        "response_id",
         F.lit(None).cast("binary").alias("key"),
         F.encode(canonical(F.col("body")), "UTF-8").alias("value"),
         F.array(
             F.struct(F.lit("response_id").alias("key"), F.encode(F.col("response_id").cast("string"), "UTF-8").alias("value"))
         ).alias("headers"),
     )
-    publish(messages, topic, target, servers)
+    publish(messages.drop("response_id"), topic, target, servers)
     if servers:
-        return ok.select("response_id", F.lit(topic).alias("topic"), messages.key, messages.value)
+        return messages.select("response_id", F.lit(topic).alias("topic"), "key", "value")
     back = read_topic_files(spark, target, topic)
     rid = F.filter("headers", lambda h: h["key"] == "response_id")[0]["value"]
     return back.select(rid.cast("string").cast("bigint").alias("response_id"), "topic", "key", "value")
@@ -301,7 +303,7 @@ def payload_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | No
     )
     top = object_map(F.col("text"))
     reason = F.when(top.isNull(), F.lit("malformed")).when(
-        ~F.coalesce(top.getItem("data").startswith("["), F.lit(False)), F.lit("missing_data")
+        data_elements(F.col("text")).isNull(), F.lit("missing_data")
     )
     rejects = resp.unionByName(msgs).withColumn("reason", reason).where(F.col("reason").isNotNull())
     sink.append(rejects.select("ref", "source", "reason", "payload"), rejects_path or fresh_dir(spark, "payload_rejects"))

@@ -176,7 +176,7 @@ def task_log_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.first("dag_id").alias("dag_id"),
         F.first("task_id").alias("task_id"),
         F.first("execution_date").alias("execution_date"),
-        F.first("try_number").cast("bigint").alias("try_number"),
+        F.first("try_number").try_cast("bigint").alias("try_number"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if("err").alias("error_lines"),
         F.min("t0").alias("first_time"),
@@ -210,7 +210,7 @@ def task_attempt_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     per_try = per_line.groupBy(*run, "try_number").agg(
         F.count_if("err").alias("errs"), F.coalesce(F.bool_or("end"), F.lit(False)).alias("end")
-    ).withColumn("try_no", F.col("try_number").cast("bigint"))
+    ).withColumn("try_no", F.col("try_number").try_cast("bigint"))
     return per_try.groupBy(*run).agg(
         F.count_distinct("try_number").alias("attempts"),
         F.max("try_no").alias("last_try"),

@@ -101,6 +101,9 @@ def stream_latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
         expected_rows=_rows(spark, source),
     )
     changes = read_batches(spark, table)
+    if changes is None:
+        return spark.createDataFrame([], BAR).select("Symbol", "Date", "Open", "Close", "Low", "High", "Volume",
+                                                     F.lit(None).cast("timestamp").alias("updated_at"))
     latest = latest_rows(changes, ["Symbol"], ["Date", *SB.ORDER])
     return latest.select("Symbol", "Date", "Open", "Close", "Low", "High", "Volume",
                          F.col("timestamp").alias("updated_at"))
@@ -116,7 +119,10 @@ def stream_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol", "Date"], SB.ORDER, cols, BAR_TRIGGER),
         expected_rows=_rows(spark, source),
     )
-    return latest_rows(read_batches(spark, table), ["Symbol", "Date"], SB.ORDER).select(*BAR_COLUMNS)
+    changes = read_batches(spark, table)
+    if changes is None:
+        return spark.createDataFrame([], BAR)
+    return latest_rows(changes, ["Symbol", "Date"], SB.ORDER).select(*BAR_COLUMNS)
 
 
 def upserted_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +161,10 @@ def log_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, ckpt = fresh_dir(spark, "log_health"), fresh_dir(spark, "checkpoints")
     stream = spark.readStream.schema(LOG_RECORD).parquet(source)
     run_with_restarts(lambda: SL.start_health(stream, table, ckpt, LOG_TRIGGER), expected_rows=_rows(spark, source))
-    current = latest_rows(read_batches(spark, table), ["tag", "hour"], ["batch_id"])
+    changes = read_batches(spark, table)
+    if changes is None:
+        return spark.createDataFrame([], "tag string, hour timestamp, records bigint, errors bigint, error_rate double")
+    current = latest_rows(changes, ["tag", "hour"], ["batch_id"])
     return current.select("tag", "hour", "records", "errors", "error_rate")
 
 

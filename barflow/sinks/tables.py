@@ -45,13 +45,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+#: Padding stays, and quotes are doubled rather than escaped by a backslash.
+_AS_WRITTEN = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_csv_new(df: DataFrame, path: str) -> None:
     """Write headered UTF-8 CSV to a folder that must not exist yet.
 
     Null and empty strings stay distinct: nulls are written as nothing, empty
     strings as ``""``.
     """
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").options(**_AS_WRITTEN).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -66,6 +70,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("nullValue", "\u0000")
         .option("encoding", "UTF-8")
         .option("enforceSchema", False)
+        .option("multiLine", True)
+        .options(**_AS_WRITTEN)
         .csv(path)
     )
 

@@ -66,11 +66,10 @@ def next_offset(offset: int, body: str) -> int | None:
 class HistoryReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.template = options["url_template"]
-        self.symbols = [s for s in options.get("symbols", "").split(",") if s]
+        self.symbols = json.loads(options.get("symbols", "[]"))
         self.limit = int(options.get("limit", "100"))
         self.per_task = int(options.get("symbols_per_task", "50"))
         self.timeout_s = float(options.get("timeout_s", "30"))
-        self.max_pages = int(options.get("max_pages", "100000"))
         self.latest = options.get("latest", "false").lower() == "true"
 
     def partitions(self):
@@ -78,11 +77,10 @@ class HistoryReader(DataSourceReader):
 
     def read(self, partition):
         for symbol in partition.symbols:
-            offset, pages = 0, 0
-            while offset is not None and pages < self.max_pages:
+            offset = 0
+            while offset is not None:
                 url = self.template.format(symbol=urllib.parse.quote_plus(symbol), offset=offset, limit=self.limit)
                 status, body = fetch(url, self.timeout_s)
-                pages += 1
                 yield (symbol, offset, self.limit, status, body, datetime.now(timezone.utc))
                 if status != 200 or self.latest:
                     break
@@ -115,7 +113,7 @@ def read_history(spark: SparkSession, url_template: str, symbols: list[str], lat
     return (
         spark.read.format("price_history")
         .option("url_template", url_template)
-        .option("symbols", ",".join(symbols))
+        .option("symbols", json.dumps(symbols))
         .option("latest", str(latest).lower())
         .option("symbols_per_task", str(symbols_per_task))
         .load()

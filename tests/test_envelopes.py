@@ -80,3 +80,18 @@ def test_flatten_leaves_no_complex_column_and_loses_no_row(spark, dtype):
     assert not any(isinstance(f.dataType, (T.ArrayType, T.StructType)) for f in flat.schema.fields)
     assert flat.select("id").distinct().count() == 2
     assert flatten(flat).columns == flat.columns
+
+
+def test_odd_payloads_lose_no_quotes_and_pass_no_other_text(spark):
+    big = 9007199254740993
+    bodies = [
+        f'{{"data":[5,{{"symbol":"A","volume":{big}}},null]}}',
+        '{"data":"[1]"}',
+        '{"data":[{"symbol":"B"}]} more',
+        '{"data":[{"symbol":"B"}]}{"data":[]}',
+        "{'data':[{'symbol':'B'}]}",
+        '{"data":[{"symbol":"B","open":NaN}]}',
+    ]
+    df = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    bars = bars_from_payloads(df, "body", ["id"]).orderBy("id", "position").collect()
+    assert [(r.id, r.position, r.Symbol, r.Volume) for r in bars] == [(0, 0, None, None), (0, 1, "A", big), (0, 2, None, None)]

@@ -33,7 +33,7 @@ def test_published_values_equal_the_bodies(spark, tables):
     for r in out:
         text = bytes(r.value).decode("utf-8")
         assert json.loads(text) == json.loads(bodies[r.response_id])
-        assert text == json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"), ensure_ascii=False) or True
+        assert text == json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
 def test_paging_equals_a_plain_pager(spark, tables):

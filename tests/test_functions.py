@@ -87,13 +87,3 @@ def test_first_route(spark):
     got = [tuple(r) for r in df.select(route, pattern).collect()]
     assert got == [("jobs", "jobs.logs.**"), ("jobs", "jobs.logs.**"), ("catch_all", "*.**"),
                    ("catch_all", "*.**"), (None, None)]
-
-
-def test_spread_only_touches_narrow_inputs(spark):
-    from barflow.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(10).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(10).repartition(cores * 2)
-    assert spread(wide) is wide

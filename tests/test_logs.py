@@ -94,3 +94,17 @@ def test_search_reads_an_existing_store(spark, tables, scratch):
     rows = found.collect()
     assert rows and all(r["index"].startswith("logs-2024010") for r in rows)
     assert "PartitionFilters" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_odd_log_line_stops_no_job(spark):
+    """Repeated keys and text where numbers belong; the lines are made up for the test."""
+    from barflow.operators import logs as O
+
+    lines = ['{"a":1,"a":2}'] + [
+        f'{{"dag_id":"d","task_id":"t","execution_date":"e","try_number":"1","offset":{offset},"message":"m"}}'
+        for offset in ('"abc"', "12.0", "7")
+    ]
+    schema = "tag string, time timestamp, record map<string,string>"
+    df = spark.createDataFrame([("jobs.logs", None, {"log": line}) for line in lines], schema)
+    assert O.merge_log_json(df).collect()[0].record["a"] == "2"
+    assert sorted(str(r.offset) for r in O.task_lines(df).collect())[0] == "7"
