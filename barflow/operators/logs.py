@@ -155,7 +155,7 @@ def posted_records(requests: DataFrame, path: str = "path", body: str = "body",
     """
     tag = F.regexp_replace(F.regexp_extract(F.col(path), r"^/*([^?#]*?)/*(?:[?#].*)?$", 1), "/+", ".")
     size = F.octet_length(F.col(body))
-    df = with_computed(requests, {"_rec": F.when(size <= max_bytes, F.from_json(F.col(body), "map<string,string>"))})
+    df = with_computed(requests, {"_rec": F.when(size <= max_bytes, object_map(F.col(body)))})
     reason = F.when(size > max_bytes, F.lit("too_large")).when(F.col("_rec").isNull(), F.lit("not_json"))
     out = df.select(tag.alias("tag"), F.col(time).alias("time"), F.col("_rec").alias("record"), reason.alias("reason"), body)
     return (

@@ -229,14 +229,15 @@ def raw_response_landing(spark: SparkSession, tables_dir: str, folder: str | Non
 
 
 def read_landed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Read landed response files, one JSON document per file named by its response id.
+    """Read landed response files, one JSON document per file.
 
+    The response id is the start of the file's name, or its folder's ``response_id=<id>``.
     A missing folder gives no rows; a broken file gives a row marked unreadable.
     """
     docs = read_json_documents(spark, folder)
     parsed = with_payload(docs, "text", ["symbol"])
     return parsed.select(
-        F.regexp_extract("name", r"^([0-9]+)", 1).cast("bigint").alias("response_id"),
+        F.regexp_extract("path", r"(?:/response_id=|/(?=[0-9]+[^/]*$))([0-9]+)", 1).try_cast("bigint").alias("response_id"),
         F.col("readable"),
         F.when(F.col("has_data"), F.size("quotes")).cast("bigint").alias("quotes"),
         F.col("pagination.count").alias("page_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,3 +217,38 @@ def task_attempt_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max_by("end", "try_no").alias("last_complete"),
         F.sum("errs").cast("bigint").alias("error_lines"),
     )
+
+
+def error_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places in the job code that log errors, ranked by number of errors.
+
+    A line that arrives twice or by two tags counts once: errors are distinct pairs of task
+    attempt and offset.  Counts are summed per attempt first, so a place that fails all the
+    time is never gathered in one task; the ranking runs over one row per place.
+    """
+    p = F.col("_log")
+    attempt = ["dag_id", "task_id", "execution_date", "try_number"]
+    lines = O.with_log_json(records(spark, tables_dir)).select(
+        "time", *[p.getItem(k).alias(k) for k in [*attempt, "offset", "filename", "lineno", "levelname"]]
+    )
+    errors = lines.where(L.is_error_level(F.col("levelname"), trim=True)).dropna(subset=[*attempt, "offset"])
+    times = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    place = ["filename", "lineno"]
+    per_line = errors.groupBy(*place, *attempt, "offset").agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    per_attempt = per_line.groupBy(*place, *attempt).agg(F.count(F.lit(1)).alias("errors"), *times)
+    places = per_attempt.groupBy(*place).agg(F.sum("errors").alias("errors"), F.count(F.lit(1)).alias("attempts"), *times)
+    return places.withColumn("rank", F.rank().over(Window.orderBy(F.desc("errors"))).cast("bigint"))
+
+
+def merged_log_sources(spark: SparkSession, forwarded: DataFrame, requests: DataFrame) -> DataFrame:
+    """Records forwarded by containers and those posted over HTTP, in one table.
+
+    ``forwarded`` has ``tag, time, record`` and ``requests`` has ``path, time, body``.  Posts that are
+    too large or hold no JSON object go to a reject table.
+    """
+    posted, rejects = O.posted_records(requests)
+    sink.append(rejects, fresh_dir(spark, "post_rejects"))
+    return O.merge_sources(
+        forwarded.select("tag", "time", F.lit("forwarded").alias("input"), "record"),
+        posted.select("tag", "time", F.lit("posted").alias("input"), "record"),
+    )

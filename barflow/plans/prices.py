@@ -269,3 +269,13 @@ def bar_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly first known open, last known close, low, high, volume and trading days per symbol."""
     return B.monthly(incremental_bars(spark, tables_dir))
+
+
+def flat_bar_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven price columns of every quote in the accepted documents, without page data.
+
+    A document without quotes gives one row of nulls, so none is lost.
+    """
+    docs = responses(spark, tables_dir).where(F.col("status") == 200)
+    parsed = with_payload(docs.select("body"), "body", BAR_QUOTE_FIELDS).where("readable")
+    return parsed.select(F.explode_outer("quotes").alias("quote")).select(*bar_columns()[:7])

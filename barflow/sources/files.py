@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DOCUMENT = T.StructType([T.StructField("name", T.StringType()), T.StructField("text", T.StringType())])
+_DOCUMENT = T.StructType([T.StructField(name, T.StringType()) for name in ("name", "text", "path")])
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -27,7 +27,7 @@ def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
         if _missing(err):
             return spark.createDataFrame([], _DOCUMENT)
         raise
-    return raw.select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("text"))
+    return raw.select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("text"), F.col("_metadata.file_path").alias("path"))
 
 
 def read_optional_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

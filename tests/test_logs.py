@@ -108,3 +108,24 @@ def test_one_odd_log_line_stops_no_job(spark):
     df = spark.createDataFrame([("jobs.logs", None, {"log": line}) for line in lines], schema)
     assert O.merge_log_json(df).collect()[0].record["a"] == "2"
     assert sorted(str(r.offset) for r in O.task_lines(df).collect())[0] == "7"
+
+
+def test_error_hotspots_equal_a_plain_count(spark, tables):
+    import json
+    from collections import defaultdict
+
+    from barflow.plans import logs
+
+    places = defaultdict(lambda: defaultdict(set))
+    for r in spark.read.parquet(f"{tables}/log_records.parquet").collect():
+        try:
+            line = json.loads((r.record or {}).get("log") or "")
+            attempt = tuple(str(line[k]) for k in ("dag_id", "task_id", "execution_date", "try_number"))
+            if str(line["levelname"]).strip().upper() in ("ERROR", "CRITICAL"):
+                places[line["filename"], str(line["lineno"])][attempt].add(line["offset"])
+        except (ValueError, KeyError, TypeError):
+            continue
+    want = {place: (sum(map(len, a.values())), len(a)) for place, a in places.items()}
+    found = logs.error_hotspots(spark, tables).collect()
+    assert {(r.filename, r.lineno): (r.errors, r.attempts) for r in found} == want
+    assert all(r["rank"] == 1 + sum(o.errors > r.errors for o in found) for r in found)

@@ -128,3 +128,19 @@ def test_flatten_envelopes_one_row_per_quote_or_one_null_row(spark, tables):
         data = body.get("data")
         expected += len(data) if isinstance(data, list) and data else 1
     assert flat.count() == expected
+
+
+def test_flat_projection_loses_no_document(spark, tables):
+    import json
+
+    from barflow.plans import prices
+
+    rows = 0
+    for r in spark.read.parquet(f"{tables}/api_responses.parquet").where("status = 200").collect():
+        try:
+            body = json.loads(r.body)
+        except ValueError:
+            continue
+        data = body.get("data") if isinstance(body, dict) else None
+        rows += max(1, len(data) if isinstance(data, list) else 1) if isinstance(body, dict) else 0
+    assert prices.flat_bar_projection(spark, tables).count() == rows
