@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.time import utc_date
 from barflow.operators.envelopes import bars_from_payloads
 from barflow.schemas import BAR_COLUMNS
 
@@ -141,6 +142,62 @@ def duplicate_versions(bars: DataFrame) -> DataFrame:
     )
 
 
+def version_history(bars: DataFrame) -> DataFrame:
+    """Every value each (Symbol, Date) has had, numbered from 1, and when it held.
+
+    ``bars`` also has ``requested_at``, ``response_id`` and ``position``, the order in which
+    values arrived.  Repeats of the value before are dropped within each request day first, so
+    a bar fetched again and again never gathers its rows: the second step sees one row per
+    change and day.
+    """
+    key, order = ["Symbol", "Date"], ["requested_at", "response_id", "position"]
+
+    def changes(df: DataFrame, *parts: str) -> DataFrame:
+        before = F.lag("_values").over(Window.partitionBy(*key, *parts).orderBy(*order))
+        return df.withColumn("_before", before).where(~F.col("_values").eqNullSafe(F.col("_before"))).drop("_before")
+
+    rows = keyed(bars).select(*key, *order, F.struct(*PRICE_COLUMNS).alias("_values"))
+    starts = changes(changes(rows.withColumn("_day", utc_date(F.col("requested_at"))), "_day"))
+    w = Window.partitionBy(*key).orderBy(*order)
+    return starts.select(
+        *key,
+        F.row_number().over(w).cast("bigint").alias("version"),
+        F.col("requested_at").alias("valid_from"),
+        F.lead("requested_at").over(w).alias("valid_to"),
+        "_values.*",
+    )
+
+
+def with_faults(bars: DataFrame) -> DataFrame:
+    """Add ``faults``, the names of the rules a bar breaks; empty for a sound bar.
+
+    ``missing``: a value is null; ``not_positive``: a price of zero or less, or a negative
+    volume; ``out_of_range``: Low above another price, or High below Open or Close.
+    """
+    incomplete = F.lit(False)
+    for name in ["Symbol", "Date", *PRICE_COLUMNS]:
+        incomplete = incomplete | F.col(name).isNull()
+    # least and greatest skip nulls, so an absent price breaks no other rule.
+    rules = {
+        "missing": incomplete,
+        "not_positive": (F.least("Open", "Close", "Low", "High") <= 0) | (F.col("Volume") < 0),
+        "out_of_range": (F.col("Low") > F.least("Open", "Close", "High")) | (F.col("High") < F.greatest("Open", "Close")),
+    }
+    return bars.withColumn("faults", F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])))
+
+
+def exchange_summary(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Bars, risers, fallers, mean growth ratio and volume per exchange and day."""
+    exchange = listings.select(F.col("symbol").alias("Symbol"), "exchange")
+    return bars.join(exchange, "Symbol").groupBy("exchange", "Date").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if(F.col("Growth") > 0).alias("risers"),
+        F.count_if(F.col("Growth") < 0).alias("fallers"),
+        F.avg("GrowthPct").alias("mean_growth_pct"),
+        F.try_sum("Volume").alias("volume"),
+    )
+
+
 def conform_to_serving(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Narrow bars to the serving table's 32-bit types, with its defaults for nulls.
 

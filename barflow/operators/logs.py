@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions import logs as L
@@ -109,6 +111,29 @@ def health(df: DataFrame) -> DataFrame:
     )
 
 
+def silences(df: DataFrame, gap: timedelta) -> DataFrame:
+    """Periods longer than ``gap`` in which a tag has no record between two that it has.
+
+    Two times in one slot of length ``gap`` are never further apart than that, so a silence
+    always lies between the last record of one slot and the first of the next slot in use.
+    Records are reduced to one row per tag and slot before any ordering.
+    """
+    gap_us = gap // timedelta(microseconds=1)
+    if gap_us < 1:
+        raise ValueError("gap must be a positive duration")
+    us = F.unix_micros("time")
+    slots = df.groupBy("tag", (us - F.pmod(us, F.lit(gap_us))).alias("_slot")).agg(
+        F.min("time").alias("silent_until"), F.max("time").alias("_last")
+    )
+    before = F.lag("_last").over(Window.partitionBy("tag").orderBy("_slot"))
+    length = F.unix_micros("silent_until") - F.unix_micros("silent_from")
+    return (
+        slots.withColumn("silent_from", before)
+        .where(length > gap_us)
+        .select("tag", "silent_from", "silent_until", (length / F.lit(1e6)).alias("seconds"))
+    )
+
+
 def task_lines(df: DataFrame, need_offset: bool = True) -> DataFrame:
     """Task-log lines: records whose log is a JSON object naming a task attempt.
 

@@ -10,6 +10,8 @@ hot connection gathered in one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,3 +124,25 @@ def change_log(registry: DataFrame, patches: DataFrame, bucket_size: int = 1_000
                       inserted.alias("inserted"))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
+
+
+def snapshot_diff(snapshots: DataFrame, start: date, end: date) -> DataFrame:
+    """One row per connection and field whose value differs between two days' snapshots.
+
+    A connection absent from a snapshot has null in every field there.  Text compares exactly.
+    """
+    def on(day: date) -> Column:
+        values = F.struct(*[F.col(f).cast("string").alias(f) for f in REGISTRY_FIELDS])
+        return F.max(F.when(F.col("taken_on") == F.lit(day), values))
+
+    both = snapshots.where(F.col("taken_on").isin(start, end)).groupBy("conn_id").agg(on(start).alias("old"), on(end).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    fields = [
+        F.struct(F.lit(f).alias("field"), F.col(f"old.{f}").alias("old_value"), F.col(f"new.{f}").alias("new_value"))
+        for f in REGISTRY_FIELDS
+    ]
+    return (
+        both.select("conn_id", change.alias("change"), F.inline(F.array(*fields)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select("conn_id", "field", "change", "old_value", "new_value")
+    )

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.json import canonical, is_object, json_type, object_map, variant
@@ -105,39 +103,40 @@ def missing_page_requests(spark: SparkSession, tables_dir: str, page_size: int =
 def recorded_endpoint(df: DataFrame) -> DataFrame:
     """Answers of the history endpoint replayed from recorded responses.
 
-    Keyed by (run_date, symbol, page_offset); where several good responses
-    answer the same request, the lowest response id is the answer.
+    Keyed by (run_date, symbol, page_offset), with each page's ``page_count`` and
+    ``page_total``; where several good responses answer the same request, the
+    lowest response id is the answer.
     """
     good = ok_pages(df).select(
-        "run_date", F.col("req_symbol").alias("symbol"), "page_offset", "response_id", "body"
+        "run_date", F.col("req_symbol").alias("symbol"), "page_offset", "response_id", "page_count", "page_total", "body"
     )
     return pick_per_key(good, ["run_date", "symbol", "page_offset"], ["response_id"], latest=False)
 
 
-def page_through(spark: SparkSession, endpoint: DataFrame, landing: str) -> DataFrame:
-    """Follow every symbol's history pages from offset 0 until the total is reached.
-
-    Each round asks the endpoint for the next page of every unfinished
-    (run_date, symbol) at once, lands the raw answers, and parses the landed
-    copy to find the next offset: ``offset + count`` while ``offset + count <
-    total`` and ``count > 0``.  A missing page ends that symbol's paging.
-    Each round reads only the previous round's landed pages, so the plan never
-    grows with the number of rounds.  Returns the landed pages with their
-    ``round`` and parsed pagination.
+def pages_reached(endpoint: DataFrame) -> DataFrame:
+    """The requests that following every symbol's pages from offset 0 gets an answer to.
+
+    After a page comes the one at ``offset + count``, while that is below the total and
+    ``count > 0``; a missing page ends the history.  Offsets only grow along the way, so one
+    walk over a symbol's page numbers in offset order follows it; bodies stay out of it.
     """
-    keys = ["run_date", "symbol", "page_offset"]
-    requests = endpoint.where(F.col("page_offset") == 0).select(*keys)
-    for round_no in count():
-        answers_path = f"{landing}/round={round_no}"
-        endpoint.join(requests, keys).write.mode("errorifexists").parquet(answers_path)
-        parsed = with_payload(spark.read.parquet(answers_path), "body", ["symbol"])
-        requests = parsed.select(
-            "run_date",
-            "symbol",
-            (F.col("page_offset") + F.col("pagination.count")).alias("page_offset"),
-        ).where((F.col("page_offset") < F.col("pagination.total")) & (F.col("pagination.count") > 0))
-        if requests.isEmpty():
-            break
+    page = F.struct(*[F.col(c).cast("bigint").alias(c) for c in ("page_offset", "page_count", "page_total")])
+    histories = endpoint.groupBy("run_date", "symbol").agg(F.array_sort(F.collect_list(page)).alias("_pages"))
+    start = F.struct(F.lit(0).cast("bigint").alias("wanted"), F.array().cast("array<bigint>").alias("reached"))
+
+    def follow(way: Column, p: Column) -> Column:
+        after = p["page_offset"] + p["page_count"]
+        wanted = F.when((p["page_count"] > 0) & (after < p["page_total"]), after)
+        reached = F.concat(way["reached"], F.array(p["page_offset"]))
+        return F.when(p["page_offset"] == way["wanted"], F.struct(wanted.alias("wanted"), reached.alias("reached"))).otherwise(way)
+
+    way = F.aggregate("_pages", start, follow)
+    return histories.select("run_date", "symbol", F.explode(way["reached"]).alias("page_offset"))
+
+
+def page_through(spark: SparkSession, endpoint: DataFrame, landing: str) -> DataFrame:
+    """Land every page received by following the histories, then parse the landed pages."""
+    endpoint.join(pages_reached(endpoint), ["run_date", "symbol", "page_offset"]).write.mode("errorifexists").parquet(landing)
     return with_payload(spark.read.parquet(landing), "body", ["symbol"])
 
 
@@ -150,20 +149,20 @@ def paged_history_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     served = fresh_dir(spark, "recorded_endpoint")
     recorded_endpoint(responses(spark, tables_dir)).write.parquet(served)
     pages = page_through(spark, spark.read.parquet(served), fresh_dir(spark, "history_pages"))
-    reach = F.col("page_offset") + F.col("pagination.count")
+    total = F.col("pagination.total")
     per_page = pages.select(
         "run_date",
         "symbol",
-        "round",
+        "page_offset",
         F.size("quotes").alias("_quotes"),
-        F.col("pagination.total").alias("_total"),
-        (reach >= F.col("pagination.total")).alias("_reached"),
+        total.alias("_total"),
+        (F.col("page_offset") + F.col("pagination.count") >= total).alias("_reached"),
     )
     return per_page.groupBy("run_date", "symbol").agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("_quotes").cast("bigint").alias("quotes"),
-        F.min_by("_total", "round").alias("total"),
-        F.coalesce(F.max_by("_reached", "round"), F.lit(False)).alias("complete"),
+        F.min_by("_total", "page_offset").alias("total"),
+        F.coalesce(F.max_by("_reached", "page_offset"), F.lit(False)).alias("complete"),
     )
 
 
@@ -307,5 +306,5 @@ def payload_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | No
         data_elements(F.col("text")).isNull(), F.lit("missing_data")
     )
     rejects = resp.unionByName(msgs).withColumn("reason", reason).where(F.col("reason").isNotNull())
-    sink.append(rejects.select("ref", "source", "reason", "payload"), rejects_path or fresh_dir(spark, "payload_rejects"))
-    return rejects.select("ref", "source", "reason")
+    stored = sink.stored(rejects.select("ref", "source", "reason", "payload"), rejects_path or fresh_dir(spark, "payload_rejects"))
+    return stored.select("ref", "source", "reason")

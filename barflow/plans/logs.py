@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,14 +40,16 @@ def split_oversized(df: DataFrame, posted_tags=POSTED_TAGS, limit: int = MAX_POS
     return df.where(~too_big), df.where(too_big)
 
 
-def write_routed(routed: DataFrame, store: str) -> None:
-    """Append routed records to the index store, one folder per index.
+def write_routed(accepted: DataFrame, store: str) -> None:
+    """Route records and append them to the index store, one folder per index.
 
     Range partitioning on (index, time) gives each task a narrow slice of
     indexes, so the store gets a few files per index instead of one per task
-    and index, and a busy day is still split across tasks by time.
+    and index, and a busy day is still split across tasks by time.  Tag and time
+    alone name the index, so the log lines are parsed once, after the shuffle.
     """
-    sink.append(routed.repartitionByRange("index", "time"), store, partition_by=["index"])
+    index = L.index_name(F.col("time"), L.is_job_tag(F.col("tag")))
+    sink.append(O.route(accepted.repartitionByRange(index, "time")), store, partition_by=["index"])
 
 
 def read_index_store(spark: SparkSession, store: str) -> DataFrame:
@@ -70,7 +74,7 @@ def log_routing(spark: SparkSession, tables_dir: str, store: str | None = None,
     """
     target = store or fresh_dir(spark, "log_indexes")
     accepted, oversized = split_oversized(records(spark, tables_dir))
-    write_routed(O.route(accepted), target)
+    write_routed(accepted, target)
     stored = read_index_store(spark, target)
     sink.append(O.rejects_of_routed(stored), f"{target}_errors")
     sink.append(oversized, f"{target}_oversized")
@@ -81,9 +85,7 @@ def log_routing(spark: SparkSession, tables_dir: str, store: str | None = None,
 
 def log_rejects(spark: SparkSession, tables_dir: str, errors_path: str | None = None) -> DataFrame:
     """Job-route records whose log is missing or not JSON, as the error output."""
-    rejects = O.job_rejects(records(spark, tables_dir))
-    sink.append(rejects, errors_path or fresh_dir(spark, "log_errors"))
-    return rejects
+    return sink.stored(O.job_rejects(records(spark, tables_dir)), errors_path or fresh_dir(spark, "log_errors"))
 
 
 def tag_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,15 +118,13 @@ def index_pattern_search(spark: SparkSession, tables_dir: str, pattern: str = "l
         raise ValueError("pattern must be a prefix followed by a single '*'")
     if store is None:
         store = fresh_dir(spark, "log_indexes")
-        write_routed(O.route(records(spark, tables_dir)), store)
+        write_routed(records(spark, tables_dir), store)
     return read_index_store(spark, store).where(F.col("index").startswith(pattern[:-1]))
 
 
 def log_health(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Records, errors and error rate per tag and UTC hour, appended to a monitoring table."""
-    metrics = O.health(records(spark, tables_dir))
-    sink.append(metrics, table or fresh_dir(spark, "log_health"))
-    return metrics
+    return sink.stored(O.health(records(spark, tables_dir)), table or fresh_dir(spark, "log_health"))
 
 
 def failure_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5, table: str | None = None) -> DataFrame:
@@ -132,8 +132,12 @@ def failure_alerts(spark: SparkSession, tables_dir: str, threshold: int = 5, tab
     if threshold < 1:
         raise ValueError("threshold must be a positive integer")
     alerts = O.health(records(spark, tables_dir)).where(F.col("errors") >= threshold)
-    sink.append(alerts, table or fresh_dir(spark, "log_alerts"))
-    return alerts
+    return sink.stored(alerts, table or fresh_dir(spark, "log_alerts"))
+
+
+def log_silences(spark: SparkSession, tables_dir: str, gap: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Periods longer than ``gap`` in which a service sent no logs, a sign of an outage."""
+    return O.silences(records(spark, tables_dir), gap)
 
 
 def log_text_search(spark: SparkSession, tables_dir: str, term: str = "traceback") -> DataFrame:

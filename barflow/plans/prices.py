@@ -29,6 +29,11 @@ def appended_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.response_bars(responses(spark, tables_dir)).select(*BAR_COLUMNS)
 
 
+def _write_bars(bars: DataFrame, path: str) -> None:
+    """Write a sorted bar table, keeping the parsed bars while their ranges are sampled."""
+    sink.fan_out(bars, [lambda df: sink.write_sorted(df, path)])
+
+
 def incremental_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar table a day-by-day incremental load ends with (first-loaded values)."""
     bars = B.response_bars(responses(spark, tables_dir), keep=["run_date", "response_id"])
@@ -93,7 +98,7 @@ def bar_table_compact(spark: SparkSession, tables_dir: str, table: str | None =
     """
     name = table or f"bars_{uuid.uuid4().hex[:12]}"
     original = fresh_dir(spark, "bars")
-    sink.write_sorted(appended_bars(spark, tables_dir), original, mode="append")
+    _write_bars(appended_bars(spark, tables_dir), original)
     sink.ensure_table(spark, "default", name, BAR, original)
     compacted = fresh_dir(spark, "bars_compact")
     sink.write_sorted(spark.table(f"`default`.`{name}`").distinct(), compacted, mode="errorifexists")
@@ -168,7 +173,8 @@ def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 1-based position for every bar of the de-duplicated table, in date order."""
-    return B.row_index(incremental_bars(spark, tables_dir))
+    keys = incremental_bars(spark, tables_dir).select("Symbol", "Date")
+    return B.row_index(sink.stored(keys, fresh_dir(spark, "bar_keys")))
 
 
 def daily_top_movers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -198,7 +204,8 @@ def listing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conform_serving_types(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Bars narrowed to the serving table's 32-bit types; unfit volumes go to a reject table."""
-    conformed, rejected = B.conform_to_serving(appended_bars(spark, tables_dir))
+    bars = sink.stored(appended_bars(spark, tables_dir), fresh_dir(spark, "bars"))
+    conformed, rejected = B.conform_to_serving(bars)
     sink.append(rejected, rejects_path or fresh_dir(spark, "serving_rejects"))
     return conformed
 
@@ -211,7 +218,7 @@ def bar_lookup(spark: SparkSession, tables_dir: str, symbol: str = "QVNT",
     Symbol/Date statistics cannot match are skipped.
     """
     table = fresh_dir(spark, "bars_serving")
-    sink.write_sorted(appended_bars(spark, tables_dir), table, mode="errorifexists")
+    _write_bars(appended_bars(spark, tables_dir), table)
     lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
     return (
         spark.read.schema(BAR)
@@ -279,3 +286,30 @@ def flat_bar_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = responses(spark, tables_dir).where(F.col("status") == 200)
     parsed = with_payload(docs.select("body"), "body", BAR_QUOTE_FIELDS).where("readable")
     return parsed.select(F.explode_outer("quotes").alias("quote")).select(*bar_columns()[:7])
+
+
+def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value a daily bar has had and when it held, to repeat reports with the prices known then."""
+    return B.version_history(B.response_bars(responses(spark, tables_dir), keep=["requested_at", "response_id"]))
+
+
+def bar_quarantine(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Load sound bars, put impossible ones into ``<table>_quarantine`` and list their faults."""
+    target = table or fresh_dir(spark, "bars_sound")
+    quarantine = f"{target}_quarantine"
+    bars = B.with_faults(B.response_bars(responses(spark, tables_dir), keep=["response_id"]))
+    sound = F.size("faults") == 0
+    sink.fan_out(
+        bars,
+        [
+            lambda df: sink.write_sorted(df.where(sound).select(*BAR_COLUMNS), target),
+            lambda df: sink.append(df.where(~sound), quarantine),
+        ],
+    )
+    faulty = spark.read.schema(bars.schema).parquet(quarantine)
+    return faulty.select("response_id", "position", F.explode("faults").alias("fault"), "Symbol", "Date")
+
+
+def exchange_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily market overview per exchange, over the de-duplicated bars of listed symbols."""
+    return B.exchange_summary(incremental_bars(spark, tables_dir), read_table(spark, tables_dir, "listings"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +37,13 @@ def registry_patch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patches that cannot be applied, with the first reason that holds."""
     patches = read_table(spark, tables_dir, "conn_patches")
     return R.classify(patches).where(F.col("reason").isNotNull()).select("patch_id", "reason")
+
+
+def registry_snapshot_diff(spark: SparkSession, tables_dir: str, start: date | None = None,
+                           end: date | None = None) -> DataFrame:
+    """Fields that differ between the registry snapshots of two days, by default the first and last."""
+    snapshots = read_table(spark, tables_dir, "conn_snapshots")
+    if start is None or end is None:
+        first, last = snapshots.agg(F.min("taken_on"), F.max("taken_on")).first()
+        start, end = start or first, end or last
+    return R.snapshot_diff(snapshots, start, end)

@@ -1,10 +1,11 @@
 """Streaming jobs: the quote topic and the collector's records processed as streams.
 
 Offline, the recorded topic and records are first exported into a folder of
-files with the broker's or collector's columns, and a file stream replays them;
-against a live broker the same operators run on ``read_broker_stream``.
-Every run has its own checkpoint, so a restart resumes exactly where the last
-committed micro-batch ended.
+files with the broker's or collector's columns, and a file stream replays them
+until they are used up; ``cut`` says how (see :func:`replay_topic`).  Against a
+live broker the same operators run on ``read_broker_stream``, by default on a
+10 second trigger for bars and 5 seconds for logs.  Every run has its own
+checkpoint, so a restart resumes exactly where the last committed micro-batch ended.
 """
 
 from __future__ import annotations
@@ -15,39 +16,32 @@ from pyspark.sql import functions as F
 from barflow.operators import bars as B
 from barflow.operators import messages as M
 from barflow.plans.logs import ROUTED
-from barflow.plans.prices import incremental_bars
+from barflow.plans.prices import incremental_bars, responses
 from barflow.schemas import BAR, BAR_COLUMNS, LOG_RECORD, MESSAGE
 from barflow.session import fresh_dir, read_table
-from barflow.sources.files import export_files
-from barflow.sources.messages import land_topic_segments, read_message_stream
+from barflow.sources.files import BATCH_BYTES, export_files, read_file_stream
 from barflow.streaming import bars as SB
 from barflow.streaming import logs as SL
 from barflow.streaming.runner import run_with_restarts, stop_after_commits
 from barflow.streaming.tables import latest_rows, read_batches
 
 BAR_TRIGGER = {"processingTime": "10 seconds"}
-LOG_TRIGGER = {"processingTime": "5 seconds"}
 # Draining what a stopped query left behind, as fast as micro-batches allow.
 DRAIN = {"availableNow": True}
 
 
-def _rows(spark: SparkSession, folder: str) -> int:
-    """Rows in a replay folder (Parquet footers only), the input a bounded run must consume."""
-    return spark.read.parquet(folder).count()
-
-
-def replay_topic(spark: SparkSession, tables_dir: str, segments: int = 4) -> str:
-    """Export the recorded quote topic as segment files; returns the folder."""
+def replay_topic(spark: SparkSession, tables_dir: str, rows_per_file: int = 10_000, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The recorded quote topic as a stream of micro-batches of up to ``batch_bytes``."""
     folder = fresh_dir(spark, "topic_replay")
-    land_topic_segments(read_table(spark, tables_dir, "quote_messages"), folder, segments)
-    return folder
+    export_files(read_table(spark, tables_dir, "quote_messages"), folder, rows_per_file)
+    return read_file_stream(spark, folder, MESSAGE, batch_bytes)
 
 
-def replay_records(spark: SparkSession, tables_dir: str, files: int = 4) -> str:
-    """Export the collector's recorded log records as files; returns the folder."""
+def replay_records(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The collector's recorded log records as a stream of micro-batches of up to ``batch_bytes``."""
     folder = fresh_dir(spark, "records_replay")
-    export_files(read_table(spark, tables_dir, "log_records"), folder, files)
-    return folder
+    export_files(read_table(spark, tables_dir, "log_records"), folder, rows_per_file)
+    return read_file_stream(spark, folder, LOG_RECORD, batch_bytes)
 
 
 def _bars_table(spark: SparkSession, table: str) -> DataFrame:
@@ -55,50 +49,48 @@ def _bars_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], BAR) if changes is None else changes.select(*BAR_COLUMNS)
 
 
-def stream_bar_load(spark: SparkSession, tables_dir: str, attempts: int = 3, delay_s: float = 10.0) -> DataFrame:
-    """Stream the topic into the bar table, one bar per quote, on a 10 second trigger.
+def stream_bar_load(spark: SparkSession, tables_dir: str, attempts: int = 3, delay_s: float = 10.0, **cut) -> DataFrame:
+    """Stream the topic into the bar table, one bar per quote.
 
     Unparsable messages go to a reject table; a failed query is restarted from
     its checkpoint (``attempts`` starts in all, ``delay_s`` apart) and the last
     failure is raised.  Returns the bar table once every message is processed.
     """
-    source = replay_topic(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "stream_bars"), fresh_dir(spark, "checkpoints")
-    stream = read_message_stream(spark, source, MESSAGE)
-    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, BAR_TRIGGER), attempts, delay_s,
-                      expected_rows=_rows(spark, source))
+    stream = replay_topic(spark, tables_dir, **cut)
+    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, DRAIN), attempts, delay_s)
     return _bars_table(spark, table)
 
 
 def stream_resume_after_stop(spark: SparkSession, tables_dir: str, attempts: int = 3, delay_s: float = 10.0) -> DataFrame:
-    """Stop the stream bar load after its first committed micro-batch, then resume it.
+    """Stop the stream bar load halfway through the topic, then resume it.
 
-    The restart reuses the checkpoint and drains the rest of the topic; the
-    table must then equal an uninterrupted run.
+    The load is stopped after its first committed micro-batch, while half of the
+    messages have yet to arrive.  The restart reuses the checkpoint and drains the
+    rest; the table must then equal an uninterrupted run.
     """
-    source = replay_topic(spark, tables_dir, segments=4)
-    table, ckpt = fresh_dir(spark, "stream_bars"), fresh_dir(spark, "checkpoints")
-    first = SB.start_bar_load(read_message_stream(spark, source, MESSAGE, max_files_per_trigger=1), table, ckpt,
-                              BAR_TRIGGER)
-    stop_after_commits(first, batches=1)
-    rest = read_message_stream(spark, source, MESSAGE)
-    run_with_restarts(lambda: SB.start_bar_load(rest, table, ckpt, DRAIN), attempts, delay_s)
+    messages = read_table(spark, tables_dir, "quote_messages")
+    early = F.pmod("offset", F.lit(2)) == 0
+    source, table, ckpt = (fresh_dir(spark, name) for name in ("topic_replay", "stream_bars", "checkpoints"))
+    export_files(messages.where(early), source)
+    stream = read_file_stream(spark, source, MESSAGE)
+    stop_after_commits(SB.start_bar_load(stream, table, ckpt, BAR_TRIGGER), batches=1)
+    export_files(messages.where(~early), source)
+    run_with_restarts(lambda: SB.start_bar_load(stream, table, ckpt, DRAIN), attempts, delay_s)
     return _bars_table(spark, table)
 
 
-def stream_latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_bar(spark: SparkSession, tables_dir: str, **cut) -> DataFrame:
     """The latest bar of every symbol, kept current as the quote stream flows.
 
     Per symbol: the greatest Date, then the latest message (timestamp,
     partition, offset); older dates arriving late never replace it.
     """
-    source = replay_topic(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "latest_bars"), fresh_dir(spark, "checkpoints")
-    stream = read_message_stream(spark, source, MESSAGE)
+    stream = replay_topic(spark, tables_dir, **cut)
     cols = ["Symbol", "Date", *SB.ORDER, "Open", "Close", "Low", "High", "Volume"]
     run_with_restarts(
-        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol"], ["Date", *SB.ORDER], cols, BAR_TRIGGER),
-        expected_rows=_rows(spark, source),
+        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol"], ["Date", *SB.ORDER], cols, DRAIN)
     )
     changes = read_batches(spark, table)
     if changes is None:
@@ -109,15 +101,13 @@ def stream_latest_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("timestamp").alias("updated_at"))
 
 
-def stream_bar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_bar_upsert(spark: SparkSession, tables_dir: str, **cut) -> DataFrame:
     """Stream bars into a table keyed by (Symbol, Date); the newest message's values win."""
-    source = replay_topic(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "upserted_bars"), fresh_dir(spark, "checkpoints")
-    stream = read_message_stream(spark, source, MESSAGE)
+    stream = replay_topic(spark, tables_dir, **cut)
     cols = [*BAR_COLUMNS, *SB.ORDER]
     run_with_restarts(
-        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol", "Date"], SB.ORDER, cols, BAR_TRIGGER),
-        expected_rows=_rows(spark, source),
+        lambda: SB.start_keyed_upsert(stream, table, ckpt, ["Symbol", "Date"], SB.ORDER, cols, DRAIN)
     )
     changes = read_batches(spark, table)
     if changes is None:
@@ -142,25 +132,54 @@ def bar_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
                        "batch_close", "stream_close", same.alias("same_close"))
 
 
-def log_routing_stream(spark: SparkSession, tables_dir: str, echo_console: bool = True) -> DataFrame:
-    """Route the collector's records continuously (5 second trigger) into the daily indexes."""
-    source = replay_records(spark, tables_dir)
+def unified_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and day the most recently received bar, whether from a response or a message.
+
+    At equal times a response goes before a message; then the highest response id, or topic,
+    partition and offset, and the first quote in it.
+    """
+    batch = B.response_bars(responses(spark, tables_dir), keep=["response_id", "requested_at"])
+    stream = M.message_bars(read_table(spark, tables_dir, "quote_messages"), [*M.MESSAGE_ID, "timestamp"])
+    bars = (
+        batch.withColumnRenamed("requested_at", "received_at").withColumn("source", F.lit("batch"))
+        .unionByName(
+            stream.withColumnRenamed("timestamp", "received_at").withColumn("source", F.lit("stream")),
+            allowMissingColumns=True,
+        )
+        .withColumns({"_batch": F.col("source") == "batch", "_first": -F.col("position")})
+    )
+    order = ["received_at", "_batch", "response_id", *M.MESSAGE_ID, "_first"]
+    newest = B.pick_per_key(B.keyed(bars), ["Symbol", "Date"], order, latest=True)
+    return newest.select(*BAR_COLUMNS, "source", "received_at")
+
+
+def log_routing_stream(spark: SparkSession, tables_dir: str, echo_console: bool = True, **cut) -> DataFrame:
+    """Route the collector's records continuously into the daily indexes."""
     store, ckpt = fresh_dir(spark, "log_indexes"), fresh_dir(spark, "checkpoints")
-    stream = spark.readStream.schema(LOG_RECORD).parquet(source)
-    run_with_restarts(lambda: SL.start_routing(stream, store, ckpt, echo_console, LOG_TRIGGER),
-                      expected_rows=_rows(spark, source))
+    stream = replay_records(spark, tables_dir, **cut)
+    run_with_restarts(lambda: SL.start_routing(stream, store, ckpt, echo_console, DRAIN))
     routed = read_batches(spark, store)
     if routed is None:
         return spark.createDataFrame([], ROUTED).select("tag", "time", "index", "parsed", "record")
     return routed.select("tag", "time", "index", "parsed", "record")
 
 
-def log_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_log_rejects(spark: SparkSession, tables_dir: str, **cut) -> DataFrame:
+    """Job-route records that cannot be parsed, collected as they arrive."""
+    table, ckpt = fresh_dir(spark, "log_errors"), fresh_dir(spark, "checkpoints")
+    stream = replay_records(spark, tables_dir, **cut)
+    run_with_restarts(lambda: SL.start_rejects(stream, table, ckpt, DRAIN))
+    rejects = read_batches(spark, table)
+    if rejects is None:
+        return spark.createDataFrame([], "tag string, time timestamp, reason string, record map<string,string>")
+    return rejects.select("tag", "time", "reason", "record")
+
+
+def log_health_stream(spark: SparkSession, tables_dir: str, **cut) -> DataFrame:
     """Hourly records, errors and error rate per tag, kept current as records arrive."""
-    source = replay_records(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "log_health"), fresh_dir(spark, "checkpoints")
-    stream = spark.readStream.schema(LOG_RECORD).parquet(source)
-    run_with_restarts(lambda: SL.start_health(stream, table, ckpt, LOG_TRIGGER), expected_rows=_rows(spark, source))
+    stream = replay_records(spark, tables_dir, **cut)
+    run_with_restarts(lambda: SL.start_health(stream, table, ckpt, DRAIN))
     changes = read_batches(spark, table)
     if changes is None:
         return spark.createDataFrame([], "tag string, hour timestamp, records bigint, errors bigint, error_rate double")
@@ -168,13 +187,11 @@ def log_health_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.select("tag", "hour", "records", "errors", "error_rate")
 
 
-def failure_alerts_stream(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+def failure_alerts_stream(spark: SparkSession, tables_dir: str, threshold: int = 5, **cut) -> DataFrame:
     """Each tag-hour alert raised once, when its error count reaches ``threshold``."""
-    source = replay_records(spark, tables_dir)
     table, ckpt = fresh_dir(spark, "log_alerts"), fresh_dir(spark, "checkpoints")
-    stream = spark.readStream.schema(LOG_RECORD).parquet(source)
-    run_with_restarts(lambda: SL.start_alerts(stream, table, ckpt, threshold, LOG_TRIGGER),
-                      expected_rows=_rows(spark, source))
+    stream = replay_records(spark, tables_dir, **cut)
+    run_with_restarts(lambda: SL.start_alerts(stream, table, ckpt, threshold, DRAIN))
     alerts = read_batches(spark, table)
     if alerts is None:
         return spark.createDataFrame([], "tag string, hour timestamp, raised_at timestamp")

@@ -83,17 +83,20 @@ def topic_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Values delivered more than once byte for byte: the producer's retries."""
+    """Values delivered more than once byte for byte: the producer's retries.
+
+    Values are compared by hash and length, so whole messages are never shuffled.
+    """
     m = messages(spark, tables_dir).where(F.col("value").isNotNull())
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (
-        m.groupBy("value")
+        m.groupBy(F.sha2("value", 256), F.octet_length("value").cast("bigint").alias("value_bytes"))
         .agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
         .where(F.col("copies") >= 2)
         .select(
             F.col("_first.partition").alias("partition"),
             F.col("_first.offset").alias("offset"),
             "copies",
-            F.octet_length("value").cast("bigint").alias("value_bytes"),
+            "value_bytes",
         )
     )

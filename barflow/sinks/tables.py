@@ -33,6 +33,12 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Append rows to a Parquet table and return the table as stored, so ``df`` is computed once."""
+    append(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with a declared schema; an absent folder reads as no rows."""
     from pyspark.errors import AnalysisException

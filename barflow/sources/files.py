@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BATCH_BYTES = 100 * 1024**3
+
 _DOCUMENT = T.StructType([T.StructField(name, T.StringType()) for name in ("name", "text", "path")])
 
 
@@ -40,16 +42,17 @@ def read_optional_parquet(spark: SparkSession, path: str, schema: T.StructType)
         raise
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered CSV, inferring column types (one extra pass over the data)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+def read_file_stream(spark: SparkSession, folder: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a folder as a stream: each new Parquet file is new rows.
 
+    ``batch_bytes`` bounds a micro-batch, which always takes at least one file.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
-def literal_rows(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
-    """A small table from tuples and column names."""
-    return spark.createDataFrame(rows, names)
 
+def export_files(df: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+    """Add a table's rows to ``folder`` as Parquet files, for a file stream to replay.
 
-def export_files(df: DataFrame, folder: str, files: int) -> None:
-    """Write a table into ``folder`` as about ``files`` Parquet files, for a file stream to replay."""
-    df.repartition(files).write.mode("errorifexists").parquet(folder)
+    Every task writes what it reads, so the number of files follows the size of the table.
+    """
+    df.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -55,19 +55,6 @@ def read_topic_files(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     return spark.read.schema(TOPIC_FILE).parquet(f"{folder}/topic={topic}")
 
 
-def read_message_stream(spark: SparkSession, path: str, schema: T.StructType = MESSAGE,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read landed messages as a stream; each new file is new messages.
-
-    ``max_files_per_trigger`` bounds a micro-batch, like the broker's
-    ``maxOffsetsPerTrigger``.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def read_broker_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
                        max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to ``topic`` on the broker (needs the broker connector on the classpath)."""
@@ -80,22 +67,3 @@ def read_broker_stream(spark: SparkSession, servers: str, topic: str, starting:
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load()
-
-
-def land_topic_segments(messages: DataFrame, folder: str, segments_per_partition: int = 4) -> None:
-    """Export recorded messages as segment files, in offset order per partition.
-
-    The messages are range-partitioned on (topic, partition, offset) into
-    ``segments_per_partition`` files per broker partition, each covering a run
-    of consecutive offsets, so a file stream replays the topic in several
-    micro-batches as the broker would.  Range boundaries come from a sample,
-    so no task ever orders a whole broker partition.
-    """
-    partitions = messages.select("topic", "partition").distinct().count()
-    files = max(1, partitions * segments_per_partition)
-    (
-        messages.repartitionByRange(files, "topic", "partition", "offset")
-        .sortWithinPartitions("topic", "partition", "offset")
-        .write.mode("errorifexists")
-        .parquet(folder)
-    )

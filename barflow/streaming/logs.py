@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barflow.functions.time import utc_date
 from barflow.operators import logs as O
 from barflow.sinks.console import echo
 from barflow.sinks.tables import fan_out
@@ -33,6 +34,16 @@ def start_routing(stream: DataFrame, store: str, checkpoint: str, echo_console:
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
+def start_rejects(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append job-route records whose log line cannot be parsed to an error table."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        write_batch(O.job_rejects(batch), table, batch_id)
+
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
 def health_state(stream: DataFrame) -> DataFrame:
     """Running records and errors per (tag, hour), kept in the state store.
 
@@ -62,7 +73,8 @@ def start_alerts(stream: DataFrame, table: str, checkpoint: str, threshold: int,
     """Raise each tag-hour alert once, in the micro-batch where its errors reach ``threshold``.
 
     A batch drops alerts an earlier batch already raised, so a batch replayed
-    after a crash raises nothing twice.
+    after a crash raises nothing twice.  Alerts are stored by day, and a batch
+    reads only those of the days it has alerts for.
     """
     errors = (
         O.with_health_fields(stream)
@@ -73,11 +85,13 @@ def start_alerts(stream: DataFrame, table: str, checkpoint: str, threshold: int,
 
     def raise_new(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        due = batch.where(F.col("errors") >= threshold).select("tag", "hour")
+        due = batch.where(F.col("errors") >= threshold).select("tag", "hour", utc_date(F.col("hour")).alias("day"))
         earlier = read_batches(spark, table, below=batch_id)
         if earlier is not None:
-            due = due.join(earlier.select("tag", "hour"), ["tag", "hour"], "left_anti")
-        write_batch(due.withColumn("raised_at", F.current_timestamp()), table, batch_id)
+            days = [r.day for r in due.select("day").distinct().collect()]
+            raised = earlier.where(F.col("day").isin(days)).select("tag", "hour")
+            due = due.join(raised, ["tag", "hour"], "left_anti")
+        write_batch(due.withColumn("raised_at", F.current_timestamp()), table, batch_id, partition_by=["day"])
 
     writer = errors.writeStream.outputMode("update").foreachBatch(raise_new)
     writer = writer.option("checkpointLocation", checkpoint)

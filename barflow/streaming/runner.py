@@ -13,28 +13,22 @@ log = logging.getLogger(__name__)
 
 
 def run_with_restarts(start: Callable[[], StreamingQuery], attempts: int = 3, delay_s: float = 10.0,
-                      bounded: bool = True, expected_rows: int | None = None,
-                      sleep: Callable[[float], None] = time.sleep) -> None:
+                      bounded: bool = True, sleep: Callable[[float], None] = time.sleep) -> None:
     """Run a streaming query, restarting it from its checkpoint when it fails.
 
     ``attempts`` counts every start; attempts are ``delay_s`` seconds apart.
     After the last failed attempt the failure is raised.  A ``bounded`` run
-    stops once the input is consumed: when ``expected_rows`` is given, as soon
-    as the committed micro-batches (counted once per batch id, across
-    attempts) have read that many rows; otherwise when everything available
-    at start is processed.  An unbounded run goes on until it is stopped.
+    stops when everything available is processed; any other goes on until it
+    is stopped.
     """
-    ledger: dict[int, int] = {}
     for attempt in range(1, attempts + 1):
         query = start()
         try:
             if not bounded:
                 query.awaitTermination()
-            elif expected_rows is None:
+            else:
                 query.processAllAvailable()
                 query.stop()
-            else:
-                _wait_for_rows(query, ledger, expected_rows)
             return
         except StreamingQueryException as err:
             try:
@@ -47,25 +41,15 @@ def run_with_restarts(start: Callable[[], StreamingQuery], attempts: int = 3, de
             sleep(delay_s)
 
 
-def _wait_for_rows(query: StreamingQuery, ledger: dict[int, int], expected_rows: int) -> None:
-    while True:
-        for progress in query.recentProgress:
-            ledger[progress["batchId"]] = progress["numInputRows"]
-        if sum(ledger.values()) >= expected_rows:
-            query.stop()
-            return
-        if query.awaitTermination(0.1):
-            return
-
-
 def stop_after_commits(query: StreamingQuery, batches: int = 1, timeout_s: float = 600.0) -> int:
-    """Stop a running query once it has committed ``batches`` micro-batches with input.
+    """Stop a running query once it has committed ``batches`` micro-batches.
 
     Returns the id of the last committed batch seen.
     """
     deadline = time.monotonic() + timeout_s
     while time.monotonic() < deadline:
-        done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+        # Idle triggers report progress too, but add no batch.
+        done = [p for p in query.recentProgress if "addBatch" in p["durationMs"]]
         if len(done) >= batches:
             query.stop()
             return done[-1]["batchId"]

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import pick_per_key
 
 COMMITS = "_commits"
+# First letter of an attempt's name: one batch's rows, or all rows up to and including that batch.
+ONE_BATCH, FOLDED = "a", "f"
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -33,10 +35,10 @@ def _filesystem(spark: SparkSession, path: str):
     return jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf), jvm
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), kind: str = ONE_BATCH) -> None:
     """Write one micro-batch attempt, then mark it committed."""
     spark = df.sparkSession
-    attempt = f"a{uuid.uuid4().hex}"
+    attempt = f"{kind}{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -84,12 +86,14 @@ def _missing(err: Exception) -> bool:
 def read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     """Rows of the committed micro-batches (optionally only batches before ``below``).
 
-    Only the committed attempt folders are read, one per batch id; the list
-    holds one entry per micro-batch.
+    Only the committed attempt folders are read: the last compaction, and one per
+    micro-batch after it.
     """
     chosen = {b: a for b, a in committed_attempts(spark, path).items() if below is None or b < below}
     if not chosen:
         return None
+    start = max((b for b, a in chosen.items() if a.startswith(FOLDED)), default=min(chosen))
+    chosen = {b: a for b, a in chosen.items() if b >= start}
     folders = [f"{path}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
     try:
         rows = spark.read.option("basePath", path).parquet(*folders)
@@ -105,19 +109,13 @@ def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return pick_per_key(changes, list(keys), list(order), latest=True)
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], target: str,
-            upto_batch: int | None = None) -> DataFrame:
-    """Rewrite a change log as its current table (one row per key) in a new folder.
+def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
+            upto_batch: int | None = None) -> None:
+    """Fold a change log's batches into its current rows, one per key, where readers then start.
 
-    Only batches up to ``upto_batch`` are folded in, so a stream still writing
-    later batches is not raced; readers switch to the compacted folder plus the
-    later batches.  Returns the compacted table as written.
+    The rows are stored as another attempt of the last folded batch (``upto_batch``, or the
+    newest), so a stream may go on writing later batches meanwhile.
     """
-    changes = read_batches(spark, path)
-    if changes is None:
-        raise FileNotFoundError(path)
-    if upto_batch is not None:
-        changes = changes.where(F.col("batch_id") <= upto_batch)
-    current = latest_rows(changes, keys, order)
-    current.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    last = max(committed_attempts(spark, path)) if upto_batch is None else upto_batch
+    current = latest_rows(read_batches(spark, path, below=last + 1), keys, order)
+    write_batch(current.drop("batch_id").repartitionByRange(*keys), path, last, kind=FOLDED)

@@ -85,17 +85,14 @@ def test_flat_projection_equals_the_typed_bars(spark, tables):
 
 def test_stream_appends_bars_to_a_database_table(spark, tables):
     from barflow.plans import streams
-    from barflow.schemas import MESSAGE
     from barflow.session import fresh_dir
-    from barflow.sources.messages import read_message_stream
     from barflow.streaming.bars import start_jdbc_load
     from barflow.streaming.runner import run_with_restarts
 
     # An embedded in-memory database that lives only inside this test's JVM.
     url = "jdbc:derby:memory:barflow_stream;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    source = streams.replay_topic(spark, tables)
-    stream = read_message_stream(spark, source, MESSAGE)
+    stream = streams.replay_topic(spark, tables)
     run_with_restarts(lambda: start_jdbc_load(stream, url, "STREAM_BARS", fresh_dir(spark, "ck"), props, {"availableNow": True}))
     back = spark.read.format("jdbc").option("url", url).option("dbtable", "STREAM_BARS").options(**props).load()
     m = spark.read.parquet(f"{tables}/quote_messages.parquet")

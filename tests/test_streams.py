@@ -43,6 +43,26 @@ def test_stream_latest_bar_per_symbol(spark, tables):
     assert got == {k: v[1] for k, v in want.items()}
 
 
+def test_results_do_not_depend_on_the_micro_batches(spark, tables):
+    cut = {"rows_per_file": 150, "batch_bytes": 1}
+    assert _bag(streams.stream_bar_load(spark, tables, **cut)) == _bag(_batch_bars(spark, tables))
+    assert _bag(streams.stream_bar_upsert(spark, tables, **cut)) == _bag(streams.upserted_bars(spark, tables).select(*BAR_COLUMNS))
+    cut["rows_per_file"] = 4000
+    assert _bag(streams.log_health_stream(spark, tables, **cut)) == _bag(logs.log_health(spark, tables))
+    assert _bag(streams.stream_log_rejects(spark, tables, **cut)) == _bag(logs.log_rejects(spark, tables))
+    alerts = [(r.tag, r.hour) for r in streams.failure_alerts_stream(spark, tables, **cut).collect()]
+    assert sorted(alerts) == sorted((r.tag, r.hour) for r in logs.failure_alerts(spark, tables).collect())
+
+
+def test_streams_of_empty_tables_end_with_empty_tables(spark, tables, scratch):
+    for name in ["quote_messages", "log_records"]:
+        spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in [streams.stream_bar_load, streams.stream_resume_after_stop, streams.stream_latest_bar,
+                streams.stream_bar_upsert, streams.log_routing_stream, streams.stream_log_rejects,
+                streams.log_health_stream, streams.failure_alerts_stream]:
+        assert job(spark, scratch).collect() == []
+
+
 def test_log_streams_equal_batch(spark, tables):
     assert _bag(streams.log_routing_stream(spark, tables)) == _bag(logs.log_routing(spark, tables))
     assert _bag(streams.log_health_stream(spark, tables)) == _bag(logs.log_health(spark, tables))
@@ -74,14 +94,21 @@ def test_restarts_three_times_then_raises():
 
 
 def test_compacting_a_change_log_keeps_the_current_rows(spark, scratch):
-    from barflow.streaming.tables import compact, write_batch
+    from barflow.streaming.tables import compact, read_batches, write_batch
 
     rows = [("A", 1, 10.0), ("B", 1, 5.0)]
     write_batch(spark.createDataFrame(rows, "k string, v int, x double"), f"{scratch}/log", 0)
     write_batch(spark.createDataFrame([("A", 2, 11.0)], "k string, v int, x double"), f"{scratch}/log", 1)
     write_batch(spark.createDataFrame([("A", 3, 12.0)], "k string, v int, x double"), f"{scratch}/log", 2)
-    out = compact(spark, f"{scratch}/log", ["k"], ["batch_id"], f"{scratch}/compact", upto_batch=1)
-    assert sorted((r.k, r.v) for r in out.collect()) == [("A", 2), ("B", 1)]
+    compact(spark, f"{scratch}/log", ["k"], ["batch_id"], upto_batch=1)
+
+    def read(**part):
+        return sorted((r.k, r.v) for r in read_batches(spark, f"{scratch}/log", **part).collect())
+
+    assert read(below=2) == [("A", 2), ("B", 1)]
+    assert read() == [("A", 2), ("A", 3), ("B", 1)]
+    compact(spark, f"{scratch}/log", ["k"], ["batch_id"])
+    assert read() == [("A", 3), ("B", 1)]
 
 
 def test_a_replayed_micro_batch_replaces_its_own_output(spark, scratch):
@@ -96,16 +123,13 @@ def test_a_replayed_micro_batch_replaces_its_own_output(spark, scratch):
 
 
 def test_stop_happens_before_the_end_of_the_topic(spark, tables):
-    from barflow.schemas import MESSAGE
     from barflow.session import fresh_dir
-    from barflow.sources.messages import read_message_stream
     from barflow.streaming import bars as SB
     from barflow.streaming.runner import stop_after_commits
     from barflow.streaming.tables import read_batches
 
-    source = streams.replay_topic(spark, tables, segments=4)
+    stream = streams.replay_topic(spark, tables, rows_per_file=100, batch_bytes=1)
     table, ckpt = fresh_dir(spark, "t_bars"), fresh_dir(spark, "t_ckpt")
-    stream = read_message_stream(spark, source, MESSAGE, max_files_per_trigger=1)
     stop_after_commits(SB.start_bar_load(stream, table, ckpt, streams.BAR_TRIGGER), batches=1)
     partial = read_batches(spark, table).count()
     assert 0 < partial < _batch_bars(spark, tables).count()
