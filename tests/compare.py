@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "listings", "api_responses", "quote_messages", "log_records",
-    "conn_registry", "conn_patches", "job_event_log",
+    "conn_registry", "conn_patches", "conn_snapshots", "job_event_log",
 ]
 
 

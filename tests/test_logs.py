@@ -129,3 +129,15 @@ def test_error_hotspots_equal_a_plain_count(spark, tables):
     found = logs.error_hotspots(spark, tables).collect()
     assert {(r.filename, r.lineno): (r.errors, r.attempts) for r in found} == want
     assert all(r["rank"] == 1 + sum(o.errors > r.errors for o in found) for r in found)
+
+
+def test_a_silence_is_longer_than_the_gap(spark):
+    from datetime import datetime, timedelta
+
+    from barflow.operators.logs import silences
+
+    start = datetime(1969, 12, 31, 23, 30)
+    minutes = [0, 0, 20, 80, 140.001, 500, 501]
+    df = spark.createDataFrame([("t", start + timedelta(minutes=m)) for m in minutes], "tag string, time timestamp")
+    got = [(round((r.silent_from - start).total_seconds() / 60, 3), round(r.seconds / 60, 3)) for r in silences(df, timedelta(hours=1)).collect()]
+    assert sorted(got) == [(80.0, 60.001), (140.001, 359.999)]

@@ -144,3 +144,17 @@ def test_flat_projection_loses_no_document(spark, tables):
         data = body.get("data") if isinstance(body, dict) else None
         rows += max(1, len(data) if isinstance(data, list) else 1) if isinstance(body, dict) else 0
     assert prices.flat_bar_projection(spark, tables).count() == rows
+
+
+def test_bar_versions_count_a_value_that_returns(spark):
+    from datetime import date, datetime
+
+    from barflow.operators.bars import version_history
+
+    day = date(2024, 1, 2)
+    seen = [(1, 5, 1.0), (2, 5, 1.0), (3, 6, 1.0), (4, 6, 2.0), (5, 7, 2.0), (6, 8, 1.0), (7, 9, None), (8, 9, None)]
+    rows = [("A", day, close, datetime(2024, 1, d), rid, 0) for rid, d, close in seen]
+    bars = spark.createDataFrame(rows, "Symbol string, Date date, Close double, requested_at timestamp, response_id long, position int")
+    bars = bars.selectExpr("*", "1D Open", "1D Low", "1D High", "1L Volume")
+    got = [(r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.Close) for r in version_history(bars).orderBy("version").collect()]
+    assert got == [(1, 5, 6, 1.0), (2, 6, 8, 2.0), (3, 8, 9, 1.0), (4, 9, None, None)]

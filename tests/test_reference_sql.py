@@ -18,7 +18,9 @@ def test_job_matches_reference_sql(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", ["batch_bar_load", "daily_incremental_load", "log_health", "task_log_assembly",
-                                  "registry_patch_rejects", "app_run_summary", "envelope_parse", "payload_rejects"])
+                                  "registry_patch_rejects", "app_run_summary", "envelope_parse", "payload_rejects",
+                                  "log_silences", "registry_snapshot_diff", "bar_version_history", "bar_quarantine",
+                                  "exchange_daily_summary", "unified_bars", "stream_log_rejects"])
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = str(data_root / "odd")
     problems = diff(job(name)(spark, odd), duckdb_result(odd, SQL[name]))
