@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators import messages as M
+from barflow.operators.envelopes import BAR_QUOTE_FIELDS, bar_columns
 from barflow.schemas import BAR_COLUMNS
 from barflow.sinks.tables import fan_out
 from barflow.streaming.tables import write_batch
@@ -14,12 +15,17 @@ from barflow.streaming.tables import write_batch
 ORDER = ["timestamp", "partition", "offset"]
 
 
-def bars_and_rejects(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bars of a message stream, and the messages that yield none with the reason."""
-    p = M.parsed(stream, None, [*M.MESSAGE_ID, "timestamp", "value"])
+def parsed_rows(messages: DataFrame) -> DataFrame:
+    """One row per quote, and one per message that yields none with the ``reason`` and its value."""
+    p = M.parsed(messages, BAR_QUOTE_FIELDS, [*M.MESSAGE_ID, "timestamp", "value"])
     reason = F.when(~F.col("readable"), F.lit("malformed")).when(~F.col("has_data"), F.lit("missing_data"))
-    rejects = p.where(reason.isNotNull()).select(*M.MESSAGE_ID, "timestamp", reason.alias("reason"), "value")
-    return M.message_bars(stream, [*M.MESSAGE_ID, "timestamp"]), rejects
+    return p.withColumn("reason", reason).select(
+        *M.MESSAGE_ID,
+        "timestamp",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.posexplode_outer("quotes").alias("position", "quote"),
+    )
 
 
 def start_bar_load(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -30,11 +36,13 @@ def start_bar_load(stream: DataFrame, table: str, checkpoint: str, trigger: dict
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        bars, rejects = bars_and_rejects(batch)
+        rows = parsed_rows(batch)
+        bars = rows.where(F.col("position").isNotNull()).select(*bar_columns())
+        rejects = rows.where(F.col("reason").isNotNull()).select(*M.MESSAGE_ID, "timestamp", "reason", "value")
         fan_out(
-            batch,
+            rows,
             [
-                lambda _: write_batch(bars.select(*BAR_COLUMNS), table, batch_id),
+                lambda _: write_batch(bars, table, batch_id),
                 lambda _: write_batch(rejects, f"{table}_rejects", batch_id),
             ],
         )
