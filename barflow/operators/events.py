@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,51 +36,46 @@ JOB_START = "SparkListenerJobStart"
 JOB_END = "SparkListenerJobEnd"
 
 
-def lines(log: DataFrame) -> DataFrame:
-    """Event-log lines with repeated (app_id, line_no) copies removed, and validity."""
-    return log.dropDuplicates(["app_id", "line_no"]).withColumn("valid", is_object(F.col("line")))
+def events(log: DataFrame) -> DataFrame:
+    """Every line with its event's fields; they are null where ``valid`` is false.
 
+    A log uploaded twice gives every event twice.  The aggregates below take the first or last
+    event of a kind, so repeats do not change them and need not be removed first.
+    """
+    e = F.col("_event")
+    parsed = log.select("app_id", "line_no", is_object(F.col("line")).alias("valid"), F.from_json("line", EVENT).alias("_event"))
+    fields = {
+        "event": e["Event"],
+        "app_name": e["App Name"],
+        "ts": e["Timestamp"],
+        "job_id": e["Job ID"],
+        "submitted": e["Submission Time"],
+        "completed": e["Completion Time"],
+        "result": e["Job Result"]["Result"],
+        "message": e["Job Result"]["Exception"]["Message"],
+    }
+    return parsed.select("app_id", "line_no", "valid", *[F.when(F.col("valid"), c).alias(name) for name, c in fields.items()])
 
-def events(log: DataFrame) -> DataFrame:
-    """Parsed events of the valid lines."""
-    e = F.from_json("line", EVENT)
-    return lines(log).where("valid").select(
-        "app_id",
-        "line_no",
-        e["Event"].alias("event"),
-        e["App Name"].alias("app_name"),
-        e["Timestamp"].alias("ts"),
-        e["Job ID"].alias("job_id"),
-        e["Submission Time"].alias("submitted"),
-        e["Completion Time"].alias("completed"),
-        e["Job Result"]["Result"].alias("result"),
-        e["Job Result"]["Exception"]["Message"].alias("message"),
-    )
 
+def job_groups(ev: DataFrame) -> DataFrame:
+    """Per (app_id, job_id) the job's start and end, and what its lines say of the application.
 
-def apps(ev: DataFrame) -> DataFrame:
-    """Per application: name and start time (its start event), end time (its end event)."""
-    start = ev.where(F.col("event") == APP_START).groupBy("app_id").agg(
-        F.min_by("app_name", "line_no").alias("app_name"), F.min_by("ts", "line_no").alias("started")
-    )
-    end = ev.where(F.col("event") == APP_END).groupBy("app_id").agg(F.max_by("ts", "line_no").alias("ended"))
-    return start.join(end, "app_id", "full_outer")
+    Application events carry no job id, so they form a group of their own with a null one.
+    ``job_end``, ``app_start`` and ``app_end`` begin with the line number that chose them.
+    """
 
+    def of(kind: str, *fields: str) -> Column:
+        return F.when(F.col("event") == kind, F.struct(*fields))
 
-def jobs(ev: DataFrame) -> DataFrame:
-    """One row per (app_id, job_id) with a start event, joined to its end event if any."""
-    starts = ev.where((F.col("event") == JOB_START) & F.col("job_id").isNotNull()).groupBy("app_id", "job_id").agg(
-        F.min("submitted").alias("submitted")
-    )
-    ends = ev.where((F.col("event") == JOB_END) & F.col("job_id").isNotNull()).groupBy("app_id", "job_id").agg(
-        F.max_by(F.struct("completed", "result", "message"), "line_no").alias("_end")
-    )
-    return starts.join(ends, ["app_id", "job_id"], "left").select(
-        "app_id",
-        "job_id",
-        "submitted",
-        F.col("_end.completed").alias("completed"),
-        F.col("_end.result").alias("result"),
-        F.col("_end.message").alias("message"),
-        F.col("_end").isNotNull().alias("ended"),
+    return ev.groupBy("app_id", "job_id").agg(
+        F.min(of(JOB_START, "submitted")).alias("job_start"),
+        F.max(of(JOB_END, "line_no", "completed", "result", "message")).alias("job_end"),
+        F.min(of(APP_START, "line_no", "app_name", "ts")).alias("app_start"),
+        F.max(of(APP_END, "line_no", "ts")).alias("app_end"),
+        F.bool_or(~F.col("valid")).alias("truncated"),
     )
+
+
+def started_job() -> Column:
+    """Whether a row of :func:`job_groups` is a job that has a start event."""
+    return F.col("job_id").isNotNull() & F.col("job_start").isNotNull()

@@ -16,42 +16,40 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per job: submission, completion, duration and outcome."""
     ev = E.events(_log(spark, tables_dir))
-    j = E.jobs(ev).join(E.apps(ev).select("app_id", "app_name"), "app_id", "left")
-    return j.select(
+    names = ev.where(F.col("event") == E.APP_START).groupBy("app_id").agg(F.min_by("app_name", "line_no").alias("app_name"))
+    submitted, end = F.col("job_start.submitted"), F.col("job_end")
+    return E.job_groups(ev).where(E.started_job()).join(names, "app_id", "left").select(
         "app_id",
         "app_name",
         "job_id",
-        F.timestamp_millis("submitted").alias("submitted_at"),
-        F.timestamp_millis("completed").alias("completed_at"),
-        (F.col("completed") - F.col("submitted")).alias("duration_ms"),
-        "result",
-        F.col("message").alias("failure_message"),
+        F.timestamp_millis(submitted).alias("submitted_at"),
+        F.timestamp_millis(end["completed"]).alias("completed_at"),
+        (end["completed"] - submitted).alias("duration_ms"),
+        end["result"].alias("result"),
+        end["message"].alias("failure_message"),
     )
 
 
 def app_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per application: name, start, end, job counts by outcome, cut-off log."""
-    log = E.lines(_log(spark, tables_dir))
-    ev = E.events(_log(spark, tables_dir))
-    per_app = log.groupBy("app_id").agg(F.bool_or(~F.col("valid")).alias("truncated"))
-    counts = E.jobs(ev).groupBy("app_id").agg(
-        F.count(F.lit(1)).alias("jobs"),
-        F.count_if(F.col("result") == "JobFailed").alias("failed_jobs"),
-        F.count_if(~F.col("ended")).alias("unfinished_jobs"),
+    job, end = E.started_job(), F.col("job_end")
+    per_app = E.job_groups(E.events(_log(spark, tables_dir))).groupBy("app_id").agg(
+        F.min("app_start").alias("start"),
+        F.max("app_end").alias("end"),
+        F.count_if(job).alias("jobs"),
+        F.count_if(job & (end["result"] == "JobFailed")).alias("failed_jobs"),
+        F.count_if(job & end.isNull()).alias("unfinished_jobs"),
+        F.bool_or("truncated").alias("truncated"),
     )
-    return (
-        per_app.join(E.apps(ev), "app_id", "left")
-        .join(counts, "app_id", "left")
-        .select(
-            "app_id",
-            "app_name",
-            F.timestamp_millis("started").alias("started_at"),
-            F.timestamp_millis("ended").alias("ended_at"),
-            F.coalesce("jobs", F.lit(0)).cast("bigint").alias("jobs"),
-            F.coalesce("failed_jobs", F.lit(0)).cast("bigint").alias("failed_jobs"),
-            F.coalesce("unfinished_jobs", F.lit(0)).cast("bigint").alias("unfinished_jobs"),
-            "truncated",
-        )
+    return per_app.select(
+        "app_id",
+        F.col("start.app_name").alias("app_name"),
+        F.timestamp_millis("start.ts").alias("started_at"),
+        F.timestamp_millis("end.ts").alias("ended_at"),
+        "jobs",
+        "failed_jobs",
+        "unfinished_jobs",
+        "truncated",
     )
 
 
