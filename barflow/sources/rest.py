@@ -1,57 +1,65 @@
-"""The end-of-day history endpoint as a Spark data source.
+"""Fetching prices from the end-of-day history endpoint.
 
-Executors fetch: the symbol list is cut into input partitions, and each task
-pages through its symbols' histories, following ``pagination`` until
-``offset + count`` reaches ``total``.  Every answer becomes one row holding the
-raw body and status, so responses are landed before anything parses them.
+Executors fetch: a table of symbols is spread over tasks, and each task pages
+through its symbols' histories, following ``pagination`` until ``offset + count``
+reaches ``total``.  Every request becomes one row holding its last answer's status and
+its body as received, so answers are landed before anything parses them.
 
 The request URL comes from a template with ``{symbol}``, ``{offset}`` and
-``{limit}`` placeholders, given as an option; an access key belongs in the
-template and never appears in a column.  Any scheme urllib can open works, so
-recorded pages under ``file://`` can stand in for the live service.
+``{limit}`` placeholders; an access key belongs in the template and never appears in a
+column.  Any scheme urllib can open works, so recorded pages under ``file://`` can
+stand in for the live service.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
 import sys
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame
 
 # Executors run this module's code; ship it with the task instead of requiring
 # the package to be installed on every worker.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCHEMA = (
-    "symbol string, page_offset bigint, page_limit int, status int, body string, requested_at timestamp"
+    "symbol string, page_offset bigint, page_limit int, status int, body binary, requested_at timestamp"
 )
 
 
-class _Symbols(InputPartition):
-    def __init__(self, symbols: list[str]):
-        self.symbols = symbols
-
-
-def fetch(url: str, timeout_s: float) -> tuple[int, str]:
-    """(status, body) of one GET; a missing file reads as 404."""
+def fetch(url: str, timeout_s: float) -> tuple[int | None, bytes | None]:
+    """Status and body of one GET; a missing file reads as 404, no answer as nulls."""
     try:
-        with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-            return getattr(resp, "status", None) or 200, resp.read().decode("utf-8", errors="replace")
+        with urllib.request.urlopen(url, timeout=timeout_s) as answer:
+            return getattr(answer, "status", None) or 200, answer.read()
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
-    except urllib.error.URLError as err:
-        if isinstance(err.reason, FileNotFoundError) or "No such file" in str(err.reason):
-            return 404, ""
-        raise
+        return err.code, err.read()
+    except (OSError, http.client.HTTPException) as err:
+        missing = isinstance(getattr(err, "reason", None), FileNotFoundError)
+        return (404, b"") if missing else (None, None)
+
 
+def fetch_again(url: str, timeout_s: float, retries: int, wait_s: float) -> tuple[int | None, bytes | None]:
+    """The first answer with status 200, or the last one after ``retries`` more requests."""
+    status, body = fetch(url, timeout_s)
+    for _ in range(retries):
+        if status == 200:
+            break
+        time.sleep(wait_s)
+        status, body = fetch(url, timeout_s)
+    return status, body
 
-def next_offset(offset: int, body: str) -> int | None:
+
+def next_offset(offset: int, body: bytes) -> int | None:
     """The offset of the following page, or None when the history is complete."""
     try:
         page = json.loads(body).get("pagination") or {}
@@ -63,60 +71,27 @@ def next_offset(offset: int, body: str) -> int | None:
     return None
 
 
-class HistoryReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
-        self.template = options["url_template"]
-        self.symbols = json.loads(options.get("symbols", "[]"))
-        self.limit = int(options.get("limit", "100"))
-        self.per_task = int(options.get("symbols_per_task", "50"))
-        self.timeout_s = float(options.get("timeout_s", "30"))
-        self.latest = options.get("latest", "false").lower() == "true"
-
-    def partitions(self):
-        return [_Symbols(self.symbols[i:i + self.per_task]) for i in range(0, len(self.symbols), self.per_task)]
-
-    def read(self, partition):
-        for symbol in partition.symbols:
-            offset = 0
-            while offset is not None:
-                url = self.template.format(symbol=urllib.parse.quote_plus(symbol), offset=offset, limit=self.limit)
-                status, body = fetch(url, self.timeout_s)
-                yield (symbol, offset, self.limit, status, body, datetime.now(timezone.utc))
-                if status != 200 or self.latest:
-                    break
-                offset = next_offset(offset, body)
-
-
-class HistorySource(DataSource):
-    """``spark.read.format("price_history")`` with options ``url_template`` and ``symbols``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "price_history"
-
-    def schema(self) -> str:
-        return SCHEMA
-
-    def reader(self, schema):
-        return HistoryReader(self.options)
-
-
-def register(spark: SparkSession) -> None:
-    """Make ``price_history`` available to ``spark.read.format``."""
-    spark.dataSource.register(HistorySource)
-
-
-def read_history(spark: SparkSession, url_template: str, symbols: list[str], latest: bool = False,
-                 symbols_per_task: int = 50):
-    """Fetch every symbol's history (or only its latest bar) as raw response rows."""
-    register(spark)
-    return (
-        spark.read.format("price_history")
-        .option("url_template", url_template)
-        .option("symbols", json.dumps(symbols))
-        .option("latest", str(latest).lower())
-        .option("symbols_per_task", str(symbols_per_task))
-        .load()
-    )
-
-
+def read_history(symbols: DataFrame, url_template: str, latest: bool = False, limit: int = 100, retries: int = 5,
+                 retry_wait_s: float = 300.0, timeout_s: float = 30.0, tasks: int = 8) -> DataFrame:
+    """Fetch the history (or only the latest bar) of every row of ``symbols`` (``symbol``).
+
+    ``tasks`` is how many requests are under way at once.  The result is not stored: every
+    evaluation asks the endpoint again, so write it before using it.
+    """
+
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for symbol in batch.column(0).to_pylist():
+                offset = 0
+                while offset is not None:
+                    url = url_template.format(symbol=urllib.parse.quote(symbol, safe=""), offset=offset, limit=limit)
+                    status, body = fetch_again(url, timeout_s, retries, retry_wait_s)
+                    row = {"symbol": symbol, "page_offset": offset, "page_limit": limit, "status": status, "body": body,
+                           "requested_at": datetime.now(timezone.utc)}
+                    yield pa.RecordBatch.from_pylist([row], schema=fields)
+                    offset = next_offset(offset, body) if status == 200 and not latest else None
+
+    fields = pa.schema([("symbol", pa.string()), ("page_offset", pa.int64()), ("page_limit", pa.int32()),
+                        ("status", pa.int32()), ("body", pa.binary()), ("requested_at", pa.timestamp("us", "UTC"))])
+    asked = symbols.select("symbol").where("symbol is not null")
+    return asked.repartition(tasks).mapInArrow(pages, SCHEMA)

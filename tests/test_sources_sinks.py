@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barflow.plans import feeds
+from barflow.plans.fetching import land_answers, load_histories, poll_latest
 from barflow.schemas import BAR
 from barflow.sinks.tables import jdbc_append
+from barflow.sources import rest
 from barflow.sources.rest import read_history
 
 
@@ -22,24 +25,61 @@ def test_history_source_pages_like_the_replayed_endpoint(spark, tables, scratch)
         os.makedirs(folder, exist_ok=True)
         with open(os.path.join(folder, f"{p.page_offset}.json"), "w", encoding="utf-8") as fh:
             fh.write(p.body)
-    symbols = sorted({p.symbol for p in pages if p.page_offset == 0})
-    got = read_history(spark, f"file://{scratch}/{{symbol}}/{{offset}}.json", symbols, symbols_per_task=1)
+    names = sorted({p.symbol for p in pages if p.page_offset == 0})
+    symbols = spark.createDataFrame([(n,) for n in names], "symbol string")
+    got = read_history(symbols, f"file://{scratch}/{{symbol}}/{{offset}}.json", retries=0)
     fetched = got.where("status = 200").groupBy("symbol").agg(F.count(F.lit(1)).alias("pages")).collect()
     want = {
         r.symbol: r.pages
         for r in feeds.paged_history_fetch(spark, tables).where(F.col("run_date") == run).collect()
     }
     assert {r.symbol: r.pages for r in fetched} == want
-    latest = read_history(spark, f"file://{scratch}/{{symbol}}/{{offset}}.json", symbols, latest=True)
-    assert latest.count() == len(symbols)
+    latest = read_history(symbols, f"file://{scratch}/{{symbol}}/{{offset}}.json", latest=True, retries=0)
+    assert latest.count() == len(names)
 
 
 def test_missing_page_reads_as_not_found(spark, scratch):
     os.makedirs(os.path.join(scratch, "A"))
     with open(os.path.join(scratch, "A", "0.json"), "w") as fh:
         json.dump({"data": [{}], "pagination": {"count": 1, "limit": 1, "offset": 0, "total": 5}}, fh)
-    rows = read_history(spark, f"file://{scratch}/{{symbol}}/{{offset}}.json", ["A"]).orderBy("page_offset").collect()
+    symbols = spark.createDataFrame([("A",)], "symbol string")
+    url = f"file://{scratch}/{{symbol}}/{{offset}}.json"
+    rows = read_history(symbols, url, retries=0).orderBy("page_offset").collect()
     assert [(r.page_offset, r.status) for r in rows] == [(0, 200), (1, 404)]
+    landing = os.path.join(scratch, "landed")
+    with pytest.raises(RuntimeError, match="A from 1: 404"):
+        land_answers(symbols, url, landing, retries=2, retry_wait_s=0.0)
+    assert spark.read.parquet(landing).count() == 2
+
+
+def test_failed_requests_are_repeated_until_one_is_accepted(monkeypatch):
+    answers = [(429, b""), (None, None), (200, b"{}"), (500, b"")]
+    waits = []
+    monkeypatch.setattr(rest, "fetch", lambda url, timeout_s: answers.pop(0))
+    monkeypatch.setattr(rest.time, "sleep", waits.append)
+    assert rest.fetch_again("u", 1.0, retries=5, wait_s=300.0) == (200, b"{}")
+    assert waits == [300.0, 300.0] and len(answers) == 1
+
+
+def test_fetched_histories_and_latest_bars_are_loaded(spark, scratch):
+    # Quotes made up for the test; one symbol has a slash, a space and a plus, one has no quotes.
+    def quote(symbol, day):
+        return {"symbol": symbol, "date": f"2024-01-0{day}T00:00:00+0000", "open": 1.0, "close": 2.0, "low": 1.0, "high": 3.0, "volume": day}
+
+    pages = {
+        "A /+B/0": ([quote("A /+B", 3), quote("A /+B", 2)], 0, 3), "A /+B/2": ([quote("A /+B", 1)], 2, 3),
+        "A /+B/latest": ([quote("A /+B", 3)], 0, 1), "NONE/0": ([], 0, 0), "NONE/latest": ([], 0, 0),
+    }
+    for name, (quotes, offset, total) in pages.items():
+        path = os.path.join(scratch, f"{name}.json")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            json.dump({"data": quotes, "pagination": {"count": len(quotes), "limit": 2, "offset": offset, "total": total}}, file)
+    symbols = spark.createDataFrame([("A /+B",), ("NONE",), ("A /+B",), (None,)], "symbol string")
+    bars = load_histories(symbols, f"file://{scratch}/{{symbol}}/{{offset}}.json", retries=0)
+    assert sorted((r.Symbol, r.Volume) for r in bars.collect()) == [("A /+B", 1), ("A /+B", 2), ("A /+B", 3)]
+    latest = poll_latest(symbols, f"file://{scratch}/{{symbol}}/latest.json", retries=0)
+    assert [(r.Symbol, str(r.Date), r.Growth) for r in latest.collect()] == [("A /+B", "2024-01-03", 1.0)]
 
 
 def test_jdbc_append_adds_rows_each_time(spark):
