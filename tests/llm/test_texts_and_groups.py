@@ -47,6 +47,14 @@ def test_one_document_of_each_class_stays(documents, nothing):
     assert near_duplicates.without_near_duplicates(nothing).count() == 0
 
 
+def test_alike_pages_are_found_among_many_of_one_template(spark):
+    # Made-up words: 85 % of each page is the template, and pages 2n and 2n + 1 share some more.
+    template = " ".join(f"t{k}" for k in range(259))
+    pages = [(i, " ".join([template, *(f"p{i // 2}x{k}" for k in range(15)), *(f"o{i}x{k}" for k in range(30))])) for i in range(400)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(pages, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_alignment_counts_only_runs_in_the_same_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_duplicates.similarity(a, a) == 1
