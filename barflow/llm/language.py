@@ -2,7 +2,7 @@
 
 Texts become TF-IDF weights of hashed runs of one to three characters.  Document
 frequencies are counted over all labelled texts.  A multinomial logistic regression is
-then fitted to a bounded sample of them with the follow-the-regularised-leader update,
+then fitted to a bounded sample of each language with the follow-the-regularised-leader update,
 whose L1 penalty leaves most weights at zero, and its scores are calibrated with a
 temperature found on texts kept out of the fit.  Scoring is one pass over the corpus.
 """
@@ -24,8 +24,10 @@ from barflow.llm.texts import joined, mixed, pieces
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
-#: Labelled texts that the fit reads at most (on average; drawn by a hash of the id).
+#: Labelled texts that the fit reads of all languages together (on average; drawn by a hash of the id).
 SAMPLE_TEXTS = 6000
+#: Texts that it reads of a language whose part of those would be smaller; all, if it has fewer.
+LANGUAGE_TEXTS = 100
 
 
 class Model(NamedTuple):
@@ -78,8 +80,10 @@ def text_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def sample_vectors(docs: DataFrame, fraction: float) -> list:
-    """Label and bucket counts (bucket numbers, shares) of a hash-drawn part of the texts."""
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) <= int(min(fraction, 1.0) * (1 << 53))
+    """Label and bucket counts (bucket numbers, shares) of a hash-drawn part of each language's texts."""
+    part = F.least(F.lit(1.0), F.greatest(F.lit(float(fraction)), LANGUAGE_TEXTS / F.count("*")))
+    parts = docs.groupBy("lang").agg((part * float(1 << 53)).cast("bigint").alias("part"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(3)), 11) <= F.col("part")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -92,7 +96,7 @@ def sample_vectors(docs: DataFrame, fraction: float) -> list:
                 shares.append((counts[own] / counts.sum()).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([piece.column("lang"), pa.array(at, pa.binary()), pa.array(shares, pa.binary())], names=["lang", "buckets", "shares"])
 
-    rows = docs.where(drawn).select("lang", "text").mapInArrow(vectors, "lang string, buckets binary, shares binary").collect()
+    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(parts), "lang").where(drawn).select("lang", "text").mapInArrow(vectors, "lang string, buckets binary, shares binary").collect()
     pairs = [(r["lang"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
     return sorted(pairs, key=lambda r: (int(mixed(np.array([r[1].sum()], np.uint64))[0]), r[0]))
 
@@ -143,9 +147,13 @@ def fit(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Model:
         values = rarity[at] * shares
         values = np.append(values * 10, 1.0)
         examples.append((languages.index(lang), np.append(at, BUCKETS), values))
-    # Every fifth text is kept out of the fit and sets the temperature.
-    apart = examples[::5] if len(examples) >= 50 else examples
-    weights = follow_leader([e for i, e in enumerate(examples) if i % 5 or len(examples) < 50], len(languages))
+    # Every fifth text of a language is kept out of the fit and sets the temperature.
+    seen, learned, apart = [0] * len(languages), [], []
+    for example in examples:
+        seen[example[0]] += 1
+        (learned if seen[example[0]] % 5 or len(examples) < 50 else apart).append(example)
+    apart = apart or examples
+    weights = follow_leader(learned, len(languages))
     scores = np.array([values @ weights[at] for _, at, values in apart])
     labels = np.array([label for label, _, _ in apart])
     heats = np.geomspace(0.05, 20, 61)

@@ -26,6 +26,15 @@ def test_language_of_texts_kept_from_learning(documents, nothing):
     assert language.predict(nothing, model).count() == 0
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark, documents):
+    # Made-up words of a language that six of some 300 texts are in.
+    rare = [(1000 + i, " ".join(f"kyy{a}nen" for a in "aeiouy"[i:] + "aeiouy"[:i]), "fi") for i in range(6)]
+    rare = spark.createDataFrame(rare, "doc_id bigint, text string, lang string")
+    model = language.fit(documents.select("doc_id", "text", "lang").union(rare), sample_texts=20)
+    assert model.languages == ["de", "en", "es", "fi"]
+    assert {r["lang_pred"] for r in language.predict(rare, model).collect()} == {"fi"}
+
+
 def test_nothing_to_learn_a_language_from(documents, nothing):
     unnamed = documents.withColumn("lang", F.lit(None).cast("string"))
     assert {r["lang_pred"] for r in language.predict(documents, language.fit(unnamed)).collect()} == {"und"}
