@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barflow.functions.metrics import integral_bigint
 
-def object_map(text: Column) -> Column:
-    """Top-level keys of a JSON object as a string map, or null if ``text`` is not one.
 
-    String values come back as their text, nested values as compact JSON text and
-    JSON null as null, so omitted keys and explicit nulls stay distinguishable.  The last
-    of repeated keys counts.  Text behind the object, a second object, single quotes and
-    ``NaN`` are not JSON: the text is read as the only element of an array.
+# Single quotes, NaN and Infinity are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_object(text: Column, kind: str) -> Column:
+    """The one JSON object that ``text`` holds, read as type ``kind``, or null if it is anything else.
+
+    Text behind the object or a second object makes it null: the text is read as the only
+    element of an array.  The text is parsed once, however often the result is looked at.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
-    found = F.when((F.size(alone) == 1) & F.rtrim(F.translate(text, "\r\n\t", "   ")).endswith("}"), alone[0])
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT)
+    closed = F.rtrim(F.translate(text, "\r\n\t", "   ")).endswith("}")
+    single = F.filter(F.array(F.when(closed, alone)), lambda found: F.size(found) == 1)
+    return F.get(F.flatten(single), 0)
+
+
+def _last_of_repeated(found: Column) -> Column:
     keys = F.map_keys(found)
     last = F.filter(
         F.map_entries(found),
@@ -25,9 +33,30 @@ def object_map(text: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(found)
 
 
+def object_map(text: Column) -> Column:
+    """Top-level keys of a JSON object as a string map, or null if ``text`` is not one.
+
+    String values come back as their text, nested values as compact JSON text and
+    JSON null as null, so omitted keys and explicit nulls stay distinguishable.  The last
+    of repeated keys counts.
+    """
+    return F.get(F.transform(F.array(one_object(text, "map<string,string>")), _last_of_repeated), 0)
+
+
 def is_object(text: Column) -> Column:
     """True when ``text`` holds one JSON object, false otherwise (null text included)."""
-    return F.coalesce(object_map(text).isNotNull(), F.lit(False))
+    return one_object(text, "struct<_: string>").isNotNull()
+
+
+def whole_number(v: Column) -> Column:
+    """A VARIANT as BIGINT if it is a number without a fraction that fits, else null.
+
+    ``12.0`` gives 12; ``12.5``, ``"12"`` and numbers beyond 64 bits give null.
+    """
+    kind = F.schema_of_variant(v)
+    exact = (kind == "BIGINT") | (kind.startswith("DECIMAL") & kind.endswith(",0)"))
+    rounded = F.when(kind == "DOUBLE", F.try_variant_get(v, "$", "double"))
+    return F.when(exact, F.try_variant_get(v, "$", "bigint")).otherwise(integral_bigint(rounded))
 
 
 def variant(text: Column) -> Column:

@@ -15,56 +15,66 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions import metrics
-from barflow.functions.json import object_map
+from barflow.functions.json import STRICT, one_object, whole_number
 from barflow.operators.parse import with_computed
-from barflow.schemas import PAGINATION, QUOTE, QUOTE_FIELDS, QUOTE_TEXT_FIELDS
+from barflow.schemas import PAGINATION, QUOTE, QUOTE_FIELDS
 
 # The quote fields a bar needs; parsing only these keeps the JSON reader lean.
 BAR_QUOTE_FIELDS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 
 
 def quote_schema(fields: Iterable[str] | None = None) -> T.StructType:
-    """The declared quote struct, or the part of it holding ``fields``.
-
-    Volume is read as a decimal: a double would round integers above 2^53.
-    """
+    """The declared quote struct, or the part of it holding ``fields``."""
     wanted = set(QUOTE_FIELDS if fields is None else fields)
     unknown = wanted - set(QUOTE_FIELDS)
     if unknown:
         raise ValueError(f"not quote fields: {sorted(unknown)}")
-    exact = T.StructField("volume", T.DecimalType(38, 6))
-    return T.StructType([exact if f.name == "volume" else f for f in QUOTE.fields if f.name in wanted])
+    return T.StructType([f for f in QUOTE.fields if f.name in wanted])
+
 
+def payload(text: Column) -> Column:
+    """A price payload's ``data``, as the JSON text of each element, and typed ``pagination``.
+
+    Null if ``text`` is not one JSON object; ``data`` is null if it is no array.
+    """
+    return one_object(text, f"struct<data: array<string>, pagination: {PAGINATION.simpleString()}>")
 
-def data_elements(text: Column) -> Column:
-    """The JSON text of each element of the ``data`` array, null if ``data`` is no array."""
-    return F.from_json(text, "data array<string>").getField("data")
 
+def typed_quotes(elements: Column, fields: Iterable[str] | None = None, whole_volume: bool = True) -> Column:
+    """Each element of ``data`` read as a quote; text is never taken for a number.
 
-def with_payload(df: DataFrame, text: str | Column, fields: Iterable[str] | None = None) -> DataFrame:
+    Elements are parsed one by one, so one that is no object costs only its own values.
+    With ``whole_volume`` volume is a BIGINT, exact beyond 2^53, and null unless whole; otherwise it
+    is a double like the prices.
+    """
+    schema = quote_schema(fields)
+    if not whole_volume or "volume" not in schema.names:
+        return F.transform(elements, lambda e: F.from_json(e, schema, STRICT))
+    open_volume = T.StructType([T.StructField("volume", T.VariantType()) if f.name == "volume" else f for f in schema.fields])
+    read = F.transform(elements, lambda e: F.from_json(e, open_volume, STRICT))
+    return F.transform(read, lambda q: q.withField("volume", whole_number(q["volume"])))
+
+
+def with_payload(df: DataFrame, text: str | Column, fields: Iterable[str] | None = None,
+                 whole_volume: bool = True) -> DataFrame:
     """Add the parsed payload of the JSON text column ``text``.
 
     Adds ``readable`` (one JSON object), ``has_data`` (its ``data`` is an array),
     ``quotes`` (the typed array when ``has_data``, else null) and ``pagination``
-    (typed struct, null when absent or unreadable).
+    (typed struct, null when absent or unreadable).  See :func:`typed_quotes` for the options.
     """
     text_col = F.col(text) if isinstance(text, str) else text
-    parsed = with_computed(df, {"_payload": object_map(text_col)})
-    top = F.col("_payload")
-    # Elements are parsed one by one, so one that is no object costs only its own values.
-    elements = F.when(top.isNotNull(), data_elements(text_col))
-    has_data = elements.isNotNull()
-    quotes = F.transform(elements, lambda e: F.from_json(e, quote_schema(fields)))
-    pag_text = top.getItem("pagination")
-    pagination = F.when(pag_text.startswith("{"), F.from_json(pag_text, PAGINATION))
-    return parsed.withColumns(
-        {
-            "readable": top.isNotNull(),
-            "has_data": has_data,
-            "quotes": quotes,
-            "pagination": pagination,
-        }
-    ).drop("_payload")
+    found = F.col("_payload")
+    parsed = with_computed(df, {"_payload": payload(text_col)})
+    # A column of its own: exploding an expression would add a filter that parses the quotes again.
+    parsed = with_computed(parsed, {"quotes": typed_quotes(found["data"], fields, whole_volume)})
+    return parsed.select(
+        *df.columns,
+        found.isNotNull().alias("readable"),
+        found["data"].isNotNull().alias("has_data"),
+        "quotes",
+        found["pagination"].alias("pagination"),
+    )
 
 
 def explode_quotes(df: DataFrame, keep: list[str]) -> DataFrame:
@@ -79,15 +89,7 @@ def explode_quotes(df: DataFrame, keep: list[str]) -> DataFrame:
 
 def typed_quote_columns(quote: str = "quote") -> list[Column]:
     """The quote's fields as columns: text as written, numbers as doubles, volume as BIGINT."""
-    cols = []
-    for f in QUOTE_FIELDS:
-        c = F.col(f"{quote}.{f}")
-        if f == "volume":
-            c = metrics.integral_bigint(c)
-        elif f not in QUOTE_TEXT_FIELDS:
-            c = c.cast("double")
-        cols.append(c.alias(f))
-    return cols
+    return [F.col(f"{quote}.{f}") for f in QUOTE_FIELDS]
 
 
 def bar_columns(quote: str = "quote") -> list[Column]:
@@ -103,7 +105,7 @@ def bar_columns(quote: str = "quote") -> list[Column]:
         close.alias("Close"),
         low.alias("Low"),
         high.alias("High"),
-        metrics.integral_bigint(q("volume")).alias("Volume"),
+        q("volume").alias("Volume"),
         metrics.growth(open_, close).alias("Growth"),
         metrics.growth_pct(open_, close).alias("GrowthPct"),
         metrics.fluctuation(low, high).alias("Fluctuation"),

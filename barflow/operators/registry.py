@@ -16,15 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.json import json_type, object_map
+from barflow.operators.parse import with_computed
 from barflow.schemas import REGISTRY_FIELDS
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def reject_reason(body: Column) -> Column:
-    """Why a patch cannot be applied (malformed, no_conn_id, bad_port), or null."""
-    top = object_map(body)
-    typed = F.from_json(body, "conn_id variant, port variant")
+def reject_reason(top: Column, typed: Column) -> Column:
+    """Why a patch cannot be applied (malformed, no_conn_id, bad_port), or null.
+
+    ``top`` is its body as a string map, ``typed`` holds ``conn_id`` and ``port`` with their JSON types.
+    """
     conn_type = json_type(typed["conn_id"], "$")
     port_type = json_type(typed["port"], "$")
     has_port = F.coalesce(F.map_contains_key(top, "port"), F.lit(False))
@@ -40,11 +42,14 @@ def reject_reason(body: Column) -> Column:
 
 def classify(patches: DataFrame) -> DataFrame:
     """Patches with their ``reason`` (null when applicable), ``conn_id`` and supplied fields."""
-    top = object_map(F.col("body"))
+    parsed = with_computed(
+        patches, {"_top": object_map(F.col("body")), "_typed": F.from_json("body", "conn_id variant, port variant")}
+    )
+    top = F.col("_top")
     fields = F.array(*[F.lit(f) for f in REGISTRY_FIELDS])
-    return patches.select(
+    return parsed.select(
         "patch_id",
-        reject_reason(F.col("body")).alias("reason"),
+        reject_reason(top, F.col("_typed")).alias("reason"),
         top.getItem("conn_id").alias("conn_id"),
         F.map_filter(top, lambda k, v: F.array_contains(fields, k)).alias("supplied"),
     )

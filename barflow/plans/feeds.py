@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.json import canonical, is_object, json_type, object_map, variant
+from barflow.functions.json import canonical, is_object, json_type, variant
 from barflow.functions.text import form_encode, utf8_text
 from barflow.operators.bars import pick_per_key
-from barflow.operators.envelopes import data_elements, with_payload
+from barflow.operators.envelopes import payload, with_payload
 from barflow.operators.pages import expected_offsets, ok_pages, requested_symbol
+from barflow.operators.parse import with_computed
 from barflow.plans.prices import responses
 from barflow.schemas import QUOTE_FIELDS
 from barflow.session import fresh_dir, read_table
@@ -169,11 +170,11 @@ def paged_history_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote keys beyond the declared fifteen: how many quotes carry each, and when."""
     df = responses(spark, tables_dir).where(F.col("status") == 200)
-    elements = F.when(is_object(F.col("body")), data_elements(F.col("body")))
     declared = F.array(*[F.lit(f) for f in QUOTE_FIELDS])
-    quotes = df.select("run_date", F.explode(elements).alias("q"))
+    parsed = with_computed(df, {"_payload": payload(F.col("body"))})
+    quotes = parsed.select("run_date", F.explode("_payload.data").alias("q"))
     extra = quotes.select(
-        "run_date", F.explode(F.array_except(F.map_keys(object_map(F.col("q"))), declared)).alias("key_name")
+        "run_date", F.explode(F.array_except(F.json_object_keys("q"), declared)).alias("key_name")
     )
     return extra.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("quotes"),
@@ -301,10 +302,9 @@ def payload_rejects(spark: SparkSession, tables_dir: str, rejects_path: str | No
         utf8_text(F.col("value")).alias("text"),
         F.col("value").alias("payload"),
     )
-    top = object_map(F.col("text"))
-    reason = F.when(top.isNull(), F.lit("malformed")).when(
-        data_elements(F.col("text")).isNull(), F.lit("missing_data")
-    )
-    rejects = resp.unionByName(msgs).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    found = F.col("_found")
+    reason = F.when(found.isNull(), F.lit("malformed")).when(found["data"].isNull(), F.lit("missing_data"))
+    parsed = with_computed(resp.unionByName(msgs), {"_found": payload(F.col("text"))})
+    rejects = parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
     stored = sink.stored(rejects.select("ref", "source", "reason", "payload"), rejects_path or fresh_dir(spark, "payload_rejects"))
     return stored.select("ref", "source", "reason")

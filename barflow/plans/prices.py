@@ -263,7 +263,7 @@ def flatten_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     The envelope is typed by the declared schema (quote fields in alphabetical
     order, numbers as doubles); ``data`` that is not an array counts as absent.
     """
-    parsed = with_payload(B.accepted(responses(spark, tables_dir)).select("response_id", "body"), "body")
+    parsed = with_payload(B.accepted(responses(spark, tables_dir)).select("response_id", "body"), "body", whole_volume=False)
     env = parsed.where("readable").select("response_id", F.col("quotes").alias("data"), "pagination")
     return flatten(env)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barflow.functions.json import is_object, object_map
 from barflow.operators.envelopes import bars_from_payloads, with_payload
 from barflow.operators.nested import flatten
 
@@ -95,3 +97,27 @@ def test_odd_payloads_lose_no_quotes_and_pass_no_other_text(spark):
     df = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
     bars = bars_from_payloads(df, "body", ["id"]).orderBy("id", "position").collect()
     assert [(r.id, r.position, r.Symbol, r.Volume) for r in bars] == [(0, 0, None, None), (0, 1, "A", big), (0, 2, None, None)]
+
+
+def test_text_is_never_read_as_a_number(spark):
+    quotes = [
+        '{"symbol":"A","open":"NaN","close":"1.5","low":"Infinity","high":2,"volume":"123"}',
+        '{"symbol":"B","open":1e2,"volume":12.0000001}',
+        '{"symbol":"C","open":true,"volume":12.0}',
+        '{"symbol":"D","volume":1.2e3}',
+        '{"symbol":"E","volume":99999999999999999999}',
+    ]
+    df = spark.createDataFrame([('{"data":[' + ",".join(quotes) + "]}",)], "body string")
+    bars = bars_from_payloads(df, "body").orderBy("position").collect()
+    assert [(r.Open, r.Close, r.Low, r.High, r.Volume) for r in bars] == [
+        (None, None, None, 2.0, None), (100.0, None, None, None, None), (None, None, None, None, 12),
+        (None, None, None, None, 1200), (None, None, None, None, None)]
+    flat = flatten(with_payload(df, "body", whole_volume=False).select("quotes"))
+    assert dict(flat.dtypes)["quotes_volume"] == "double"
+
+
+def test_a_text_is_parsed_at_most_twice(spark):
+    df = spark.createDataFrame([("{}",)], "body string")
+    for result in (bars_from_payloads(df, "body"), df.select(object_map(F.col("body"))), df.select(is_object(F.col("body")))):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert 1 <= plan.count("from_json(") <= 2, plan
