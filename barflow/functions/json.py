@@ -19,7 +19,7 @@ def one_object(text: Column, kind: str) -> Column:
     element of an array.  The text is parsed once, however often the result is looked at.
     """
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT)
-    closed = F.rtrim(F.translate(text, "\r\n\t", "   ")).endswith("}")
+    closed = text.endswith("}") | F.rtrim(F.translate(text, "\r\n\t", "   ")).endswith("}")
     single = F.filter(F.array(F.when(closed, alone)), lambda found: F.size(found) == 1)
     return F.get(F.flatten(single), 0)
 
