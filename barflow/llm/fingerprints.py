@@ -14,16 +14,14 @@ empty fingerprint.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.llm.tables import read
 from barflow.llm.texts import NOT_SPACE, joined, mixed, pieces, words
 
 SAMPLES = 64
@@ -31,9 +29,6 @@ DIGITS = 4
 
 #: Random values are looked up in a table of so many draws, at a place given by run and sample.
 DRAWS = 1 << 18
-#: Ranges of ids per shuffle partition: many small ones even out the partitions.
-RANGES = 8
-
 _HASH_BITS = 42
 
 
@@ -127,106 +122,21 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((a == "") | (b == ""), (a == b).cast("double")).otherwise(same / F.lit(float(SAMPLES)))
 
 
-def fingerprinted(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the ``fingerprint`` of a text column; a null text counts as empty."""
-
-    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler()
-        for piece in pieces(batches, text):
-            found = pa.array(as_text(*sampler.samples(piece.column(text))), pa.string())
-            yield pa.RecordBatch.from_arrays([*piece.columns, found], names=[*piece.schema.names, "fingerprint"])
-
-    rest = docs.drop("fingerprint")
-    return rest.mapInArrow(read_texts, T.StructType([*rest.schema.fields, T.StructField("fingerprint", T.StringType())]))
+def fingerprinted(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """``docs`` with text columns replaced by their fingerprints.
 
-
-def with_successors(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id, text``) dealt into partitions in which every document's successor follows it.
-
-    Ids are cut into ranges, each sorted within one partition.  The first document of a range
-    is also sent to the range before it, marked ``guest``; that of the first range goes to the
-    last.  Rows without an id have no successor and are spread evenly.
+    ``texts`` maps each text column to the name of its fingerprint column, which comes last;
+    a null text counts as empty.  Other columns stay as they are.
     """
-    spark = docs.sparkSession
-    ranges = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / ranges for i in range(ranges)]
-    found = docs.agg(F.min("doc_id").alias("least"), F.percentile_approx("doc_id", shares, 20 * ranges).alias("cuts")).first()
-    firsts = sorted({found["least"], *found["cuts"]}) if found["cuts"] else [0]
-    cuts, last = F.lit(firsts), len(firsts) - 1
-    steps = F.lit([1 << i for i in reversed(range(len(firsts).bit_length()))])
-    # A binary search for the last range that starts at or before the id.
-    place = F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(cuts, at + step) <= F.col("doc_id"), at + step).otherwise(at))
-    here = docs.select("doc_id", "text", place.alias("range"))
-    opens = F.get(cuts, F.col("range")) == F.col("doc_id")
-    before = F.when(F.col("range") == 0, last).otherwise(F.col("range") - 1)
-    copies = F.array(
-        F.struct("range", F.lit(False).alias("guest")),
-        F.struct(before.alias("range"), F.lit(True).alias("guest")),
-    )
-    sent = here.select("doc_id", "text", F.explode(F.when(opens, copies).otherwise(F.slice(copies, 1, 1))).alias("to"))
-    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    dealt = sent.select("doc_id", "text", "to.range", "to.guest").repartition("range", spread)
-    return dealt.sortWithinPartitions("range", "guest", "doc_id", F.xxhash64("text"))
-
+    first, *_ = texts
+    others = [c for c in docs.columns if c not in texts]
 
-def edited(text: str, following: str | None) -> str:
-    """``text`` with its last quarter replaced by as many characters from the start of ``following``."""
-    quarter = len(text) // 4
-    return text[: len(text) - quarter] + (following or "")[:quarter]
-
-
-def edit_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each document's fingerprint beside those of an edited copy and of the next document.
-
-    The edit replaces the last quarter of a text by the start of the next document's, in order
-    of ``doc_id``; the first follows the last.  Rows that repeat an id follow each other.  A row
-    without an id has no next document: its edited copy only loses the last quarter, and
-    ``near_next`` is null.  A null text counts as empty.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler()
-        held: tuple | None = None
-        for piece in pieces(batches):
-            found, full = sampler.samples(piece.column("text"))
-            columns = [piece.column(c).to_pylist() for c in ("doc_id", "range", "guest", "text")]
-            rows = [(i, r, g, t or "", s, f) for i, r, g, t, s, f in zip(*columns, found, full)]
-            if held:
-                rows.insert(0, held)
-            held = rows.pop()
-            yield from finished(sampler, list(zip(rows, [*rows[1:], held])))
-        if held:
-            yield from finished(sampler, [(held, None)])
-
-    def finished(sampler: Sampler, pairs: list[tuple]) -> Iterator[pa.RecordBatch]:
-        pairs = [(row, after if after and row[0] is not None and after[1] == row[1] else None) for row, after in pairs if not row[2]]
-        if not pairs:
-            return
-        changed = [edited(row[3], after and after[3]) for row, after in pairs]
-        own, own_full = np.array([row[4] for row, _ in pairs]), np.array([row[5] for row, _ in pairs])
-        new, new_full = sampler.samples(pa.array(changed, pa.large_string()))
-        near = (own == new).mean(axis=1) * (own_full == new_full)
-        near_next = [None if after is None else float((row[4] == after[4]).mean() * (row[5] == after[5])) for row, after in pairs]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([row[0] for row, _ in pairs], pa.int64()),
-                pa.array([len(row[3]) for row, _ in pairs], pa.int64()),
-                pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed]),
-                pa.array(as_text(own, own_full)),
-                pa.array(as_text(new, new_full)),
-                pa.array(near, pa.float64()),
-                pa.array(near_next, pa.float64()),
-            ],
-            names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-        )
-
-    schema = (
-        "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"
-    )
-    return with_successors(docs).mapInArrow(compare, schema)
-
+        for piece in pieces(batches, first):
+            found = [pa.array(as_text(*sampler.samples(piece.column(text))), pa.string()) for text in texts]
+            yield pa.RecordBatch.from_arrays([*[piece.column(c) for c in others], *found], names=[*others, *texts.values()])
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all ``documents``, and how well they tell an edit from another text."""
-    return edit_fingerprints(read(spark, tables_dir, "documents"))
+    added = [T.StructField(name, T.StringType()) for name in texts.values()]
+    schema = T.StructType([*[docs.schema[c] for c in others], *added])
+    return docs.select(*others, *texts).mapInArrow(read_texts, schema)

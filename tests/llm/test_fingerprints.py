@@ -1,8 +1,7 @@
-"""Fingerprints against exact similarities and a plain pass over the sorted documents."""
+"""Fingerprints against exact similarities on texts made up here."""
 
 from __future__ import annotations
 
-import hashlib
 import random
 from collections import Counter
 
@@ -32,36 +31,15 @@ def test_agreement_estimates_the_weighted_jaccard_similarity():
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.07
 
 
-def test_every_document_is_compared_with_the_next(spark, documents, texts):
-    rows = {r.doc_id: r for r in P.edit_fingerprints(documents).collect()}
-    ids = sorted(texts)
-    assert sorted(rows) == ids
-    for i, after in zip(ids, [*ids[1:], ids[0]]):
-        text, following = texts[i] or "", texts[after] or ""
-        quarter = len(text) // 4
-        changed = text[: len(text) - quarter] + following[:quarter]
-        assert rows[i].n_chars == len(text)
-        assert rows[i].edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
-        assert rows[i].near_next == (1.0 if text.split() == following.split() else rows[i].near_next) < 1.01
-    for i in ids:
-        assert (rows[i].fingerprint == rows[0].fingerprint) == ((texts[i] or "").split() == texts[0].split())
-    long = [r for r in rows.values() if r.n_chars > 200 and r.doc_id < 300]
-    assert np.mean([r.near_edited for r in long]) > 0.5 > 0.1 > np.mean([r.near_next for r in long])
-
-
-def test_likeness_of_stored_fingerprints(spark, documents):
-    rows = P.edit_fingerprints(documents)
-    again = rows.select("near_edited", P.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("x")).collect()
-    assert all(r.near_edited == r.x for r in again)
-    alone = P.fingerprinted(documents.select("doc_id", "text", "key")).join(rows.select("doc_id", F.col("fingerprint").alias("f")), "doc_id")
-    assert alone.where("f != fingerprint").isEmpty() and alone.count() == rows.count()
-
-
-def test_odd_tables(spark, nothing):
-    assert P.edit_fingerprints(nothing).collect() == []
-    rows = [(7, "one two three four"), (7, "one two three four"), (None, "five six"), (None, None), (9, None)]
-    found = P.edit_fingerprints(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert sorted((r.doc_id or 0, r.n_chars, r.near_next is None) for r in found) == [
-        (0, 0, True), (0, 8, True), (7, 18, False), (7, 18, False), (9, 0, False)]
-    alone = P.edit_fingerprints(spark.createDataFrame([(1, "abcd efgh")], "doc_id bigint, text string")).collect()
-    assert alone[0].near_next == 1 and alone[0].edited_sha256 == hashlib.sha256(b"abcd efab").hexdigest()
+def test_texts_are_replaced_by_their_fingerprints(spark, documents, texts, nothing):
+    docs = documents.select("doc_id", "text", "key", F.reverse("text").alias("turned"))
+    found = P.fingerprinted(docs, {"text": "f", "turned": "g"})
+    assert found.columns == ["doc_id", "key", "f", "g"]
+    rows = {r.doc_id: r for r in found.withColumn("x", P.likeness(F.col("f"), F.col("g"))).collect()}
+    assert sorted(rows) == sorted(texts)
+    for i, r in rows.items():
+        assert (r.f == rows[0].f) == ((texts[i] or "").split() == texts[0].split())
+        assert (r.f == "") == (not (texts[i] or "").split()) and len(r.f) in (0, P.SAMPLES * P.DIGITS)
+        same = sum(r.f[k : k + P.DIGITS] == r.g[k : k + P.DIGITS] for k in range(0, len(r.f), P.DIGITS))
+        assert r.x == (same / P.SAMPLES if r.f else 1)
+    assert P.fingerprinted(nothing, {"text": "f"}).collect() == []
