@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.tables import kept, read
@@ -107,8 +107,9 @@ class Trie:
         for level in range(self.length):
             steps, which = np.unique(np.stack([state, phrases[:, level]]), axis=1, return_inverse=True)
             parents, begins = np.unique(steps[0], return_index=True)
+            families = zip(parents.tolist(), np.split(steps[1], begins[1:]), begins.tolist())
             reached = np.zeros(steps.shape[1], np.int64)
-            for parent, children, at in zip(parents.tolist(), np.split(steps[1], begins[1:]), begins.tolist()):
+            for parent, children, at in sorted(families, key=lambda family: -len(family[1])):
                 base = free - int(children[0])
                 while True:
                     self._reserve(base + int(children[-1]) + 1)
@@ -185,17 +186,16 @@ def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
     return [table.column(n).to_numpy() for n in names]
 
 
-def _cut(phrases: np.ndarray, counts: list[np.ndarray], parts: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    """Counts of the first part and the rest of each phrase of the last length, for every cut."""
-    length = phrases.shape[1]
+def _cuts(size: int, counts: list[np.ndarray], parts: list) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the first part and the rest of all phrases of ``size`` words, a column for each cut."""
     firsts, rests = [], []
-    first = rest = np.arange(len(phrases))
-    for size in range(length, 1, -1):
-        first, rest = parts[size - 1][0][first], parts[size - 1][1][rest]
-        firsts.append(counts[size - 2][first])
-        rests.append(counts[size - 2][rest])
-    # firsts runs from long to short, rests too: a cut after k words pairs k with length - k.
-    return [np.stack(firsts[::-1]), np.stack(rests)]
+    first = rest = np.arange(len(counts[size - 1]))
+    for longer in range(size - 1, 0, -1):
+        first, rest = parts[longer][0][first], parts[longer][1][rest]
+        firsts.append(counts[longer - 1][first])
+        rests.append(counts[longer - 1][rest])
+    # Both run from long to short: a first part of k words goes with a rest of size - k.
+    return np.stack(firsts[::-1], axis=1), np.stack(rests, axis=1)
 
 
 def phrases(docs: DataFrame) -> DataFrame:
@@ -227,21 +227,43 @@ def phrases(docs: DataFrame) -> DataFrame:
             levels.append(count)
             parts.append((first, rest))
             trie = Trie(found[-1], len(hashes))
-    rows = []
+    tables = []
     for size in range(2, len(found) + 1):
-        covered = np.zeros(len(found[size - 1]), bool)
+        counts, keep = levels[size - 1], np.ones(len(found[size - 1]), bool)
         if size < len(found):
             for part in parts[size]:
-                covered[part[levels[size] == levels[size - 1][part]]] = True
-        firsts, rests = _cut(found[size - 1], levels, parts)
-        keep = ~covered
-        codes = hashes[found[size - 1][keep]]
-        rows.append(pa.table({
-            "words": pa.array(list(codes), pa.list_(pa.int64())),
-            "a": levels[size - 1][keep],
-            "ls": pa.array(list(firsts.T[keep]), pa.list_(pa.int64())),
-            "rs": pa.array(list(rests.T[keep]), pa.list_(pa.int64())),
-        }))
-    schema = "words array<bigint>, a bigint, ls array<bigint>, rs array<bigint>"
-    table = spark.createDataFrame(pa.concat_tables(rows), schema) if rows else spark.createDataFrame([], schema)
-    return _strongest(table, frequent, totals)
+                keep[part[levels[size] == counts[part]]] = False
+        firsts, rests = _cuts(size, levels, parts)
+        arrays = [pa.array(list(x[keep]), pa.list_(pa.int64())) for x in (hashes[found[size - 1]], firsts, rests)]
+        tables.append(pa.table([*arrays, pa.array(counts[keep])], names=["hashes", "ls", "rs", "a"]))
+    columns = "hashes array<bigint>, ls array<bigint>, rs array<bigint>, a bigint"
+    candidates = spark.createDataFrame(pa.concat_tables(tables), columns) if tables else spark.createDataFrame([], columns)
+    return _strongest(candidates, frequent, totals)
+
+
+def _strongest(candidates: DataFrame, frequent: DataFrame, totals: DataFrame) -> DataFrame:
+    """Scores, words and ranks of the candidates; ``ls`` and ``rs`` hold the counts of the parts of every cut."""
+    words_of = candidates.withColumn("id", F.monotonically_increasing_id()).select("*", F.posexplode("hashes").alias("place", "hash"))
+    spelled = words_of.join(frequent.select("hash", "lang", "word"), "hash").groupBy("id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ").alias("phrase"),
+        *[F.any_value(c).alias(c) for c in ("lang", "a", "ls", "rs")],
+    )
+
+    def exact(c: Column) -> Column:
+        return c.cast("decimal(38,0)")
+
+    def cut(l: Column, k: Column) -> Column:
+        r = F.get(F.col("rs"), k)
+        # Decimals, as the products pass 64 bits; DIV drops the fraction.
+        score = F.call_function("div", exact(F.lit(1000)) * exact(F.col("a")) * exact(F.col("n")), exact(l) * exact(r))
+        return F.struct(score.alias("score"), k.alias("k"), l.alias("l"), r.alias("r"))
+
+    scored = spelled.join(F.broadcast(totals), "lang").withColumn("cut", F.array_min(F.transform("ls", cut)))
+    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= REPORTED)
+    return ranked.select("lang", F.col("rank").cast("bigint"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language in ``documents``."""
+    return phrases(read(spark, tables_dir, "documents"))
