@@ -101,35 +101,42 @@ class Trie:
 
     def __init__(self, phrases: np.ndarray, n_words: int) -> None:
         self.length = phrases.shape[1]
-        self.base, self.check = np.zeros(1, np.int64), np.full(n_words + 1, -1, np.int64)
+        self.base, self.check = np.zeros(1, np.int32), np.full(1, -1, np.int32)
+        drawn, used = np.random.default_rng(0), 1
         state = np.zeros(len(phrases), np.int64)
-        free = 1
         for level in range(self.length):
             steps, which = np.unique(np.stack([state, phrases[:, level]]), axis=1, return_inverse=True)
-            parents, begins = np.unique(steps[0], return_index=True)
-            families = zip(parents.tolist(), np.split(steps[1], begins[1:]), begins.tolist())
-            reached = np.zeros(steps.shape[1], np.int64)
-            for parent, children, at in sorted(families, key=lambda family: -len(family[1])):
-                base = free - int(children[0])
-                while True:
-                    self._reserve(base + int(children[-1]) + 1)
-                    if base + int(children[0]) > 0 and (self.check[base + children] < 0).all():
-                        break
-                    base += 1
-                self.base[parent] = base
-                self.check[base + children] = parent
-                reached[at : at + len(children)] = base + children
-                while free < len(self.check) and self.check[free] >= 0:
-                    free += 1
-            state = reached[which.ravel()]
-        self.number = np.full(len(self.check), -1, np.int64)
+            parents, begins, sizes = np.unique(steps[0], return_index=True, return_counts=True)
+            used += len(steps[1])
+            self._enlarge(n_words + 3 * used)
+            # Families with several children go first, the largest while there is most room.
+            order = np.argsort(-sizes, kind="stable")
+            for i in order[: np.count_nonzero(sizes > 1)].tolist():
+                children = steps[1][begins[i] : begins[i] + sizes[i]]
+                self._place(int(parents[i]), children, drawn)
+            alone = sizes == 1
+            slots = np.flatnonzero(self.check[1:] < 0)[: np.count_nonzero(alone)] + 1
+            self.base[parents[alone]] = slots - steps[1][begins[alone]]
+            self.check[slots] = parents[alone]
+            state = (self.base[steps[0]] + steps[1])[which.ravel()]
+        self.number = np.full(len(self.check), -1, np.int32)
         self.number[state] = np.arange(len(phrases))
 
-    def _reserve(self, size: int) -> None:
-        if size > len(self.check):
-            self.check = np.append(self.check, np.full(max(size, 2 * len(self.check)) - len(self.check), -1))
-        if len(self.base) < len(self.check):
-            self.base = np.append(self.base, np.zeros(len(self.check) - len(self.base), np.int64))
+    def _enlarge(self, size: int) -> None:
+        more = max(0, size - len(self.check))
+        self.check = np.append(self.check, np.full(more, -1, np.int32))
+        self.base = np.append(self.base, np.zeros(more, np.int32))
+
+    def _place(self, parent: int, children: np.ndarray, drawn: np.random.Generator) -> None:
+        """Finds a base that puts all children on free places; most places are free."""
+        while True:
+            bases = drawn.integers(1, len(self.check) - (children[-1] - children[0]), 64) - children[0]
+            free = (self.check[bases[:, None] + children] < 0).all(axis=1)
+            if free.any():
+                self.base[parent] = base = bases[free.argmax()]
+                self.check[base + children] = parent
+                return
+            self._enlarge(len(self.check) * 5 // 4)
 
     def accepted(self, codes: np.ndarray) -> np.ndarray:
         """The number of the phrase that starts at each position, or -1."""
