@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barflow.llm import contamination, mixing, near_duplicates, search
 
@@ -147,3 +149,20 @@ def test_targets_reshare_what_limits_leave(spark):
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes, weights=(5, 2, 1)).collect()}
     # a stops at 30 and c at 0; b and the null source share the other 970 by 2 to 5.
     assert found == pytest.approx({"a": 30, "b": 970 * 2 / 7, "c": 0, None: 970 * 5 / 7})
+
+
+def test_candidates_of_template_pages_grow_with_their_number(spark):
+    """Pages of one template that are not alike, and one pair that is; made up for the test."""
+    def pages(n):
+        rng, template = random.Random(4), [f"t{i}" for i in range(170)]
+        rows = [(i, " ".join(template + [f"own{rng.random()}" for _ in range(30)])) for i in range(n)]
+        return spark.createDataFrame([*rows, (n, rows[5][1] + " more")], "doc_id bigint, text string")
+
+    sizes = []
+    for n in (150, 1500):
+        docs = pages(n)
+        members = docs.select("doc_id", F.col("doc_id").alias("class_id"))
+        sizes.append(near_duplicates.rare_run_candidates(docs, members).count())
+        found = near_duplicates.near_duplicate_classes(docs).where("doc_id != class_id").collect()
+        assert [(r["doc_id"], r["class_id"]) for r in found] == [(n, 5)]
+    assert sizes[1] <= 12 * sizes[0]
