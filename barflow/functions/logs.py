@@ -76,3 +76,9 @@ def is_error_level(levelname: Column, trim: bool = False) -> Column:
     """True for ERROR or CRITICAL, case-insensitive."""
     lvl = F.trim(levelname) if trim else levelname
     return F.coalesce(F.upper(lvl).isin(LEVELS_IN_ERROR), F.lit(False))
+
+
+def message_pattern(message: Column) -> Column:
+    """A message with every word that holds a digit replaced by ``#`` and single spaces between words."""
+    words = F.filter(F.split(message, "[ \t\n\r]+"), lambda w: w != "")
+    return F.array_join(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "#").otherwise(w)), " ")

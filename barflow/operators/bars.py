@@ -242,6 +242,36 @@ def latest_per_symbol(bars: DataFrame, order: list[str]) -> DataFrame:
     return pick_per_key(keyed(bars), ["Symbol"], ["Date", *order], latest=True)
 
 
+def adjusted(bars: DataFrame) -> DataFrame:
+    """Add ``AdjClose``: the close times the factors of all later bars of its symbol.
+
+    A bar's factor is ``(1 - dividend / P) / split_factor``, where P is the close of the bar before.
+    The dividend counts if it lies between 0 and P, the split factor if it is above 0.
+    """
+    by_date, latest_first = (Window.partitionBy("Symbol").orderBy(o) for o in (F.asc("Date"), F.desc("Date")))
+    before = F.lag("Close").over(by_date)
+    paid = F.when((F.col("dividend") > 0) & (F.col("dividend") < before), 1 - F.col("dividend") / before).otherwise(1.0)
+    split = F.when(F.col("split_factor") > 0, F.col("split_factor")).otherwise(1.0)
+    later = F.product("_factor").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    factors = bars.withColumn("_factor", paid / split)
+    return factors.withColumn("AdjClose", F.col("Close") * F.coalesce(later, F.lit(1.0))).drop("_factor")
+
+
+def correlations(growth: DataFrame) -> DataFrame:
+    """Common days and Pearson correlation of ``GrowthPct`` for each pair of symbols that share two days or more.
+
+    Symbols meet day by day and sums per pair are partial, so what is shuffled grows with the
+    pairs asked for.  The correlation is null if a symbol's values are all equal on the common days.
+    """
+    known = growth.where("GrowthPct is not null")
+    a, b = (known.select("Date", F.col("Symbol").alias(f"symbol_{s}"), F.col("GrowthPct").alias(s)) for s in "ab")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pairs = a.join(b, "Date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+    exact = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    correlation = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), exact)))
+    return pairs.agg(F.count(F.lit(1)).alias("days"), correlation.alias("correlation")).where("days > 1")
+
+
 def weekday_gaps(bars: DataFrame) -> DataFrame:
     """Weekdays between each symbol's first and last bar that hold no bar.
 

@@ -12,6 +12,9 @@ from barflow.functions.json import object_map
 from barflow.functions.time import utc_hour
 from barflow.operators.parse import with_computed
 
+#: Offsets of one log that are numbered together: as many lines at most.
+SPAN = 100_000
+
 TASK_KEYS = ["dag_id", "task_id", "execution_date", "try_number"]
 
 
@@ -118,9 +121,7 @@ def silences(df: DataFrame, gap: timedelta) -> DataFrame:
     always lies between the last record of one slot and the first of the next slot in use.
     Records are reduced to one row per tag and slot before any ordering.
     """
-    gap_us = gap // timedelta(microseconds=1)
-    if gap_us < 1:
-        raise ValueError("gap must be a positive duration")
+    gap_us = micros(gap)
     us = F.unix_micros("time")
     slots = df.groupBy("tag", (us - F.pmod(us, F.lit(gap_us))).alias("_slot")).agg(
         F.min("time").alias("silent_until"), F.max("time").alias("_last")
@@ -134,6 +135,45 @@ def silences(df: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def micros(gap: timedelta) -> int:
+    """A positive duration in microseconds."""
+    gap_us = gap // timedelta(microseconds=1)
+    if gap_us < 1:
+        raise ValueError("gap must be a positive duration")
+    return gap_us
+
+
+def failure_spells(df: DataFrame, gap: timedelta) -> DataFrame:
+    """``tag, slot, started_at, ended_at, failures``: errors summed per tag and slot of length ``gap``.
+
+    Errors in one slot are less than ``gap`` apart, so they belong to one incident.  Rows of one
+    slot from several inputs can be summed again.
+    """
+    us = F.unix_micros("time")
+    slot = us - F.pmod(us, F.lit(micros(gap)))
+    return with_health_fields(df).where("is_error").groupBy("tag", slot.alias("slot")).agg(
+        F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.count(F.lit(1)).alias("failures")
+    )
+
+
+def incidents(spells: DataFrame, gap: timedelta) -> DataFrame:
+    """Runs of failures of a tag, each less than ``gap`` after the one before: start, end and number.
+
+    ``spells`` come from :func:`failure_spells` with the same ``gap``, in any number of parts.  Only
+    one row per tag and slot is ever put in order, however many failures a service has.
+    """
+    by_time = Window.partitionBy("tag").orderBy("slot")
+    summed = spells.groupBy("tag", "slot").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("failures").alias("failures")
+    )
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(by_time))
+    opens = F.when(pause < micros(gap), 0).otherwise(1)
+    numbered = summed.withColumn("opens", opens).withColumn("incident", F.sum("opens").over(by_time))
+    return numbered.groupBy("tag", "incident").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("failures").alias("failures")
+    ).drop("incident")
+
+
 def task_lines(df: DataFrame, need_offset: bool = True) -> DataFrame:
     """Task-log lines: records whose log is a JSON object naming a task attempt.
 
@@ -147,14 +187,40 @@ def task_lines(df: DataFrame, need_offset: bool = True) -> DataFrame:
     for k in TASK_KEYS + (["offset"] if need_offset else []):
         present = present & F.col(k).isNotNull()
     out = out.where(present)
+    number = F.col("offset").try_cast("decimal(38,10)")
     return out.withColumns(
         {
             "log_id": L.task_log_id(*[F.col(k) for k in TASK_KEYS]),
-            "offset": F.col("offset").try_cast("bigint"),
+            "offset": F.when(number == F.floor(number), number.cast("bigint")),
         }
     )
 
 
+def log_text(lines: DataFrame, chunk_lines: int = 1000) -> DataFrame:
+    """Each task attempt's whole log as text, in chunks of ``chunk_lines`` lines.
+
+    ``lines`` are task lines (see :func:`task_lines`).  A line is its message and a line feed.  Of
+    several arrivals of one offset the earliest counts, then the smallest message.  A log's chunks,
+    joined in order, are the whole log.
+
+    A log may hold a large part of all records.  Its lines are numbered within ranges of ``SPAN``
+    offsets, and the ranges' sizes are added up, so no task gathers the lines of a whole log.
+    """
+    arrival = F.min(F.struct("time", F.coalesce("message", F.lit("")).alias("message")))
+    once = lines.where("offset is not null").groupBy("log_id", "offset").agg(arrival["message"].alias("message"))
+    once = once.withColumn("span", F.floor(F.col("offset") / F.lit(SPAN)))
+    before = F.sum("lines").over(Window.partitionBy("log_id").orderBy("span")) - F.col("lines")
+    spans = once.groupBy("log_id", "span").agg(F.count(F.lit(1)).alias("lines")).withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy("log_id", "span").orderBy("offset")) - 1
+    numbered = once.withColumn("within", within).join(spans, ["log_id", "span"])
+    chunk = F.floor((F.col("before") + F.col("within")) / F.lit(chunk_lines))
+    gathered = numbered.groupBy("log_id", chunk.alias("chunk")).agg(
+        F.min("offset").alias("first_offset"), F.sort_array(F.collect_list(F.struct("offset", "message"))).alias("lines")
+    )
+    text = F.array_join(F.transform("lines", lambda line: F.concat(line["message"], F.lit("\n"))), "")
+    return gathered.select("log_id", "chunk", "first_offset", text.alias("text"))
+
+
 def log_message(record: Column, p: Column) -> tuple[Column, Column]:
     """(message, log_id): the parsed message, else the log text; the attempt id if named.
 

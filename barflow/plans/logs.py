@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions import logs as L
+from barflow.functions.json import one_object
 from barflow.functions.time import utc_date
 from barflow.operators import logs as O
+from barflow.operators.parse import with_computed
 from barflow.session import fresh_dir, read_table
 from barflow.sinks import tables as sink
 from barflow.sinks.console import echo
@@ -140,6 +142,29 @@ def log_silences(spark: SparkSession, tables_dir: str, gap: timedelta = timedelt
     return O.silences(records(spark, tables_dir), gap)
 
 
+def failure_incidents(spark: SparkSession, tables_dir: str, gap: timedelta = timedelta(minutes=30),
+                      table: str | None = None) -> DataFrame:
+    """Failures of a service that follow each other within ``gap`` as one incident, stored for delivery.
+
+    The order in which records arrive does not matter.  ``start_incidents`` in ``streaming/logs.py``
+    does the same for a live stream.
+    """
+    found = O.incidents(O.failure_spells(records(spark, tables_dir), gap), gap)
+    return sink.stored(found, table or fresh_dir(spark, "log_incidents"))
+
+
+def log_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kinds of log messages: messages of a tag that differ only in words with digits, with their number and times."""
+    log = F.col("record").getItem("log")
+    found = F.col("_message")
+    message = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string")).otherwise(log)
+    parsed = with_computed(records(spark, tables_dir), {"_message": one_object(log, "struct<message: variant>")["message"]})
+    texts = parsed.select("tag", "time", message.alias("message"))
+    return texts.where("message is not null").groupBy("tag", L.message_pattern(F.col("message")).alias("pattern")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    )
+
+
 def log_text_search(spark: SparkSession, tables_dir: str, term: str = "traceback") -> DataFrame:
     """Records whose message contains ``term``, both lower-cased, across all tags."""
     message, log_id = O.log_message(F.col("record"), F.col("_log"))
@@ -190,6 +215,11 @@ def task_log_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def task_log_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole log of every task attempt as text, in chunks of 1,000 lines, as a log viewer shows it."""
+    return O.log_text(O.task_lines(records(spark, tables_dir)))
+
+
 def task_log_lookup(spark: SparkSession, tables_dir: str,
                     log_id: str = "quote_stream_watch-run_stream-2024-01-01T00:00:00+00:00-1") -> DataFrame:
     """One attempt's messages in offset order, each line once (its earliest arrival)."""

@@ -7,9 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from barflow.functions.metrics import trade_date
 from barflow.operators import bars as B
-from barflow.operators.envelopes import BAR_QUOTE_FIELDS, bar_columns, with_payload
+from barflow.operators.envelopes import BAR_QUOTE_FIELDS, bar_columns, explode_quotes, with_payload
+from barflow.operators.layout import lookup_shares, write_two_way
 from barflow.operators.nested import flatten
 from barflow.schemas import API_RESPONSES, BAR, BAR_COLUMNS
 from barflow.session import fresh_dir, read_table
@@ -313,3 +316,76 @@ def bar_quarantine(spark: SparkSession, tables_dir: str, table: str | None = Non
 def exchange_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily market overview per exchange, over the de-duplicated bars of listed symbols."""
     return B.exchange_summary(incremental_bars(spark, tables_dir), read_table(spark, tables_dir, "listings"))
+
+
+def two_way_bar_layout(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Store the bars for lookups by symbol and by day, and report the share of files each lookup reads."""
+    target = table or fresh_dir(spark, "bars_two_way")
+    write_two_way(sink.stored(incremental_bars(spark, tables_dir), fresh_dir(spark, "bars_to_lay_out")), target)
+    stored = spark.read.schema(BAR).parquet(target)
+    shares = [
+        lookup_shares(stored, key).select(F.lit(name).alias("lookup"), F.col("value").cast("string").alias("value"), "bars", "share")
+        for name, key in (("symbol", "Symbol"), ("day", "Date"))
+    ]
+    return shares[0].union(shares[1])
+
+
+def load_runs(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Add the new bars of one or more daily runs to a bar table kept by month, and report on each run.
+
+    ``df`` holds the runs' responses.  Only the months that their bars fall in are read and written, and
+    a bar in the table never changes, so loading a run again adds nothing.  Per run: its quotes, how many
+    were ``added``, ``repeated`` the table's values, gave ``revised`` ones or are ``unusable`` for want of a
+    symbol or date, and the first and last date added.
+    """
+    parsed = with_payload(B.accepted(df).select("run_date", "response_id", "body"), "body", BAR_QUOTE_FIELDS)
+    quotes = parsed.where("has_data").select("run_date", "response_id", F.posexplode_outer("quotes").alias("position", "quote"))
+    arrived = sink.stored(quotes.select("run_date", "response_id", "position", *bar_columns()), fresh_dir(spark, "arrived_bars"))
+    month = F.trunc("Date", "month")
+    months = [r.month for r in B.keyed(arrived).select(month.alias("month")).distinct().collect()]
+    held = sink.read_or_empty(spark, table, T.StructType([*BAR.fields, T.StructField("month", T.DateType())]))
+    # Bars already in the table come before any arrival.
+    known = held.where(F.col("month").isin(months)).select(*[F.lit(None).cast("bigint").alias(c) for c in ("response_id", "position")], F.lit(None).cast("date").alias("run_date"), *BAR_COLUMNS)
+    first = B.pick_per_key(B.keyed(arrived.unionByName(known)), ["Symbol", "Date"], _LOAD_ORDER, latest=False)
+    first = sink.stored(first, fresh_dir(spark, "first_bars"))
+    new = first.where("response_id is not null").select(*BAR_COLUMNS, month.alias("month"))
+    sink.append(new.repartitionByRange("month", "Symbol", "Date").sortWithinPartitions("month", "Symbol", "Date"), table, partition_by=["month"])
+
+    values = F.struct(*B.PRICE_COLUMNS)
+    stored = first.select("Symbol", "Date", F.struct(*_LOAD_ORDER).alias("_origin"), values.alias("_stored"))
+    judged = arrived.join(stored, ["Symbol", "Date"], "left").withColumn("_came", F.struct(*_LOAD_ORDER))
+    is_quote, usable = F.col("position").isNotNull(), F.col("_stored").isNotNull()
+    added = usable & (F.col("_came") == F.col("_origin"))
+    same = values.eqNullSafe(F.col("_stored"))
+    return judged.groupBy("run_date").agg(
+        F.count("position").alias("quotes"),
+        F.count_if(added).alias("added"),
+        F.count_if(usable & ~F.coalesce(added, F.lit(False)) & same).alias("repeated"),
+        F.count_if(usable & ~F.coalesce(added, F.lit(False)) & ~same).alias("revised"),
+        F.count_if(is_quote & ~usable).alias("unusable"),
+        F.min(F.when(added, F.col("Date"))).alias("first_date"),
+        F.max(F.when(added, F.col("Date"))).alias("last_date"),
+    )
+
+
+def daily_load_report(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Load all recorded runs into a bar table kept by month, and report what each brought."""
+    return load_runs(spark, table or fresh_dir(spark, "bars_by_month"), responses(spark, tables_dir))
+
+
+def adjusted_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes made comparable over time: adjusted for all later dividends and splits of the symbol."""
+    fields = ["symbol", "date", "close", "dividend", "split_factor"]
+    parsed = with_payload(B.accepted(responses(spark, tables_dir)).select("requested_at", "response_id", "body"), "body", fields)
+    quotes = explode_quotes(parsed, ["requested_at", "response_id"]).select(
+        "requested_at", "response_id", (-F.col("position")).alias("first"), F.col("quote.symbol").alias("Symbol"),
+        trade_date(F.col("quote.date")).alias("Date"), F.col("quote.close").alias("Close"), "quote.dividend", "quote.split_factor",
+    )
+    newest = B.pick_per_key(B.keyed(quotes), ["Symbol", "Date"], ["requested_at", "response_id", "first"], latest=True)
+    return B.adjusted(newest).select("Symbol", "Date", "Close", "AdjClose")
+
+
+def growth_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the daily growth of each pair of symbols moves together over their common days."""
+    growth = incremental_bars(spark, tables_dir).select("Symbol", "Date", "GrowthPct")
+    return B.correlations(sink.stored(growth, fresh_dir(spark, "growth")))

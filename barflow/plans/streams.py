@@ -10,6 +10,8 @@ checkpoint, so a restart resumes exactly where the last committed micro-batch en
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,3 +198,25 @@ def failure_alerts_stream(spark: SparkSession, tables_dir: str, threshold: int =
     if alerts is None:
         return spark.createDataFrame([], "tag string, hour timestamp, raised_at timestamp")
     return alerts.select("tag", "hour", "raised_at")
+
+
+def closed_hour_health(spark: SparkSession, tables_dir: str, delay: timedelta = timedelta(hours=1), **cut) -> DataFrame:
+    """Final records and errors per tag and hour, reported when the hour closes, latecomers added as corrections."""
+    table, ckpt = fresh_dir(spark, "closed_hours"), fresh_dir(spark, "checkpoints")
+    stream = replay_records(spark, tables_dir, **cut)
+    run_with_restarts(lambda: SL.start_closed_hours(stream, table, ckpt, delay, DRAIN))
+    hours = SL.closed_hours(spark, table)
+    if hours is None:
+        return spark.createDataFrame([], "tag string, hour timestamp, records bigint, errors bigint, corrections bigint")
+    return hours
+
+
+def failure_incidents_stream(spark: SparkSession, tables_dir: str, gap: timedelta = timedelta(minutes=30), **cut) -> DataFrame:
+    """Incidents of failures that follow each other within ``gap``, kept current as records arrive."""
+    table, ckpt = fresh_dir(spark, "failure_spells"), fresh_dir(spark, "checkpoints")
+    stream = replay_records(spark, tables_dir, **cut)
+    run_with_restarts(lambda: SL.start_incidents(stream, table, ckpt, gap, DRAIN))
+    found = SL.incidents(spark, table, gap)
+    if found is None:
+        return spark.createDataFrame([], "tag string, started_at timestamp, ended_at timestamp, failures bigint")
+    return found

@@ -56,3 +56,14 @@ def export_files(df: DataFrame, folder: str, rows_per_file: int = 100_000) -> No
     Every task writes what it reads, so the number of files follows the size of the table.
     """
     df.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+
+def read_text_csv(spark: SparkSession, path: str, malformed: str = "_malformed") -> DataFrame:
+    """Headered CSV with every field as text; ``malformed`` holds a record as it was if its number of fields is wrong.
+
+    Fields may hold line breaks, and quotes in them are doubled.  A missing file is an error.
+    """
+    reader = spark.read.options(header=True, multiLine=True, escape='"', encoding="UTF-8", mode="PERMISSIVE",
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*reader.csv(path).columns, malformed]])
+    return reader.schema(schema).option("columnNameOfCorruptRecord", malformed).csv(path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +12,7 @@ from barflow.functions.time import utc_date
 from barflow.operators import logs as O
 from barflow.sinks.console import echo
 from barflow.sinks.tables import fan_out
-from barflow.streaming.tables import read_batches, write_batch
+from barflow.streaming.tables import read_batch, read_batches, write_batch
 
 
 def start_routing(stream: DataFrame, store: str, checkpoint: str, echo_console: bool = False,
@@ -68,6 +70,87 @@ def start_health(stream: DataFrame, table: str, checkpoint: str, trigger: dict |
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
+def start_incidents(stream: DataFrame, table: str, checkpoint: str, gap: timedelta,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch's failures, summed per tag and slot of length ``gap``; no state is kept.
+
+    :func:`incidents` reads the table.  A late failure can still join two incidents there.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        write_batch(O.failure_spells(batch, gap), table, batch_id)
+
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def incidents(spark: SparkSession, table: str, gap: timedelta) -> DataFrame | None:
+    """The incidents in a table that :func:`start_incidents` writes, or None before its first batch."""
+    spells = read_batches(spark, table)
+    return None if spells is None else O.incidents(spells, gap)
+
+
+def start_closed_hours(stream: DataFrame, table: str, checkpoint: str, delay: timedelta,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Report each tag and hour once, in the micro-batch that closes the hour.
+
+    An hour closes when a record of any tag is at least ``delay`` later than its end.  Final counts go
+    to ``table``, records that come after the close to ``<table>_corrections``.  ``<table>_open``
+    holds the counts of open hours and the latest time seen; a batch reads those of the batch
+    before alone, so they do not grow with the age of the stream, and a batch replayed after a
+    crash gives the same rows again.
+    """
+    delay_s = delay // timedelta(seconds=1)
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = read_batch(spark, f"{table}_open", batch_id - 1)
+        latest = None if before is None else before.agg(F.max("latest").alias("t")).first()["t"]
+        closed_before = _closed(latest, delay_s)
+
+        def split(rows: DataFrame) -> None:
+            late = F.coalesce(closed_before, F.lit(False))
+            now = rows.agg(F.max(F.unix_micros("time")).alias("t")).first()["t"]
+            reached = max((t for t in (latest, now) if t is not None), default=None)
+            counts = rows.where(~late).groupBy("tag", "hour").agg(
+                F.count(F.lit(1)).alias("records"), F.count_if("is_error").alias("errors")
+            )
+            if before is not None:
+                counts = counts.union(before.where("records > 0").select(*counts.columns))
+                counts = counts.groupBy("tag", "hour").agg(*[F.sum(c).alias(c) for c in ("records", "errors")])
+            done = F.coalesce(_closed(reached, delay_s), F.lit(False))
+            mark = spark.range(1).select(
+                F.lit(None).cast("string").alias("tag"), F.lit(None).cast("timestamp").alias("hour"),
+                F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("errors"),
+                F.lit(reached).cast("bigint").alias("latest"),
+            )
+            write_batch(counts.where(done), table, batch_id)
+            write_batch(rows.where(late), f"{table}_corrections", batch_id)
+            still_open = counts.where(~done).withColumn("latest", F.lit(None).cast("bigint"))
+            write_batch(still_open.unionByName(mark), f"{table}_open", batch_id)
+
+        fan_out(O.with_health_fields(batch), [split])
+
+    writer = stream.writeStream.foreachBatch(close).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
+def _closed(latest_us: int | None, delay_s: int) -> Column:
+    """True for an ``hour`` whose end is at least ``delay_s`` before the latest time seen."""
+    return F.unix_micros("hour") + F.lit((3600 + delay_s) * 1_000_000) <= F.lit(latest_us).cast("bigint")
+
+
+def closed_hours(spark: SparkSession, table: str) -> DataFrame | None:
+    """Counts of all closed hours with their ``corrections`` added, or None before the first batch."""
+    final, late = read_batches(spark, table), read_batches(spark, f"{table}_corrections")
+    if final is None or late is None:
+        return None
+    rows = final.select("tag", "hour", "records", "errors", F.lit(0).alias("corrections")).union(
+        late.select("tag", "hour", F.lit(1), F.col("is_error").cast("int"), F.lit(1))
+    )
+    return rows.groupBy("tag", "hour").agg(*[F.sum(c).alias(c) for c in ("records", "errors", "corrections")])
+
+
 def start_alerts(stream: DataFrame, table: str, checkpoint: str, threshold: int,
                  trigger: dict | None = None) -> StreamingQuery:
     """Raise each tag-hour alert once, in the micro-batch where its errors reach ``threshold``.

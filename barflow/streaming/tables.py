@@ -104,6 +104,18 @@ def read_batches(spark: SparkSession, path: str, below: int | None = None) -> Da
     return rows.drop("attempt")
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows of one committed micro-batch, or None; other batches are not even listed."""
+    commits = f"{path}/{COMMITS}/batch_id={batch_id}"
+    fs, jvm = _filesystem(spark, commits)
+    if fs is not None:
+        marker = jvm.org.apache.hadoop.fs.Path(commits)
+        found = [a.getPath().getName().split("=", 1)[1] for a in fs.listStatus(marker)] if fs.exists(marker) else []
+    else:
+        found = [a for b, a in committed_attempts(spark, path).items() if b == batch_id]
+    return spark.read.parquet(f"{path}/batch_id={batch_id}/attempt={max(found)}") if found else None
+
+
 def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The current table of a change log: per key, the row greatest in ``order``."""
     return pick_per_key(changes, list(keys), list(order), latest=True)
