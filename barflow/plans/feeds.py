@@ -74,8 +74,10 @@ def page_completeness(spark: SparkSession, tables_dir: str, page_size: int = 100
         .groupBy("run_date", F.col("req_symbol").alias("symbol"))
         .agg(F.collect_set("page_offset").alias("_offsets"), F.max("page_total").alias("total"))
     )
-    wanted = expected_offsets(F.col("total"), page_size)
-    complete = F.coalesce(F.size(F.array_except(wanted, F.col("_offsets"))) == 0, F.lit(False))
+    # A history without quotes still has one page.  Counting pages needs no list of all offsets.
+    length = F.greatest(F.col("total"), F.lit(1))
+    regular = F.filter("_offsets", lambda at: (at >= 0) & (at < length) & (at % page_size == 0))
+    complete = F.coalesce((F.col("total") >= 0) & (F.size(regular) == F.ceil(length / page_size)), F.lit(False))
     return per_request.join(good, ["run_date", "symbol"], "left").select(
         "run_date",
         "symbol",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.text import utf8_text
 from barflow.operators.envelopes import bars_from_payloads
@@ -12,10 +15,11 @@ from barflow.session import fresh_dir
 from barflow.sinks import tables as sink
 from barflow.sources.files import read_file_stream
 from barflow.sources.messages import publish
+from barflow.sources.polls import QuotePolls
 from barflow.sources.rest import read_history
 from barflow.streaming import bars as SB
 from barflow.streaming.runner import run_with_restarts
-from barflow.streaming.tables import latest_rows, read_batches
+from barflow.streaming.tables import latest_rows, read_batches, write_batch
 
 
 def land_answers(symbols: DataFrame, url_template: str, landing: str, **request) -> DataFrame:
@@ -68,3 +72,22 @@ def poll_latest(symbols: DataFrame, url_template: str, topic: str = "latest_quot
     if changes is None:
         return spark.createDataFrame([], BAR)
     return latest_rows(changes, ["Symbol"], order).select(*BAR_COLUMNS)
+
+
+def start_polls(symbols: DataFrame, url: str, table: str, checkpoint: str, trigger: dict | None = None,
+                **options: str) -> StreamingQuery:
+    """Ask for every symbol's latest quote day after day and append the bars to ``table``.
+
+    ``options`` are those of :class:`barflow.sources.polls.QuotePolls`.  The list of symbols is part of each
+    request, so it passes through the driver.
+    """
+    spark = symbols.sparkSession
+    spark.dataSource.register(QuotePolls)
+    names = sorted(r.symbol for r in symbols.where("symbol is not null").select("symbol").distinct().collect())
+    stream = spark.readStream.format("quote_polls").options(url=url, symbols=json.dumps(names), **options).load()
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        write_batch(bars_from_payloads(batch, "body", ["poll_date"]).select("poll_date", *BAR_COLUMNS), table, batch_id)
+
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "1 hour"})).start()

@@ -3,7 +3,8 @@
 Executors fetch: a table of symbols is spread over tasks, and each task pages
 through its symbols' histories, following ``pagination`` until ``offset + count``
 reaches ``total``.  Every request becomes one row holding its last answer's status and
-its body as received, so answers are landed before anything parses them.
+its body as received, so answers are landed before anything parses them.  The status is null
+if no usable answer came, such as a page that can't be read.
 
 The request URL comes from a template with ``{symbol}``, ``{offset}`` and
 ``{limit}`` placeholders; an access key belongs in the template and never appears in a
@@ -20,8 +21,9 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -48,27 +50,41 @@ def fetch(url: str, timeout_s: float) -> tuple[int | None, bytes | None]:
         return (404, b"") if missing else (None, None)
 
 
-def fetch_again(url: str, timeout_s: float, retries: int, wait_s: float) -> tuple[int | None, bytes | None]:
-    """The first answer with status 200, or the last one after ``retries`` more requests."""
-    status, body = fetch(url, timeout_s)
-    for _ in range(retries):
-        if status == 200:
-            break
-        time.sleep(wait_s)
+def fetch_again(url: str, timeout_s: float, retries: int, wait_s: float,
+                check: Callable[[bytes], object] = json.loads) -> tuple[int | None, bytes | None]:
+    """The first usable answer, or the last one after ``retries`` more requests.
+
+    An answer is usable if its status is 200 and ``check`` raises no ValueError.  The status of
+    one that ``check`` refuses is given as None.
+    """
+    for attempt in range(retries + 1):
+        if attempt:
+            time.sleep(wait_s)
         status, body = fetch(url, timeout_s)
+        if status == 200:
+            try:
+                check(body)
+                return status, body
+            except ValueError:
+                status = None
     return status, body
 
 
 def next_offset(offset: int, body: bytes) -> int | None:
-    """The offset of the following page, or None when the history is complete."""
+    """The offset of the following page, or None when the history is complete.
+
+    A page that tells neither, or is empty before the total is reached, raises ValueError.
+    """
     try:
-        page = json.loads(body).get("pagination") or {}
+        page = json.loads(body)["pagination"]
         count, total = int(page["count"]), int(page["total"])
-    except (ValueError, KeyError, TypeError, AttributeError):
+    except (KeyError, TypeError) as err:
+        raise ValueError("the page has no pagination") from err
+    if offset + count >= total:
         return None
-    if count > 0 and offset + count < total:
-        return offset + count
-    return None
+    if count <= 0:
+        raise ValueError("the page is empty, but the history is not complete")
+    return offset + count
 
 
 def read_history(symbols: DataFrame, url_template: str, latest: bool = False, limit: int = 100, retries: int = 5,
@@ -85,7 +101,8 @@ def read_history(symbols: DataFrame, url_template: str, latest: bool = False, li
                 offset = 0
                 while offset is not None:
                     url = url_template.format(symbol=urllib.parse.quote(symbol, safe=""), offset=offset, limit=limit)
-                    status, body = fetch_again(url, timeout_s, retries, retry_wait_s)
+                    check = json.loads if latest else partial(next_offset, offset)
+                    status, body = fetch_again(url, timeout_s, retries, retry_wait_s, check)
                     row = {"symbol": symbol, "page_offset": offset, "page_limit": limit, "status": status, "body": body,
                            "requested_at": datetime.now(timezone.utc)}
                     yield pa.RecordBatch.from_pylist([row], schema=fields)

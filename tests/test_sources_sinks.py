@@ -147,3 +147,37 @@ def test_scaled_moving_averages_replace_the_helpers(spark):
     df = spark.createDataFrame([(1.0, 2.0)], "ma20 double, ma60 double")
     out = scale_columns(df, 2, {"ma20": "20-DayMA", "ma60": "60-DayMA"})
     assert out.columns == ["20-DayMA", "60-DayMA"] and tuple(out.first()) == (2.0, 4.0)
+
+
+def test_polls_catch_up_and_repeat_nothing(spark, scratch):
+    """Answers made up for the test; the last day's arrives only before the third run."""
+    from barflow.plans.fetching import start_polls
+    from barflow.streaming.tables import read_batches
+
+    def answer(day):
+        with open(f"{scratch}/{day}-A,B.json", "w", encoding="utf-8") as file:
+            file.write(json.dumps({"data": [{"symbol": "A", "date": day, "close": 2.0}]}))
+
+    symbols = spark.createDataFrame([("B",), ("A",), (None,), ("A",)], "symbol string")
+    days = ["2024-01-02", "2024-01-03", "2024-01-05"]
+    for until in ("2024-01-02", "2024-01-04", "2024-01-05", "2024-01-05"):
+        for day in days:
+            if day <= until:
+                answer(day)
+        url = "file://" + scratch + "/{day}-{symbols}.json"
+        query = start_polls(symbols, url, f"{scratch}/bars", f"{scratch}/progress",
+                            {"availableNow": True}, days=json.dumps(days), until=until, retries="0")
+        query.awaitTermination()
+    found = [(str(r.poll_date), r.Symbol, str(r.Date)) for r in read_batches(spark, f"{scratch}/bars").collect()]
+    assert sorted(found) == [(day, "A", day) for day in days]
+
+
+@pytest.mark.parametrize("page", ["not JSON", "[]", '{"data":[]}', '{"data":[],"pagination":{"count":0,"total":5}}'])
+def test_a_broken_page_never_ends_a_history(spark, scratch, page):
+    """The pages are made up for the test."""
+    with open(f"{scratch}/0.json", "w", encoding="utf-8") as file:
+        file.write(page)
+    symbols = spark.createDataFrame([("A",)], "symbol string")
+    with pytest.raises(RuntimeError, match="after all retries"):
+        land_answers(symbols, "file://" + scratch + "/{offset}.json", f"{scratch}/landed", retries=1, retry_wait_s=0)
+    assert [r.status for r in spark.read.parquet(f"{scratch}/landed").collect()] == [None]
