@@ -37,6 +37,9 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+#: Values in the sketch of a branch's continuations.
+SKETCH = 16
+
 ADDED = ("host", "path", "rule", "verdict", "template", "block_rate")
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -78,36 +81,34 @@ def path_shape(path: Column) -> Column:
     return F.regexp_replace(ids, r"[^/.*]+(?:[-_][^/.*]+){3,}|[^/.*]{25,}", "*")
 
 
-def templates(shapes: DataFrame, least_share: float = 0.1) -> DataFrame:
-    """``template`` of each distinct ``host, shape`` (with ``pages, labelled, blocked`` counts).
+def templates(shapes: DataFrame, least_alike: float = 0.6) -> DataFrame:
+    """``template`` of each distinct ``host, shape`` (with ``addresses, labelled, blocked`` counts).
 
-    A branch is one segment below one parent path.  Its profile is the set of
-    continuations that hold at least ``least_share`` of its pages, so it has at most
-    ``1 / least_share`` entries, each with its share rounded to a quarter.  Siblings of
-    equal profile merge into ``*``.
+    A branch is one segment below one parent path.  Siblings whose sets of continuations are
+    ``least_alike`` alike (Jaccard) become ``*``.  The similarity is estimated from a sketch of all
+    continuations, so their number doesn't matter.  Siblings with equal sketch values are compared
+    with the largest of them, never all with each other.
     """
     parts = F.split("shape", "/")
-    steps = shapes.select("host", "shape", "pages", "labelled", "blocked", F.posexplode(parts).alias("depth", "segment"))
-    steps = steps.withColumn("parent", F.array_join(F.slice(F.split("shape", "/"), F.lit(1), F.col("depth")), "/"))
-    steps = steps.withColumn(
-        "rest", F.array_join(F.slice(F.split("shape", "/"), F.col("depth") + 2, F.size(F.split("shape", "/"))), "/")
-    )
-    branch = ["host", "depth", "parent", "segment"]
-    rests = steps.groupBy(*branch, "rest").agg(F.sum("pages").alias("pages"))
-    totals = rests.groupBy(*branch).agg(F.sum("pages").alias("all_pages"))
-    common = (
-        rests.join(totals, branch)
-        .where(F.col("pages") >= F.col("all_pages") * least_share)
-        .groupBy(*branch)
-        .agg(F.sort_array(F.collect_list(F.struct("rest", F.round(F.col("pages") / F.col("all_pages") * 4).alias("share")))).alias("profile"))
-    )
-    profiles = totals.join(common, branch, "left").select(*branch, F.xxhash64(F.to_json(F.struct("profile"))).alias("profile"))
-    alike = ["host", "depth", "parent", "profile"]
-    merged = profiles.groupBy(*alike).agg(F.count("*").alias("siblings")).where("siblings > 1")
-    wild = profiles.join(merged, alike, "left_semi").select(*branch, F.lit(True).alias("wild"))
-    named = steps.join(wild, branch, "left").withColumn(
-        "segment", F.when(F.col("wild") & (F.col("segment") != ""), "*").otherwise(F.col("segment"))
+    steps = shapes.select("host", "shape", "addresses", "labelled", "blocked", parts.alias("parts"), F.posexplode(parts).alias("depth", "segment"))
+    # Hashes stand for the paths above and below a segment, so long paths take little room.
+    steps = steps.select(
+        "host", "shape", "addresses", "labelled", "blocked", "depth", "segment",
+        F.xxhash64(F.slice("parts", F.lit(1), F.col("depth"))).alias("parent"),
+        F.slice("parts", F.col("depth") + 2, F.size("parts")).alias("rest"),
+    ).withColumn("rest", F.xxhash64("rest"))
+    family, branch = ["host", "depth", "parent"], ["host", "depth", "parent", "segment"]
+    sketches = steps.where("segment != ''").groupBy(*branch).agg(
+        F.array(*[F.min(F.xxhash64("rest", F.lit(i))) for i in range(SKETCH)]).alias("sketch"), F.sum("addresses").alias("addresses")
     )
+    buckets = sketches.select(*branch, "sketch", "addresses", F.posexplode("sketch").alias("place", "least"))
+    bucket = [*family, "place", "least"]
+    largest = buckets.groupBy(*bucket).agg(F.max(F.struct("addresses", "segment", "sketch")).alias("largest"), F.count("*").alias("siblings"))
+    compared = buckets.join(largest.where("siblings > 1"), bucket).where("segment != largest.segment")
+    equal = F.aggregate(F.arrays_zip("sketch", F.col("largest.sketch").alias("other")), F.lit(0), lambda n, x: n + (x["sketch"] == x["other"]).cast("int"))
+    alike = compared.where(equal >= least_alike * SKETCH).select(*family, F.explode(F.array("segment", "largest.segment")).alias("segment"))
+    wild = alike.distinct().withColumn("wild", F.lit(True))
+    named = steps.join(wild, branch, "left").withColumn("segment", F.when(F.col("wild"), "*").otherwise(F.col("segment")))
     return named.groupBy("host", "shape").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("depth", "segment"))), lambda s: s["segment"]), "/").alias("template"),
         F.first("labelled").alias("labelled"),
@@ -115,13 +116,13 @@ def templates(shapes: DataFrame, least_share: float = 0.1) -> DataFrame:
     )
 
 
-def judged(pages: DataFrame, rules: Sequence[Rule] = RULES, prior_pages: float = 4.0, limit: float = 0.8) -> DataFrame:
+def judged(pages: DataFrame, rules: Sequence[Rule] = RULES, prior_addresses: float = 4.0, limit: float = 0.8) -> DataFrame:
     """``pages`` with ``host, path, rule, verdict, template, block_rate``.
 
     The verdict is that of the longest rule that fits.  A page without a rule is blocked
-    if the block rate of its template exceeds ``limit``.  The rate counts ``prior_pages``
-    extra pages, half of them blocked, so a template without labelled pages has rate 0.5
-    and a few examples do not condemn one.  A null url or one without ``://`` has an empty
+    if the block rate of its template exceeds ``limit``.  The rate counts distinct addresses and
+    ``prior_addresses`` extra ones, half of them blocked, so a template without labelled pages has
+    rate 0.5, a few examples do not condemn one, and repeated addresses change nothing.  A null url or one without ``://`` has an empty
     host and path and is judged with others like it.  Columns of ``pages`` with the added
     names are replaced.
     """
@@ -133,8 +134,9 @@ def judged(pages: DataFrame, rules: Sequence[Rule] = RULES, prior_pages: float =
         .withColumn("shape", path_shape(F.col("path")))
     )
     shapes = kept(
-        seen.groupBy("host", "shape").agg(
-            F.count("*").alias("pages"),
+        seen.groupBy("host", "path").agg(F.first("shape").alias("shape"), F.first("matched").alias("matched"))
+        .groupBy("host", "shape").agg(
+            F.count("*").alias("addresses"),
             F.count("matched").alias("labelled"),
             F.count_if(F.col("matched.verdict") == "block").alias("blocked"),
         ),
@@ -142,7 +144,7 @@ def judged(pages: DataFrame, rules: Sequence[Rule] = RULES, prior_pages: float =
     )
     named = templates(shapes)
 
-    rate = (F.sum("blocked") + prior_pages / 2) / (F.sum("labelled") + prior_pages)
+    rate = (F.sum("blocked") + prior_addresses / 2) / (F.sum("labelled") + prior_addresses)
     rates = named.groupBy("host", "template").agg(rate.alias("block_rate"))
     known = kept(named.select("host", "shape", "template").join(rates, ["host", "template"]), "url_templates")
     return (

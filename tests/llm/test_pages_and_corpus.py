@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 
 import corpus_pipeline
 import pytest
@@ -33,6 +34,37 @@ def test_templates_carry_block_rates_to_pages_without_rule(spark):
     assert {tuple(r) for r in found} == {("a.net", "/*/*.html", "block"), ("b.net", "/it/*", "allow")}
 
 
+@pytest.mark.parametrize("sections", [8, 12, 30])
+def test_branches_with_nothing_in_common_stay_apart(spark, sections):
+    """However many sections a site has, its blog is not judged by its French pages; addresses are made up."""
+    names = ["".join(chr(97 + int(d)) for d in str(1000 + i)) for i in range(2 * sections)]
+    urls = [f"http://a.net/{'fr' if i < sections else 'blog'}/{name}/{n}" for i, name in enumerate(names) for n in range(9)]
+    pages = spark.createDataFrame(list(enumerate(urls * 2)), "page_id bigint, url string")
+    found = url_templates.judged(pages).select("template", "verdict").distinct().collect()
+    assert {tuple(r) for r in found} == {("/fr/*/*", "block"), ("/blog/*/*", "allow")}
+
+
+def test_templates_equal_a_plain_comparison_of_all_siblings(spark):
+    """Continuations are equal or disjoint here, so the sketches decide exactly; paths are made up."""
+    rng = random.Random(6)
+    groups = [[f"{g}{'xyz'[k]}" for k in range(3)] for g in "abcd"]
+    shapes = sorted({f"/{top}/{leaf}" for top in ("p", "q", "r", "s", "t") for leaf in groups["pqrst".index(top) * 2 % 4]} | {f"/u/{rng.choice('mn')}/v"})
+    branches = {}
+    for shape in shapes:
+        parts = shape.split("/")
+        for depth in range(1, len(parts)):
+            branches.setdefault((*parts[:depth], None, parts[depth]), set()).add(tuple(parts[depth + 1 :]))
+    want = {}
+    for shape in shapes:
+        parts = shape.split("/")
+        alike = [any(k[:-1] == (*parts[:d], None) and k[-1] != parts[d] and v == branches[(*parts[:d], None, parts[d])] for k, v in branches.items()) for d in range(1, len(parts))]
+        want[shape] = "/".join([parts[0], *("*" if a else p for a, p in zip(alike, parts[1:]))])
+    table = spark.createDataFrame([("h", s, 1, 0, 0) for s in shapes], "host string, shape string, addresses bigint, labelled bigint, blocked bigint")
+    assert {r["shape"]: r["template"] for r in url_templates.templates(table).collect()} == want
+    long = spark.createDataFrame([(1, "http://h/" + "a/" * 3000), (2, None)], "page_id bigint, url string")
+    assert [r["verdict"] for r in url_templates.judged(long).collect()] == ["allow", "allow"]
+
+
 def arc(version: int, documents: list[tuple[str, bytes]]) -> bytes:
     more = " Result-code Checksum Location Offset Filename" if version == 2 else ""
     about = f"{version} 0 test\nURL IP-address Archive-date Content-type{more} Archive-length\n".encode()
