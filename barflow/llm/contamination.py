@@ -11,6 +11,7 @@ of all blocks are put together per document.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -69,12 +70,12 @@ def scan(text: str | None, machine: ahocorasick.Automaton) -> tuple[int, np.ndar
     return len(words), np.flatnonzero(np.cumsum(change[:-1]) > 0), items
 
 
-def spans(text: str, hit: np.ndarray) -> list[dict]:
-    """Character ranges of the original text that the hit words cover, neighbours joined."""
+def spans(text: str, hit: np.ndarray, joined: bool = True) -> list[dict]:
+    """Character ranges of the original text that the hit words cover, neighbours ``joined`` or one per word."""
     plain = np.frombuffer(text.encode().translate(_PLAIN), np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], (plain != 32).view(np.int8), [0]])))
     starts, ends = edges[::2], edges[1::2]
-    gaps = np.flatnonzero(np.diff(hit) > 1)
+    gaps = np.flatnonzero(np.diff(hit) > joined)
     first, last = hit[np.r_[0, gaps + 1]], hit[np.r_[gaps, len(hit) - 1]]
     # Every byte but the second and later ones of a character begins one.
     begun = np.concatenate([[0], np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)])
@@ -88,13 +89,13 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFra
     ``spans`` (their character ranges in the original text) and ``items`` (ids, as text, of
     the items with an occurring run).  Null and empty texts have no words and no hits.  A
     null or wordless item never occurs; items that share a text all count; a null id
-    is not listed.  ``doc_id`` must be unique once there is more than one block of items.
+    is not listed.  Rows that repeat an id, or have none, each keep their own result.
     """
     spark = docs.sparkSession
     texts = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    schema = f"doc_id bigint, n_words bigint, hit_words array<bigint>, spans {HITS}, items array<string>"
+    schema = f"doc_id bigint, n_words bigint, hit_words array<bigint>, spans {HITS}, items array<string>, text_hash binary"
 
     def one(block: int) -> DataFrame:
         mine = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
@@ -107,25 +108,34 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFra
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                     text = text.as_py()
                     n, hit, ids = scan(text, machine) if machine else (len(plain_words(text)), np.zeros(0, int), set())
-                    rows.append((doc_id, n, hit.tolist(), spans(text, hit) if len(hit) else [], sorted(ids - {None})))
+                    rows.append((doc_id, n, hit.tolist(), spans(text, hit, blocks == 1) if len(hit) else [], sorted(ids - {None}),
+                                 hashlib.blake2b((text or "").encode(), digest_size=16).digest()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ARROW)] if rows else [pa.array([], t) for t in _ARROW], names=_NAMES)
 
         return docs.select("doc_id", "text").mapInArrow(search, schema)
 
     found = one(0)
     if blocks == 1:
-        return found
+        return found.drop("text_hash")
     for block in range(1, blocks):
         found = found.unionByName(one(block))
-    together = found.groupBy("doc_id").agg(
+    # Rows of equal id and text have equal results: each block gave one for every such row.
+    together = found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"),
-        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hit_words", "spans", "items")],
+        (F.count("*") / blocks).cast("int").alias("rows"),
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "spans", "items")],
     )
-    return together
+    hit = F.col("hit_words")
+    # Word k has span k; a range starts and ends where the neighbouring word is not hit.
+    starts = F.filter("spans", lambda s, i: F.coalesce(F.get(hit, i) - F.get(hit, i - 1) > 1, F.lit(True)))
+    ends = F.filter("spans", lambda s, i: F.coalesce(F.get(hit, i + 1) - F.get(hit, i) > 1, F.lit(True)))
+    ranges = F.transform(starts, lambda s, i: F.struct(s["start"].alias("start"), F.get(ends, i)["end"].alias("end")))
+    every = together.withColumn("spans", ranges).withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+    return every.select("doc_id", "n_words", "hit_words", "spans", "items")
 
 
-_NAMES = ["doc_id", "n_words", "hit_words", "spans", "items"]
-_ARROW = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())]
+_NAMES = ["doc_id", "n_words", "hit_words", "spans", "items", "text_hash"]
+_ARROW = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string()), pa.binary()]
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:

@@ -96,6 +96,18 @@ def test_leaks_equal_brute_force_in_one_and_many_blocks(spark, documents, texts,
     assert {r["doc_id"] for r in clean.collect()} == {i for i in texts if not found[i]["hit_words"]}
 
 
+def test_repeated_and_missing_ids_keep_their_rows_in_any_number_of_blocks(spark, monkeypatch):
+    """Texts are made up for the test."""
+    rows = [(1, "a b c, d e"), (1, "a b c, d e"), (1, "x y"), (None, "c d"), (None, None), (None, "c d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "b c"), (2, "d"), (3, "y"), (4, "q")], "item_id bigint, text string")
+    results = []
+    for size in (contamination.BLOCK_BYTES, 2):
+        monkeypatch.setattr(contamination, "BLOCK_BYTES", size)
+        results.append(sorted(map(str, contamination.contaminated(docs, items).collect())))
+    assert results[0] == results[1] and len(results[0]) == len(rows)
+
+
 def test_leaks_of_empty_tables(spark, documents, nothing):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert contamination.without_leaks(documents, items).count() == documents.count()
