@@ -169,9 +169,15 @@ def daily_incremental_load(spark: SparkSession, tables_dir: str, table_path: str
     return spark.read.schema(BAR).parquet(table)
 
 
-def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty- and sixty-bar moving averages of the close per symbol, in date order."""
-    return B.moving_averages(incremental_bars(spark, tables_dir), {"ma20": 20, "ma60": 60})
+def moving_averages(spark: SparkSession, tables_dir: str, factor: float | None = None) -> DataFrame:
+    """Twenty- and sixty-bar moving averages of the close per symbol, in date order.
+
+    With a ``factor`` the averages are multiplied by it, as ``ma20_scaled`` and ``ma60_scaled``.
+    """
+    averages = B.moving_averages(incremental_bars(spark, tables_dir), {"ma20": 20, "ma60": 60})
+    if factor is None:
+        return averages
+    return B.scale_columns(averages, factor, {"ma20": "ma20_scaled", "ma60": "ma60_scaled"})
 
 
 def bar_row_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,3 +147,10 @@ def test_both_lookups_read_a_small_part_of_the_table(spark, scratch):
         value = shares[0].value
         files = {tuple(r) for r in table.select("_metadata.file_path", key).groupBy("file_path").agg({key: "min"}).join(table.select("_metadata.file_path", key).groupBy("file_path").agg({key: "max"}), "file_path").collect()}
         assert shares[0].share == sum(low <= value <= high for _, low, high in files) / len(files)
+
+
+def test_scaled_moving_averages(spark, small_tables):
+    plain = {(r.Symbol, r.Date): r.ma20 for r in prices.moving_averages(spark, small_tables).collect()}
+    scaled = prices.moving_averages(spark, small_tables, factor=100.0)
+    assert scaled.columns == ["Symbol", "Date", "Close", "ma20_scaled", "ma60_scaled"]
+    assert all(r.ma20_scaled == (plain[r.Symbol, r.Date] and plain[r.Symbol, r.Date] * 100) for r in scaled.collect())
