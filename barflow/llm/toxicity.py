@@ -5,9 +5,11 @@ example.  The classifier is fitted by non-negative positive-unlabelled learning:
 risk on clean texts is estimated as that on unlabelled ones minus the share that toxic
 texts cause, and never taken below zero.
 
-Its features are the presence of words and word beginnings that many confirmed toxic
-texts share.  Each must occur in a stated share of the confirmed texts that the fit
-reads, so their number is bounded by the words per text and not by the corpus.
+Its features are words that a text holds, and word beginnings that it repeats: languages
+that inflect or compound their insults rarely repeat a whole word, and a long clean text
+may hold any beginning once.  Each feature must occur in a stated share of the confirmed
+texts that the fit reads, so their number is bounded by the words per text and not by the
+corpus.
 """
 
 from __future__ import annotations
@@ -21,17 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.language import held_out
+from barflow.llm.near_duplicates import labelled_shingles
 from barflow.llm.tables import kept, read
 from barflow.llm.texts import WORD, joined, lowered, pieces, running_sum, span_hashes, spans
 
-#: A word must occur in this share of the confirmed toxic texts to be a feature.
-LEAST_SHARE = 0.03
+#: A feature must occur in this share of the confirmed toxic texts, and in ``LEAST_TEXTS`` of them.
+LEAST_SHARE = 0.01
+LEAST_TEXTS = 5
 #: Texts of either kind that the fit reads at most (on average; drawn by a hash of the id).
 SAMPLE_TEXTS = 10_000
-#: How many times as frequent a feature must be in toxic texts as in clean ones.
-CONTRAST = 20
 #: Bytes of a word's beginning that are features too, for languages that inflect insults.
 BEGINNINGS = (4, 5, 6)
+#: A beginning counts if two words of a text have it, and one in this many.
+WORDS_PER_BEGINNING = 400
 
 
 class Model(NamedTuple):
@@ -42,52 +46,83 @@ class Model(NamedTuple):
     bias: float
 
 
-def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every word and every word beginning of the stated lengths."""
+def features(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of each text's features, every one once.
+
+    With a sorted ``vocabulary``, only features in it, by their place there.
+    """
     data, offsets = joined(texts)
     data = lowered(data)
     starts, ends = spans(data, WORD)
     owner = np.searchsorted(offsets, starts, "right") - 1
+    words = np.bincount(owner, minlength=len(texts))
     running = running_sum(data)
-    owners, hashes = [owner], [span_hashes(running, starts, ends)]
-    for length in BEGINNINGS:
+    owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64 if vocabulary is None else np.int64)]
+    for length in (0, *BEGINNINGS):
         longer = ends - starts > length
-        owners.append(owner[longer])
-        hashes.append(span_hashes(running, starts[longer], starts[longer] + length) ^ np.uint64(length))
-    return np.concatenate(owners), np.concatenate(hashes)
+        at, first = owner[longer], starts[longer]
+        value = span_hashes(running, first, first + length if length else ends) ^ np.uint64(length)
+        if vocabulary is not None:
+            if not len(vocabulary):
+                break
+            place = np.minimum(np.searchsorted(vocabulary, value), len(vocabulary) - 1)
+            known = vocabulary[place] == value
+            at, value = at[known], place[known]
+        order = np.lexsort((value, at))
+        at, value = at[order], value[order]
+        new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (value[1:] != value[:-1])])[: len(at)])
+        times = np.diff(new, append=len(at))
+        at, value = at[new], value[new]
+        if length:
+            repeated = (times >= 2) & (times * WORDS_PER_BEGINNING >= words[at])
+            at, value = at[repeated], value[repeated]
+        owners.append(at)
+        found.append(value)
+    return np.concatenate(owners), np.concatenate(found)
+
+
+def without_copies(texts: DataFrame) -> DataFrame:
+    """One row of ``text, toxic`` for all texts with the same smallest run of words, as most near copies have.
+
+    Otherwise the chance words of a text with many copies would look like signs of its class.
+    """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            shingles, sizes, _ = labelled_shingles(piece.column("text"))
+            filled = np.flatnonzero(sizes)
+            keys = np.zeros(len(sizes), np.uint64)
+            if len(filled):
+                keys[filled] = np.minimum.reduceat(shingles, (np.cumsum(sizes) - sizes)[filled])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *piece.columns], names=["key", "text", "toxic"])
+
+    keys = texts.select("text", "toxic").mapInArrow(keyed, "key bigint, text string, toxic int")
+    return keys.groupBy("key").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).drop("key")
+
+
+def texts_with_features(texts: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
+    """``feature, texts``: how many texts have each feature, named as ``features`` does."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            found, counts = np.unique(features(piece.column("text"), vocabulary)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["feature", "texts"])
 
-def present(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and place in the sorted ``vocabulary`` of each of its features in each text."""
-    if not len(vocabulary):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    owner, hashes = word_features(texts)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    known = vocabulary[place] == hashes
-    pairs = np.unique(owner[known] * len(vocabulary) + place[known])
-    return pairs // len(vocabulary), pairs % len(vocabulary)
+    counts = texts.select("text").mapInArrow(counted, "feature bigint, texts bigint")
+    return counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
 
 
-def shared_words(toxic: DataFrame, least_share: float) -> np.ndarray:
-    """Hashes of the words that occur in ``least_share`` of the texts, and in two at least."""
+def presence(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """One row for each text, one column for each feature of the ``vocabulary``."""
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = 0
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            owner, hashes = word_features(piece.column("text"))
-            order = np.lexsort((owner, hashes))
-            owner, hashes = owner[order], hashes[order]
-            new = np.ones(len(owner), bool)
-            new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-            found, counts = np.unique(hashes[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "texts"])
-            texts += piece.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([texts])], names=["word", "texts"])
-
-    counts = kept(toxic.select("text").mapInArrow(listed, "word bigint, texts bigint").groupBy("word").agg(F.sum("texts").alias("texts")), "toxic_words")
-    total = counts.where("word is null").agg(F.sum("texts")).first()[0] or 0
-    common = counts.where("word is not null").where(F.col("texts") >= max(2, least_share * total))
-    return np.sort(np.array([r["word"] for r in common.select("word").collect()], np.int64).view(np.uint64))
+            table = np.zeros((piece.num_rows, len(vocabulary)), bool)
+            table[features(piece.column("text"), vocabulary)] = True
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in np.packbits(table, axis=1)], pa.binary())], names=["bits"])
+
+    bits = sorted(r["bits"] for r in texts.select("text").mapInArrow(rows_of, "bits binary").collect())
+    return np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1), axis=1, count=len(vocabulary))
 
 
 def fit_unlabelled(
@@ -121,58 +156,49 @@ def fit(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) ->
 
     The class prior is the share of toxic texts among the labelled ones.  Features stay
     only if confirmed texts hold them more often than chance explains at the rate of
-    unlabelled texts, given how many features were looked at, and ``CONTRAST`` times as
-    often as clean ones.
+    unlabelled texts, given how many features were looked at; the fitted weights decide
+    how much each one tells.  Near copies count as one text throughout.
     """
     marks = labels.select("doc_id", "toxic").where("toxic is not null")
     marks = kept(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "toxicity_labels")
     rated, confirmed = marks.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if not confirmed:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    prior = min(max(confirmed / rated, 1e-4), 0.9)
+    docs = docs.select("doc_id", "text")
     toxic_ids = marks.where("toxic = 1").select("doc_id")
 
     def drawn(rows: int) -> Column:
         part = min(1.0, sample_texts / max(rows, 1))
         return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(5)), 11) <= int(part * (1 << 53))
 
-    # Both broadcasts hold a drawn part of the ids: about sample_texts at most.
+    # Each broadcast holds a drawn part of the ids: about sample_texts at most.
     toxic = docs.join(F.broadcast(toxic_ids.where(drawn(confirmed))), "doc_id", "left_semi")
     one_of = drawn(docs.count())
     unlabelled = docs.where(one_of).join(F.broadcast(toxic_ids.where(one_of)), "doc_id", "left_anti")
-    vocabulary = shared_words(toxic, LEAST_SHARE)
-
-    def matrix(texts: DataFrame) -> np.ndarray:
-
-        def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in pieces(batches):
-                table = np.zeros((piece.num_rows, len(vocabulary)), bool)
-                table[present(piece.column("text"), vocabulary)] = True
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in np.packbits(table, axis=1)], pa.binary())], names=["bits"])
-
-        bits = [r["bits"] for r in texts.select("text").mapInArrow(rows_of, "bits binary").collect()]
-        return np.frombuffer(b"".join(sorted(bits)), np.uint8).reshape(len(bits), -1)
-
-    def columns(packed: np.ndarray, reduce) -> list[np.ndarray]:
-        steps = (packed[i : i + 500] for i in range(0, len(packed), 500))
-        return [reduce(np.unpackbits(rows, axis=1, count=len(vocabulary))) for rows in steps]
-
+    toxic = kept(without_copies(toxic.withColumn("toxic", F.lit(1))), "toxic_texts")
+    unlabelled = kept(without_copies(unlabelled.withColumn("toxic", F.lit(0))), "unlabelled_texts")
+    judged = docs.join(F.broadcast(marks.where(drawn(rated)).select("doc_id", F.col("toxic").cast("int"))), "doc_id")
+    prior = min(max(without_copies(judged).agg(F.avg("toxic")).first()[0] or 0, 1e-4), 0.9)
     nothing = Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    if not len(vocabulary):
+    known, other = toxic.count(), unlabelled.count()
+    if not known or not other:
         return nothing
-    known, other = matrix(toxic), matrix(unlabelled)
-    if not len(known) or not len(other):
+    shared = texts_with_features(toxic).where(F.col("texts") >= max(LEAST_TEXTS, LEAST_SHARE * known)).collect()
+    shared = sorted((np.uint64(r["feature"] % (1 << 64)), r["texts"]) for r in shared)
+    if not shared:
         return nothing
-    hits = np.sum(columns(known, lambda x: x.sum(axis=0, dtype=np.int64)), axis=0)
-    usual = (np.sum(columns(other, lambda x: x.sum(axis=0, dtype=np.int64)), axis=0) + 1) / (len(other) + 1) * len(known)
-    # Toxic texts among the unlabelled ones explain part of that rate; the rest is due to clean texts.
-    clean = np.maximum(usual - prior * hits, 0)
+    vocabulary, hits = np.array([x for x, _ in shared], np.uint64), np.array([n for _, n in shared])
+    usual = np.ones(len(vocabulary))
+    for row in texts_with_features(unlabelled, vocabulary).collect():
+        usual[row["feature"]] += row["texts"]
+    usual *= known / (other + 1)
     # Chernoff's bound on the chance of so many hits among the confirmed texts.
-    surprise = np.where(hits > usual, hits * np.log(np.maximum(hits, 1) / usual) - hits + usual, 0)
-    telling = np.flatnonzero((surprise > np.log(len(vocabulary)) + 2) & (hits > CONTRAST * clean))
-    sides = [np.concatenate(columns(packed, lambda x: x[:, telling])) for packed in (known, other)]
-    weights, bias = fit_unlabelled(*sides, prior)
-    return Model(vocabulary[telling], weights, bias)
+    surprise = np.where(hits > usual, hits * np.log(hits / usual) - hits + usual, 0)
+    telling = vocabulary[surprise > np.log(len(vocabulary)) + 2]
+    if not len(telling):
+        return nothing
+    weights, bias = fit_unlabelled(presence(toxic, telling), presence(unlabelled, telling), prior)
+    return Model(telling, weights, bias)
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -185,7 +211,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights, bias = shared.value
         for piece in pieces(batches):
-            owner, place = present(piece.column("text"), vocabulary)
+            owner, place = features(piece.column("text"), vocabulary)
             total = bias + np.bincount(owner, weights[place], minlength=piece.num_rows)
             score = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], names=["doc_id", "score", "predicted"])

@@ -59,6 +59,36 @@ def test_toxic_texts_are_found_from_a_few_confirmed_ones(insulted, nothing):
     assert toxicity.without_toxic(docs, labels).columns == docs.columns
 
 
+def test_toxic_texts_of_a_small_language_are_found(spark, documents):
+    # Made-up insults: in one language whole words, in a rare one only a common beginning, twice a text.
+    rng = random.Random(7)
+    rows = []
+    for i in range(2000):
+        rare, toxic = i % 20 == 0, i % 8 < 2
+        line = ["".join(rng.choices("aeiou" if rare else "bcdlmnrst", k=6)) for _ in range(60)]
+        if toxic:
+            line += [f"vorpq{rng.randrange(10**6)}" for _ in "ab"] if rare else ["zarg", "blorf"]
+        elif rare and i % 3 == 0:
+            line.append(f"vorpq{rng.randrange(10**6)}")
+        rows.append((i, " ".join(line), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.where("doc_id % 5 < 3").select("doc_id", "toxic"))
+    found = {r["doc_id"] for r in toxicity.predict(docs, model).where("predicted = 1").collect()}
+    assert found == {i for i, _, toxic in rows if toxic}
+
+
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark, insulted):
+    docs, labels = insulted
+    # 200 confirmed copies of one made-up toxic text; clean texts share its harmless words.
+    harmless = " ".join(f"plain{i}x" for i in range(40))
+    copies = docs.sparkSession.range(1000, 1200).select(F.col("id").alias("doc_id"), F.lit(f"{harmless} zarg blorf kruzzled").alias("text"))
+    clean = spark.createDataFrame([(2000 + i, f"plain{i}x plain{i + 1}x and so on") for i in range(39)], "doc_id bigint, text string")
+    marks = labels.select("doc_id", "toxic").union(copies.select("doc_id", F.lit(1)))
+    model = toxicity.fit(docs.select("doc_id", "text").union(copies), marks)
+    assert toxicity.predict(clean, model).where("predicted = 1").count() == 0
+    assert toxicity.predict(copies, model).where("predicted = 0").count() == 0
+
+
 def test_without_confirmed_texts_nothing_is_toxic(insulted):
     docs, labels = insulted
     assert toxicity.without_toxic(docs, labels.where("toxic = 0")).count() == docs.count()
