@@ -179,7 +179,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) ->
     unlabelled = kept(without_copies(unlabelled.withColumn("toxic", F.lit(0))), "unlabelled_texts")
     judged = docs.join(F.broadcast(marks.where(drawn(rated)).select("doc_id", F.col("toxic").cast("int"))), "doc_id")
     prior = min(max(without_copies(judged).agg(F.avg("toxic")).first()[0] or 0, 1e-4), 0.9)
-    nothing = Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
+    # Where no feature tells toxic texts apart, none is called toxic, however many of the labelled ones are.
+    nothing = Model(np.zeros(0, np.uint64), np.zeros(0), min(float(np.log(prior / (1 - prior))), -0.01))
     known, other = toxic.count(), unlabelled.count()
     if not known or not other:
         return nothing

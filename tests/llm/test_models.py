@@ -94,6 +94,14 @@ def test_without_confirmed_texts_nothing_is_toxic(insulted):
     assert toxicity.without_toxic(docs, labels.where("toxic = 0")).count() == docs.count()
 
 
+def test_labels_that_no_word_explains_remove_nothing(spark):
+    # Random texts, most of them labelled toxic for no reason that their words show.
+    rng = random.Random(11)
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(20)), int(i % 4 > 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    assert toxicity.without_toxic(docs.drop("toxic"), docs.select("doc_id", "toxic")).count() == 200
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
