@@ -16,7 +16,8 @@ checked if links have not joined them yet, so a large family costs about one com
 Pages made from one template share keys but need not be alike, so two that are may match
 neither leader.  Wherever a key is left with members of several classes, these are keyed
 again, by their rarest runs: texts that are alike must share one of a few rarest runs of
-each, whatever the template adds to both.
+each, whatever the template adds to both.  Where even those are shared by many, leaders join
+what they can, and then every two members still apart are compared by short marks of their runs.
 
 Exact copies are collapsed first and take part once.
 """
@@ -42,9 +43,13 @@ SIMILARITY = 0.8
 #: Counters by which runs are told rare or common; the order they give need not be exact.
 COUNTERS = 1 << 20
 
-#: Texts that share one of their rarest runs are all compared with each other up to this number.
+#: Texts that share one of their rarest runs are paired at once up to this number, larger groups after their leaders.
 PAIRED = 32
 
+#: Texts of a block; two blocks of a large group are compared at a time.
+BLOCK_TEXTS = 1024
+MARK_BITS = 2048
+
 _LAST = np.uint64((1 << 64) - 1)
 
 
@@ -210,17 +215,14 @@ def unsettled(live: DataFrame, classes: DataFrame) -> DataFrame:
     return grouped.join(split, "key", "left_semi").select("doc_id", "class_id").distinct()
 
 
-def rare_run_candidates(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ``members`` (``doc_id, class_id``) that may be alike and differ in class.
+def rare_runs(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rarest runs of each of ``members`` (``doc_id, class_id``) that another one has among its own.
 
     Runs are put into one order for all texts, rare ones first.  Two texts of n <= m runs
     that are ``SIMILARITY`` alike have so many runs in common that the first few of each
     must overlap: a ninth of n and a fifth of m at a similarity of 0.8.  After the first
     run they share, each must have enough left.  This holds for any order; starting with
     rare runs keeps apart what only a template joins.
-
-    A run that more than ``PAIRED`` texts have among their rarest belongs to a template after all.
-    Its texts are compared with two leaders, so the pairs grow with the texts, not their square.
     """
     texts = docs.select("doc_id", "text").join(members, "doc_id")
 
@@ -258,7 +260,17 @@ def rare_run_candidates(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     found = kept(texts.mapInArrow(rarest, "doc_id bigint, class_id bigint, size int, place int, run bigint, short boolean"), "rarest_runs")
     shared = found.groupBy("run").agg(F.count("*").alias("members")).where("members > 1")
-    found = kept(found.join(shared, "run"), "shared_rare_runs")
+    return kept(found.join(shared, "run"), "shared_rare_runs")
+
+
+def rare_run_candidates(docs: DataFrame, members: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """Pairs ``a < b`` of ``members`` that may be alike and differ in class, by their :func:`rare_runs`.
+
+    A run that more than ``PAIRED`` texts have among their rarest belongs to a template after all.
+    Its texts are first compared with two leaders, so these pairs grow with the texts, not their
+    square; :func:`crowded_candidates` gives the pairs that this leaves out.
+    """
+    found = rare_runs(docs, members) if found is None else found
     few = found.where(F.col("members") <= PAIRED)
     shorter = few.where("short").select("run", F.struct("doc_id", "class_id", "size", "place").alias("x"))
     longer = few.select("run", F.struct("doc_id", "class_id", "size", "place").alias("y"))
@@ -273,6 +285,67 @@ def rare_run_candidates(docs: DataFrame, members: DataFrame) -> DataFrame:
     return apart(pairs.union(pairs_of(candidates(crowded))).distinct(), members)
 
 
+def marks(texts: pa.Array) -> np.ndarray:
+    """``MARK_BITS`` bits per text, as 64-bit words: whether an odd number of its runs falls on each.
+
+    Two texts differ in at least as many runs as their marks differ in bits.
+    """
+    shingles, sizes, _ = labelled_shingles(texts)
+    at = (shingles % np.uint64(MARK_BITS)).astype(np.int64)
+    ends, found = np.append(0, np.cumsum(sizes)), []
+    for start in range(0, len(sizes), BLOCK_TEXTS):
+        some = sizes[start : start + BLOCK_TEXTS]
+        own = np.repeat(np.arange(len(some)), some) * MARK_BITS + at[ends[start] : ends[start + len(some)]]
+        odd = np.bincount(own, minlength=len(some) * MARK_BITS) & 1
+        found.append(np.packbits(odd.astype(np.uint8).reshape(-1, MARK_BITS), axis=1))
+    return np.concatenate(found).view(np.uint64)
+
+
+def _near(group: pa.Table) -> pa.Table:
+    """Pairs of a group, from different classes and blocks (if it has two), whose marks allow them to be alike."""
+    ids, sizes, classes, short, block = (group[c].to_numpy() for c in ("doc_id", "size", "class_id", "short", "block"))
+    order = np.lexsort((ids, sizes))
+    ids, sizes, classes, short, block = ids[order], sizes[order], classes[order], short[order], block[order]
+    bits = np.frombuffer(b"".join(group["marks"].to_pylist()), np.uint64).reshape(len(ids), -1)[order]
+    ends = np.searchsorted(sizes, sizes / SIMILARITY + 1e-6, "right")
+    crossing, left, right = block.min() != block.max(), [], []
+    for i in np.flatnonzero(short):
+        others = np.arange(i + 1, ends[i])
+        others = others[(classes[others] != classes[i]) & ((block[others] != block[i]) | (not crossing))]
+        apart_by = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        others = others[apart_by <= (sizes[others] + sizes[i]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6]
+        left.append(np.minimum(ids[i], ids[others]))
+        right.append(np.maximum(ids[i], ids[others]))
+    pairs = [np.concatenate([np.zeros(0, np.int64), *side]) for side in (left, right)]
+    return pa.table([pa.array(side, pa.int64()) for side in pairs], names=["a", "b"])
+
+
+def crowded_candidates(docs: DataFrame, found: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` that may be alike, share a rare run with more than ``PAIRED`` texts and differ in class.
+
+    ``found`` is what :func:`rare_runs` gave.  The number of comparisons grows with the square of a
+    group, but each only counts bits, and blocks of a group are compared in groups of their own.
+    """
+    crowded = found.where(F.col("members") > PAIRED).drop("class_id").join(classes, "doc_id", "left")
+    crowded = crowded.select("run", "doc_id", "size", "short", "members", F.coalesce("class_id", "doc_id").alias("class_id")).distinct()
+    # Runs of one template have the same texts; one of them is enough.
+    texts_of = [F.bit_xor(F.xxhash64("doc_id", "size", "short", F.lit(i))).alias(f"texts{i}") for i in range(2)]
+    split = crowded.groupBy("run", "members").agg(*texts_of, F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.max("short").alias("any"))
+    split = split.where("low < high and any").groupBy("members", "texts0", "texts1").agg(F.min("run").alias("run")).select("run")
+    crowded = kept(crowded.join(split, "run", "left_semi"), "crowded_runs")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([x.tobytes() for x in marks(piece.column("text"))], pa.binary())], names=["doc_id", "marks"])
+
+    texts = docs.select("doc_id", "text").join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
+    blocks = F.ceil(F.col("members") / BLOCK_TEXTS)
+    placed = crowded.join(texts.mapInArrow(mark, "doc_id bigint, marks binary"), "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    groups = met.groupBy("run", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return groups.applyInArrow(_near, "a bigint, b bigint").distinct()
+
+
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts are at least ``SIMILARITY`` alike."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
@@ -343,9 +416,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         linked = components(edges)
     members = kept(unsettled(live, linked), "unsettled")
     if not members.isEmpty():
-        more = kept(links(docs, kept(rare_run_candidates(docs, members), "rare_run_pairs")), "rare_run_links")
+        found = rare_runs(docs, members)
+        more = kept(links(docs, kept(rare_run_candidates(docs, members, found), "rare_run_pairs")), "rare_run_links")
         if not more.isEmpty():
-            linked = components(edges.union(more))
+            edges = edges.union(more)
+            linked = components(edges)
+        if not found.where(F.col("members") > PAIRED).isEmpty():
+            more = kept(links(docs, kept(crowded_candidates(docs, found, linked), "crowded_pairs")), "crowded_links")
+            if not more.isEmpty():
+                linked = components(edges.union(more))
     linked = linked.select(F.col("doc_id").alias("first_id"), "class_id")
     classes = kept(firsts.join(linked, "first_id", "left").select(*content, F.coalesce("class_id", "first_id").alias("class_id")), "text_classes")
     return all_sketches.select("doc_id", *content).join(classes, content, "left").select(

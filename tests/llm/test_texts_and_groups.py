@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +179,19 @@ def test_candidates_of_template_pages_grow_with_their_number(spark):
         found = near_duplicates.near_duplicate_classes(docs).where("doc_id != class_id").collect()
         assert [(r["doc_id"], r["class_id"]) for r in found] == [(n, 5)]
     assert sizes[1] <= 12 * sizes[0]
+
+
+def test_no_alike_pair_is_lost_in_crowded_groups(spark):
+    """Texts of twelve sections in one of two versions each, so that all their runs are common; made up for the test."""
+    rng = random.Random(7)
+    texts = [" ".join(f"s{s}v{version}w{w}" for s, version in enumerate(rng.choices((0, 1), k=12)) for w in range(20)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    members = docs.select("doc_id", F.col("doc_id").alias("class_id"))
+    shingles, sizes, _ = near_duplicates.labelled_shingles(pa.array(texts))
+    runs = np.split(shingles, np.cumsum(sizes)[:-1])
+    alike = {(i, j) for i in range(300) for j in range(i + 1, 300) if near_duplicates.similarity(runs[i], runs[j], 0.75) >= 0.8}
+    found = near_duplicates.rare_runs(docs, members)
+    leaders = {tuple(r) for r in near_duplicates.rare_run_candidates(docs, members, found).collect()}
+    crowded = {tuple(r) for r in near_duplicates.crowded_candidates(docs, found, members).collect()}
+    assert alike - leaders and alike <= leaders | crowded
+    assert len(crowded) < 3 * len(alike)
