@@ -98,7 +98,7 @@ def start_closed_hours(stream: DataFrame, table: str, checkpoint: str, delay: ti
     to ``table``, records that come after the close to ``<table>_corrections``.  ``<table>_open``
     holds the counts of open hours and the latest time seen; a batch reads those of the batch
     before alone, so they do not grow with the age of the stream, and a batch replayed after a
-    crash gives the same rows again.
+    crash gives the same rows again.  Only counts are held in memory; late records are read again.
     """
     delay_s = delay // timedelta(seconds=1)
 
@@ -106,15 +106,12 @@ def start_closed_hours(stream: DataFrame, table: str, checkpoint: str, delay: ti
         spark = batch.sparkSession
         before = read_batch(spark, f"{table}_open", batch_id - 1)
         latest = None if before is None else before.agg(F.max("latest").alias("t")).first()["t"]
-        closed_before = _closed(latest, delay_s)
+        late = F.coalesce(_closed(latest, delay_s), F.lit(False))
 
-        def split(rows: DataFrame) -> None:
-            late = F.coalesce(closed_before, F.lit(False))
-            now = rows.agg(F.max(F.unix_micros("time")).alias("t")).first()["t"]
+        def split(counted: DataFrame) -> None:
+            now = counted.agg(F.max("latest").alias("t")).first()["t"]
             reached = max((t for t in (latest, now) if t is not None), default=None)
-            counts = rows.where(~late).groupBy("tag", "hour").agg(
-                F.count(F.lit(1)).alias("records"), F.count_if("is_error").alias("errors")
-            )
+            counts = counted.where(~late).drop("latest")
             if before is not None:
                 counts = counts.union(before.where("records > 0").select(*counts.columns))
                 counts = counts.groupBy("tag", "hour").agg(*[F.sum(c).alias(c) for c in ("records", "errors")])
@@ -125,11 +122,15 @@ def start_closed_hours(stream: DataFrame, table: str, checkpoint: str, delay: ti
                 F.lit(reached).cast("bigint").alias("latest"),
             )
             write_batch(counts.where(done), table, batch_id)
-            write_batch(rows.where(late), f"{table}_corrections", batch_id)
+            write_batch(records.where(late), f"{table}_corrections", batch_id)
             still_open = counts.where(~done).withColumn("latest", F.lit(None).cast("bigint"))
             write_batch(still_open.unionByName(mark), f"{table}_open", batch_id)
 
-        fan_out(O.with_health_fields(batch), [split])
+        records = O.with_health_fields(batch)
+        counted = records.groupBy("tag", "hour").agg(
+            F.count(F.lit(1)).alias("records"), F.count_if("is_error").alias("errors"), F.max(F.unix_micros("time")).alias("latest")
+        )
+        fan_out(counted, [split])
 
     writer = stream.writeStream.foreachBatch(close).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
