@@ -15,6 +15,9 @@ from barflow.operators.parse import with_computed
 #: Offsets of one log that are numbered together: as many lines at most.
 SPAN = 100_000
 
+#: Records that one task routes: some 100 MB of them in memory.
+TASK_RECORDS = 100_000
+
 TASK_KEYS = ["dag_id", "task_id", "execution_date", "try_number"]
 
 
@@ -53,6 +56,12 @@ def body_bytes(record: Column) -> Column:
     )
 
 
+def by_index(df: DataFrame) -> DataFrame:
+    """``df`` split by daily index and time into tasks of about ``TASK_RECORDS`` records, however many there are."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // TASK_RECORDS + 1)
+    return df.repartitionByRange(tasks, L.index_name(F.col("time"), L.is_job_tag(F.col("tag"))), "time")
+
+
 def route(df: DataFrame) -> DataFrame:
     """Route every record to its daily index.
 

@@ -141,3 +141,13 @@ def test_a_silence_is_longer_than_the_gap(spark):
     df = spark.createDataFrame([("t", start + timedelta(minutes=m)) for m in minutes], "tag string, time timestamp")
     got = [(round((r.silent_from - start).total_seconds() / 60, 3), round(r.seconds / 60, 3)) for r in silences(df, timedelta(hours=1)).collect()]
     assert sorted(got) == [(80.0, 60.001), (140.001, 359.999)]
+
+
+def test_a_task_routes_a_bounded_number_of_records(spark, small_tables, scratch, monkeypatch):
+    from barflow.operators import logs as O
+
+    records = plans.records(spark, small_tables)
+    monkeypatch.setattr(O, "TASK_RECORDS", 20)
+    assert O.by_index(records).rdd.getNumPartitions() > records.count() / 40
+    plans.write_routed(records, f"{scratch}/store")
+    assert plans.read_index_store(spark, f"{scratch}/store").count() == records.count()
