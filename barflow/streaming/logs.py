@@ -19,18 +19,17 @@ def start_routing(stream: DataFrame, store: str, checkpoint: str, echo_console:
                   trigger: dict | None = None) -> StreamingQuery:
     """Route each micro-batch to the daily indexes, its unparsable job records to an error table.
 
-    Late records are routed by their own time; nothing is dropped.
+    Late records are routed by their own time; nothing is dropped.  The error table and the
+    console copy are read from the written batch, so the records are never held in memory.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        routed = O.route(batch)
-        sinks = [
-            lambda df: write_batch(df.repartitionByRange("index", "time"), store, batch_id, partition_by=["index"]),
-            lambda df: write_batch(O.rejects_of_routed(df), f"{store}_errors", batch_id),
-        ]
+        routed = O.route(O.by_index(batch))
+        write_batch(routed, store, batch_id, partition_by=["index"])
+        stored = read_batch(batch.sparkSession, store, batch_id, routed.schema)
+        write_batch(O.rejects_of_routed(stored), f"{store}_errors", batch_id)
         if echo_console:
-            sinks.append(echo)
-        fan_out(routed, sinks)
+            echo(stored.select(*routed.columns))
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

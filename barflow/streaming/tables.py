@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.operators.bars import pick_per_key
 
@@ -104,8 +105,11 @@ def read_batches(spark: SparkSession, path: str, below: int | None = None) -> Da
     return rows.drop("attempt")
 
 
-def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows of one committed micro-batch, or None; other batches are not even listed."""
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: T.StructType | None = None) -> DataFrame | None:
+    """Rows of one committed micro-batch, or None; other batches are not even listed.
+
+    A partitioned batch without rows has no files to tell its columns, so it needs a ``schema``.
+    """
     commits = f"{path}/{COMMITS}/batch_id={batch_id}"
     fs, jvm = _filesystem(spark, commits)
     if fs is not None:
@@ -113,7 +117,8 @@ def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | Non
         found = [a.getPath().getName().split("=", 1)[1] for a in fs.listStatus(marker)] if fs.exists(marker) else []
     else:
         found = [a for b, a in committed_attempts(spark, path).items() if b == batch_id]
-    return spark.read.parquet(f"{path}/batch_id={batch_id}/attempt={max(found)}") if found else None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/batch_id={batch_id}/attempt={max(found)}") if found else None
 
 
 def latest_rows(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

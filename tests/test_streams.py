@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from barflow.operators import messages as M
 from barflow.plans import logs, streams
 from barflow.schemas import BAR_COLUMNS
+from barflow.streaming import logs as SL
 from barflow.streaming.runner import run_with_restarts
 
 
@@ -133,3 +134,11 @@ def test_stop_happens_before_the_end_of_the_topic(spark, tables):
     stop_after_commits(SB.start_bar_load(stream, table, ckpt, streams.BAR_TRIGGER), batches=1)
     partial = read_batches(spark, table).count()
     assert 0 < partial < _batch_bars(spark, tables).count()
+
+
+def test_log_streams_hold_no_whole_records_in_memory(spark, small_tables, monkeypatch):
+    held, fan_out = [], SL.fan_out
+    monkeypatch.setattr(SL, "fan_out", lambda df, sinks: (held.append(df.columns), fan_out(df, sinks)))
+    assert streams.closed_hour_health(spark, small_tables).count()
+    assert streams.log_routing_stream(spark, small_tables, echo_console=False).count()
+    assert not [columns for columns in held if "record" in columns]
