@@ -8,6 +8,8 @@ symbol is.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from barflow.schemas import BAR_COLUMNS
 PRICE_COLUMNS = ["Open", "Close", "Low", "High", "Volume"]
 _METRIC_COLUMNS = ["Growth", "GrowthPct", "Fluctuation"]
 
+#: Symbols of a block; a task correlates those of two blocks at a time.
+BLOCK_SYMBOLS = 256
+
 
 def accepted(responses: DataFrame) -> DataFrame:
     """Responses the price service answered with HTTP 200."""
@@ -260,16 +265,53 @@ def adjusted(bars: DataFrame) -> DataFrame:
 def correlations(growth: DataFrame) -> DataFrame:
     """Common days and Pearson correlation of ``GrowthPct`` for each pair of symbols that share two days or more.
 
-    Symbols meet day by day and sums per pair are partial, so what is shuffled grows with the
-    pairs asked for.  The correlation is null if a symbol's values are all equal on the common days.
+    ``growth`` has one row per symbol and day.  Symbols are dealt into blocks, and every two blocks
+    meet in a group of their own, so no task has more than two blocks' histories, however many
+    symbols there are.  The correlation is null if a symbol's values are all equal on the common days.
     """
-    known = growth.where("GrowthPct is not null")
-    a, b = (known.select("Date", F.col("Symbol").alias(f"symbol_{s}"), F.col("GrowthPct").alias(s)) for s in "ab")
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pairs = a.join(b, "Date").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
-    exact = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    correlation = F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), exact)))
-    return pairs.agg(F.count(F.lit(1)).alias("days"), correlation.alias("correlation")).where("days > 1")
+    known = keyed(growth).where("GrowthPct is not null").select("Symbol", "Date", "GrowthPct")
+    blocks = known.select("Symbol").distinct().count() // BLOCK_SYMBOLS + 1
+    placed = known.withColumn("block", F.pmod(F.xxhash64("Symbol"), F.lit(blocks)).cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    groups = met.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return groups.applyInArrow(_correlated, "symbol_a string, symbol_b string, days bigint, correlation double")
+
+
+def _correlated(history: pa.Table) -> pa.Table:
+    """The pairs of symbols in two blocks, or in one, from sums over their common days."""
+    symbols = history["Symbol"].combine_chunks().dictionary_encode()
+    names = sorted(symbols.dictionary.to_pylist(), key=str.encode)
+    place = {name: i for i, name in enumerate(names)}
+    owner = np.array([place[name] for name in symbols.dictionary.to_pylist()])[symbols.indices.to_numpy()]
+    days, day = np.unique(history["Date"].cast(pa.int32()).to_numpy(), return_inverse=True)
+    values, known = np.zeros((len(names), len(days))), np.zeros((len(names), len(days)))
+    values[owner, day], known[owner, day] = history["GrowthPct"].to_numpy(), 1.0
+    block = np.zeros(len(names), int)
+    block[owner] = history["block"].to_numpy()
+
+    with np.errstate(all="ignore"):
+        # Values near zero keep the differences of sums exact.
+        centred = (values - (values.sum(axis=1) / known.sum(axis=1))[:, None]) * known
+        common, sums, squares = known @ known.T, centred @ known.T, (centred * centred) @ known.T
+        spread = squares - sums * sums / common
+        correlation = (centred @ centred.T - sums * sums.T / common) / np.sqrt(spread * spread.T)
+        unclear = ~(spread > 1e-6 * squares)
+    wanted = np.triu(common > 1, 1) & ((block[:, None] != block) | (block.min() == block.max()))
+    constant = np.array([np.ptp(v[k > 0]) == 0 for v, k in zip(values, known)])
+    correlation[constant[:, None] | constant] = np.nan
+    # Where a symbol hardly varies on the common days, sums are too coarse.
+    for a, b in np.argwhere(wanted & (unclear | unclear.T) & ~(constant[:, None] | constant)):
+        both = (known[a] > 0) & (known[b] > 0)
+        x, y = values[a, both], values[b, both]
+        correlation[a, b] = np.nan
+        if np.ptp(x) > 0 and np.ptp(y) > 0:
+            x, y = x - x.mean(), y - y.mean()
+            size = np.sqrt((x @ x) / len(x)) * np.sqrt((y @ y) / len(y))
+            correlation[a, b] = (x @ y) / len(x) / size if size else np.nan
+    a, b = np.nonzero(wanted)
+    texts, found = pa.array(names), np.clip(correlation[a, b], -1.0, 1.0)
+    columns = [texts.take(pa.array(a)), texts.take(pa.array(b)), pa.array(common[a, b].astype(np.int64)), pa.array(found, mask=np.isnan(found))]
+    return pa.table(columns, names=["symbol_a", "symbol_b", "days", "correlation"])
 
 
 def weekday_gaps(bars: DataFrame) -> DataFrame:

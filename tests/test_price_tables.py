@@ -133,6 +133,22 @@ def test_correlations_equal_numpy(spark):
             assert math.isclose(correlation, np.corrcoef([values[a, d] for d in common], [values[b, d] for d in common])[0, 1])
 
 
+def test_correlations_do_not_depend_on_blocks(spark, monkeypatch):
+    """Many blocks of few symbols; some hardly vary on the days that they share."""
+    rng = np.random.default_rng(8)
+    days = [date(2024, 1, 1) + timedelta(days=d) for d in range(30)]
+    values = {(f"S{s}", d): float(rng.normal() if i < 15 or s % 3 else 5 + 1e-9 * rng.normal()) for s in range(12) for i, d in enumerate(days) if s % 4 or i >= 15}
+    monkeypatch.setattr(B, "BLOCK_SYMBOLS", 3)
+    growth = spark.createDataFrame([(*k, v) for k, v in values.items()], "Symbol string, Date date, GrowthPct double")
+    found = B.correlations(growth).collect()
+    assert len({(r.symbol_a, r.symbol_b) for r in found}) == len(found) == 66
+    for r in found:
+        common = [d for d in days if (r.symbol_a, d) in values and (r.symbol_b, d) in values]
+        sides = [[values[s, d] for d in common] for s in (r.symbol_a, r.symbol_b)]
+        assert r.symbol_a < r.symbol_b and r.days == len(common)
+        assert math.isclose(r.correlation, np.corrcoef(*sides)[0, 1], rel_tol=1e-6, abs_tol=1e-9)
+
+
 def test_both_lookups_read_a_small_part_of_the_table(spark, scratch):
     symbols = [f"S{i:02}" for i in range(40)]
     rows = [(s, date(2023, 1, 1) + timedelta(days=d), *[1.0] * 4, d, *[0.0] * 3) for i, s in enumerate(symbols) for d in range(100 + 15 * i)]
