@@ -93,34 +93,41 @@ def as_numbers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 class Trie:
-    """A double-array trie of word numbers: state ``base[s] + word`` follows ``s`` if ``check`` there is ``s``.
+    """A double-array trie: state ``base[s] + symbol`` follows ``s`` if ``check`` there is ``s``.
 
-    State 0 is the root.  ``phrases`` has a row of word numbers per phrase, all of one length;
-    ``number`` tells which phrase an accepting state stands for.
+    State 0 is the root.  ``phrases`` has a row of word numbers per phrase, all of one length.
+    Nothing follows an accepting state, so its ``base`` tells which phrase it stands for.
+
+    Every task holds a copy, so few places may stay free.  Words are therefore read as two symbols, the upper
+    and the lower half of their number: followers then lie close together, and not all over the vocabulary.
     """
 
     def __init__(self, phrases: np.ndarray, n_words: int) -> None:
-        self.length = phrases.shape[1]
+        self.length, self.half = phrases.shape[1], (n_words.bit_length() + 1) // 2
         self.base, self.check = np.zeros(1, np.int32), np.full(1, -1, np.int32)
         drawn, used = np.random.default_rng(0), 1
         state = np.zeros(len(phrases), np.int64)
-        for level in range(self.length):
-            steps, which = np.unique(np.stack([state, phrases[:, level]]), axis=1, return_inverse=True)
-            parents, begins, sizes = np.unique(steps[0], return_index=True, return_counts=True)
-            used += len(steps[1])
-            self._enlarge(n_words + 3 * used)
+        for level in range(2 * self.length):
+            symbols = self._symbols(phrases[:, level // 2])[level % 2]
+            steps, which = np.unique(state << self.half | symbols, return_inverse=True)
+            before, symbol = steps >> self.half, steps & ((1 << self.half) - 1)
+            parents, begins, sizes = np.unique(before, return_index=True, return_counts=True)
+            used += len(steps)
+            self._enlarge((1 << self.half) + used * 9 // 8)
             # Families with several children go first, the largest while there is most room.
             order = np.argsort(-sizes, kind="stable")
             for i in order[: np.count_nonzero(sizes > 1)].tolist():
-                children = steps[1][begins[i] : begins[i] + sizes[i]]
+                children = symbol[begins[i] : begins[i] + sizes[i]]
                 self._place(int(parents[i]), children, drawn)
             alone = sizes == 1
             slots = np.flatnonzero(self.check[1:] < 0)[: np.count_nonzero(alone)] + 1
-            self.base[parents[alone]] = slots - steps[1][begins[alone]]
+            self.base[parents[alone]] = slots - symbol[begins[alone]]
             self.check[slots] = parents[alone]
-            state = (self.base[steps[0]] + steps[1])[which.ravel()]
-        self.number = np.full(len(self.check), -1, np.int32)
-        self.number[state] = np.arange(len(phrases))
+            state = (self.base[before] + symbol)[which]
+        self.base[state] = np.arange(len(phrases))
+
+    def _symbols(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return word >> self.half, word & ((1 << self.half) - 1)
 
     def _enlarge(self, size: int) -> None:
         more = max(0, size - len(self.check))
@@ -128,15 +135,16 @@ class Trie:
         self.base = np.append(self.base, np.zeros(more, np.int32))
 
     def _place(self, parent: int, children: np.ndarray, drawn: np.random.Generator) -> None:
-        """Finds a base that puts all children on free places; most places are free."""
+        """Finds a base that puts all children on free places; more places are made if small families find none."""
         while True:
-            bases = drawn.integers(1, len(self.check) - (children[-1] - children[0]), 64) - children[0]
-            free = (self.check[bases[:, None] + children] < 0).all(axis=1)
-            if free.any():
-                self.base[parent] = base = bases[free.argmax()]
-                self.check[base + children] = parent
-                return
-            self._enlarge(len(self.check) * 5 // 4)
+            for _ in range(16 if len(children) < 16 else 2):
+                bases = drawn.integers(1, len(self.check) - (children[-1] - children[0]), 64) - children[0]
+                free = (self.check[bases[:, None] + children] < 0).all(axis=1)
+                if free.any():
+                    self.base[parent] = base = bases[free.argmax()]
+                    self.check[base + children] = parent
+                    return
+            self._enlarge(len(self.check) * 9 // 8 + 1)
 
     def accepted(self, codes: np.ndarray) -> np.ndarray:
         """The number of the phrase that starts at each position, or -1."""
@@ -145,14 +153,14 @@ class Trie:
         for level in range(self.length):
             word = codes[alive + level]
             alive, word = alive[word >= 0], word[word >= 0]
-            following = self.base[state[alive]] + word
-            inside = (following > 0) & (following < len(self.check))
-            alive, following = alive[inside], following[inside]
-            right = self.check[following] == state[alive]
-            alive = alive[right]
-            state[alive] = following[right]
+            for half in range(2):
+                following = self.base[state[alive]] + self._symbols(word)[half]
+                following[(following < 0) | (following >= len(self.check))] = 0
+                right = self.check[following] == state[alive]
+                alive, word = alive[right], word[right]
+                state[alive] = following[right]
         found = np.full(len(codes), -1, np.int64)
-        found[alive] = self.number[state[alive]]
+        found[alive] = self.base[state[alive]]
         return found
 
 
@@ -163,9 +171,13 @@ def longer_phrases(texts: DataFrame, trie: Trie | None) -> DataFrame:
     """
     shared = texts.sparkSession.sparkContext.broadcast(trie)
 
-    def counted(pairs: list[np.ndarray]) -> pa.RecordBatch:
-        found, times = np.unique(np.concatenate(pairs), return_counts=True)
-        arrays = [pa.array((found >> np.uint64(32)).astype(np.int32)), pa.array((found & np.uint64(0xFFFFFFFF)).astype(np.int32)), pa.array(times)]
+    def counted(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.concatenate(gathered)
+        gathered.clear()
+        pairs.sort()
+        new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        times, pairs = np.diff(new, append=len(pairs)), pairs[new]
+        arrays = [pa.array((pairs >> np.uint64(32)).astype(np.int32)), pa.array(pairs.astype(np.uint32).view(np.int32)), pa.array(times)]
         return pa.RecordBatch.from_arrays(arrays, names=["first", "rest", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +192,7 @@ def longer_phrases(texts: DataFrame, trie: Trie | None) -> DataFrame:
                 size += len(gathered[-1])
                 if size >= GATHERED:
                     yield counted(gathered)
-                    gathered, size = [], 0
+                    size = 0
         if size:
             yield counted(gathered)
 
@@ -193,6 +205,11 @@ def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
     return [table.column(n).to_numpy() for n in names]
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A list for each row, without a Python object for any."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
 def _cuts(size: int, counts: list[np.ndarray], parts: list) -> tuple[np.ndarray, np.ndarray]:
     """Counts of the first part and the rest of all phrases of ``size`` words, a column for each cut."""
     firsts, rests = [], []
@@ -233,7 +250,8 @@ def phrases(docs: DataFrame) -> DataFrame:
             found.append(np.concatenate([found[-1][first], found[-1][rest][:, -1:]], axis=1))
             levels.append(count)
             parts.append((first, rest))
-            trie = Trie(found[-1], len(hashes))
+            if len(found) < LONGEST:
+                trie = Trie(found[-1], len(hashes))
     tables = []
     for size in range(2, len(found) + 1):
         counts, keep = levels[size - 1], np.ones(len(found[size - 1]), bool)
@@ -241,7 +259,7 @@ def phrases(docs: DataFrame) -> DataFrame:
             for part in parts[size]:
                 keep[part[levels[size] == counts[part]]] = False
         firsts, rests = _cuts(size, levels, parts)
-        arrays = [pa.array(list(x[keep]), pa.list_(pa.int64())) for x in (hashes[found[size - 1]], firsts, rests)]
+        arrays = [_lists(x[keep]) for x in (hashes[found[size - 1]], firsts, rests)]
         tables.append(pa.table([*arrays, pa.array(counts[keep])], names=["hashes", "ls", "rs", "a"]))
     columns = "hashes array<bigint>, ls array<bigint>, rs array<bigint>, a bigint"
     candidates = spark.createDataFrame(pa.concat_tables(tables), columns) if tables else spark.createDataFrame([], columns)

@@ -79,3 +79,12 @@ def test_trie_finds_its_phrases_and_no_others():
     known = {tuple(p): i for i, p in enumerate(phrases.tolist())}
     want = [known.get(tuple(codes[i : i + 3].tolist()), -1) for i in range(len(codes))]
     assert trie.accepted(codes).tolist() == want
+
+
+def test_trie_takes_few_places_more_than_it_has_states():
+    """Frequent words have followers all over the vocabulary."""
+    rng = np.random.default_rng(3)
+    phrases = np.unique(np.stack([rng.zipf(1.3, 60000) % 20000, rng.integers(0, 20000, 60000)], axis=1), axis=0)
+    trie = C.Trie(phrases, 20000)
+    assert len(trie.check) < 3 * np.count_nonzero(trie.check >= 0)
+    assert trie.accepted(np.append(phrases, np.full((len(phrases), 1), -1), axis=1).ravel().astype(np.int32))[::3].tolist() == list(range(len(phrases)))
