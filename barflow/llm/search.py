@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.tables import kept, read
-from barflow.llm.texts import WORD, joined, lowered, pieces, runs, words
+from barflow.llm.texts import WORD, joined, lowered, pieces, words
 
 #: Text bytes of a shard, unless one text is longer.
 SHARD_BYTES = 16 << 20
@@ -90,6 +90,14 @@ def matching(terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return here, there
 
 
+def stretches(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all stretches of ``sizes`` places from ``begins`` on, one stretch after the other."""
+    ends = np.cumsum(sizes)
+    places = np.repeat(begins - ends + sizes, sizes)
+    places += np.arange(len(places))
+    return places
+
+
 class Shard:
     """Postings of the wanted terms with their scores, and the bound of each term and block."""
 
@@ -98,8 +106,8 @@ class Shard:
         here, there = matching(terms, wanted)
         ends = np.append(starts[1:], len(places))
         sizes = (ends - starts)[here]
-        at = np.repeat(starts[here], sizes) + runs(sizes)
-        self.places = places[at]
+        at = stretches(starts[here], sizes)
+        self.places = places[at].astype(np.int64)
         frequency = counts[at].astype(np.float64)
         damping = K1 * (1 - B + B * lengths[self.places] / mean_length)
         term = np.repeat(there, sizes)
@@ -115,7 +123,7 @@ class Shard:
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents that score ``floor`` or more; ties go to the smaller id."""
         sizes = self.first[terms + 1] - self.first[terms]
-        entries = np.repeat(self.first[terms], sizes) + runs(sizes)
+        entries = stretches(self.first[terms], sizes)
         if not len(entries):
             return np.zeros(0, np.int64), np.zeros(0)
         weight, block = np.repeat(weights, sizes), self.block[entries]
@@ -123,10 +131,13 @@ class Shard:
         bounds = np.bincount(block, self.bound[entries] * weight, minlength=blocks)
 
         def score(chosen: np.ndarray) -> np.ndarray:
-            use = chosen[block]
-            size = self.size[entries[use]]
-            at = np.repeat(self.begin[entries[use]], size) + runs(size)
-            return np.bincount(self.places[at], self.scores[at] * np.repeat(weight[use], size), minlength=len(self.ids))
+            use = np.flatnonzero(chosen[block])
+            mine = entries[use]
+            size = self.size[mine]
+            at = stretches(self.begin[mine], size)
+            added = self.scores[at]
+            added *= np.repeat(weight[use], size)
+            return np.bincount(self.places[at], added, minlength=len(self.ids))
 
         # The margin keeps rounding in the bounds from excluding an equal score.
         if bounds.max() < floor * (1 - 1e-9):

@@ -195,3 +195,8 @@ def test_no_alike_pair_is_lost_in_crowded_groups(spark):
     crowded = {tuple(r) for r in near_duplicates.crowded_candidates(docs, found, members).collect()}
     assert alike - leaders and alike <= leaders | crowded
     assert len(crowded) < 3 * len(alike)
+
+
+def test_stretches_are_listed_one_after_the_other():
+    found = search.stretches(np.array([5, 0, 9, 2], np.int32), np.array([2, 0, 1, 3]))
+    assert found.tolist() == [5, 6, 9, 2, 3, 4]
