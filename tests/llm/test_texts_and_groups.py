@@ -200,3 +200,44 @@ def test_no_alike_pair_is_lost_in_crowded_groups(spark):
 def test_stretches_are_listed_one_after_the_other():
     found = search.stretches(np.array([5, 0, 9, 2], np.int32), np.array([2, 0, 1, 3]))
     assert found.tolist() == [5, 6, 9, 2, 3, 4]
+
+
+def test_small_batches_share_a_shard(spark, documents, monkeypatch):
+    """Every query visits every shard, so their number must follow the text and not the batches."""
+    queries = documents.where("doc_id % 10 = 0").withColumnRenamed("doc_id", "query_id")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, 20)
+    try:
+        counts, answers = [], []
+        for size in (search.SHARD_TEXTS, 20):
+            monkeypatch.setattr(search, "SHARD_TEXTS", size)
+            counts.append(search.indexed(documents.coalesce(1)).count())
+            answers.append(sorted(search.search(documents, queries).collect()))
+    finally:
+        spark.conf.set(key, usual)
+    assert counts == [1, 16]
+    assert answers[0] == answers[1]
+
+
+def test_a_shard_answers_many_queries_in_full_precision(monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 8)
+    monkeypatch.setattr(search, "COMMON", 4)
+    rng = np.random.default_rng(3)
+    counts = rng.poisson(1 / np.arange(1, 61), (100, 60))
+    counts[50:60] = counts[40]
+    place, term = np.nonzero(counts)
+    order = np.lexsort((place, term))
+    starts = np.searchsorted(term[order], np.arange(60))
+    ids, lengths, rarity = rng.permutation(100), counts.sum(axis=1), rng.random(60) + 0.1
+    shard = search.Shard([ids, lengths, np.arange(60), starts, place[order], counts[place, term][order]], np.arange(60), rarity, lengths.mean())
+    assert 0 < len(shard.matrix) < 60
+    damping = search.K1 * (1 - search.B + search.B * lengths / lengths.mean())
+    scores = (rarity * counts * (search.K1 + 1) / (counts + damping[:, None])) @ counts.T
+    queries = [(np.flatnonzero(c), c[c > 0].astype(float)) for c in counts]
+    for rank in (None, 2):
+        floors = np.zeros(100) if rank is None else np.sort(scores, axis=0)[-1 - rank] * (1 - 1e-12)
+        found = {i: (places, values) for i, places, values in shard.best(queries, 5, floors)}
+        for i, (terms, _) in enumerate(queries):
+            best = sorted((-round(s, 9), n) for s, n in zip(scores[:, i], ids) if s > 0 and s >= floors[i])[:5]
+            assert [(-round(s, 9), n) for n, s in zip(*found.get(i, ((), ())))] == best
