@@ -33,6 +33,9 @@ UNKNOWN = "und"
 #: Pairs of states that a task gathers before it counts them and passes them on.
 GATHERED = 1 << 22
 
+#: Bytes of text whose words are counted at once; each word of a piece gives a row, so larger pieces give fewer.
+COUNTED_BYTES = 2 << 20
+
 _WORD = byte_table(lambda b: b not in (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D) and chr(b) not in ".,;:!?")
 _ENDS_PIECE = byte_table(lambda b: b in (0x0A, 0x0B, 0x0C, 0x0D) or chr(b) in ".,;:!?")
 
@@ -56,7 +59,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``lang, hash, word, count`` of every word of ``docs`` (``lang, text``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=COUNTED_BYTES):
             data, starts, ends, hashes, owner = located_words(piece)
             found, first, times = np.unique(hashes, return_index=True, return_counts=True)
             text = data.tobytes()
@@ -77,7 +80,7 @@ def as_numbers(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=COUNTED_BYTES):
             data, starts, _, hashes, _ = located_words(piece)
             place = np.searchsorted(known, hashes)
             place[place == len(known)] = 0

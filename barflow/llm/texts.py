@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+#: Working arrays take up to sixty times this in every Python worker of an executor, and idle workers keep some of it.
+PIECE_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 

@@ -241,3 +241,21 @@ def test_a_shard_answers_many_queries_in_full_precision(monkeypatch):
         for i, (terms, _) in enumerate(queries):
             best = sorted((-round(s, 9), n) for s, n in zip(scores[:, i], ids) if s > 0 and s >= floors[i])[:5]
             assert [(-round(s, 9), n) for n, s in zip(*found.get(i, ((), ())))] == best
+
+
+def test_long_batches_take_little_memory():
+    """Several Python workers share an executor's memory; the texts are made up for the test."""
+    import tracemalloc
+
+    from barflow.llm import language, near_duplicates, toxicity
+    from barflow.llm.texts import pieces
+
+    texts = [" ".join(f"word{(i * 7919 + j * j) % 5003}" for j in range(250)) for i in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    for features in (language.features, toxicity.features, near_duplicates.labelled_shingles):
+        tracemalloc.start()
+        for piece in pieces([batch]):
+            features(piece.column("text"))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 64 << 20, features
